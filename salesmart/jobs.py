@@ -16,8 +16,11 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .operators import hierarchy as H
 from .operators import summary as S
 from .operators.joins import join_sales_star
+from .plans import analytics as A
+from .plans import quality as Q
 from .plans import refresh as R
 from .plans import warehouse as W
 from .plans.report import STAR_COLUMNS, sales_report_from_store
@@ -165,3 +168,198 @@ def latest_summary_rows(spark, source_dir):
 def real_average_basket(spark, source_dir):
     src = sources(spark, source_dir)
     return S.real_average_basket(star(src), S.sales_kpis(load_summary(src)))
+
+
+# ---------------------------------------------------------------- orders and delivery
+def _orders(src):
+    return A.order_totals(src["order_details"], src["order_headers"])
+
+
+def order_totals(spark, source_dir):
+    return _orders(sources(spark, source_dir))
+
+
+def freight_tax_by_shipper(spark, source_dir):
+    src = sources(spark, source_dir)
+    return A.freight_tax_by_shipper(_orders(src), src["shippers"])
+
+
+def delivery_performance_by_shipper(spark, source_dir):
+    src = sources(spark, source_dir)
+    return A.delivery_performance_by_shipper(_orders(src), src["shippers"])
+
+
+def delivery_delay_distribution(spark, source_dir):
+    return A.delivery_delay_distribution(_orders(sources(spark, source_dir)))
+
+
+def late_orders_by_month(spark, source_dir):
+    return A.late_orders_by_month(_orders(sources(spark, source_dir)))
+
+
+def country_delivery_delay(spark, source_dir):
+    src = sources(spark, source_dir)
+    return A.country_delivery_delay(_orders(src), W.client_names(src["customers"]))
+
+
+def order_size_distribution(spark, source_dir):
+    return A.order_size_distribution(_orders(sources(spark, source_dir)))
+
+
+def approx_order_value_quantiles(spark, source_dir):
+    return A.approx_order_value_quantiles(_orders(sources(spark, source_dir)))
+
+
+# ---------------------------------------------------------------- customers
+def customer_lifetime(spark, source_dir):
+    return A.customer_lifetime(star(sources(spark, source_dir)))
+
+
+def dormant_customers(spark, source_dir):
+    return A.dormant_customers(star(sources(spark, source_dir)), AS_OF_DAY, 180)
+
+
+def monthly_new_customers(spark, source_dir):
+    return A.monthly_new_customers(star(sources(spark, source_dir)))
+
+
+def customer_cohort_retention(spark, source_dir):
+    return A.customer_cohort_retention(star(sources(spark, source_dir)))
+
+
+def customer_rfm(spark, source_dir):
+    return A.customer_rfm(star(sources(spark, source_dir)), AS_OF_DAY)
+
+
+def customer_pareto(spark, source_dir):
+    return A.customer_pareto(star(sources(spark, source_dir)))
+
+
+def customers_without_orders(spark, source_dir):
+    src = sources(spark, source_dir)
+    return A.customers_without_orders(W.client_names(src["customers"]), fact(src))
+
+
+def top_customers_per_country(spark, source_dir):
+    return A.top_customers_per_country(star(sources(spark, source_dir)), 3)
+
+
+def approx_distinct_customers_by_month(spark, source_dir):
+    return A.approx_distinct_customers_by_month(star(sources(spark, source_dir)))
+
+
+# ---------------------------------------------------------------- products
+def _products(src):
+    return W.product_attributes(src["products"], src["categories"], src["suppliers"])
+
+
+def products_never_sold(spark, source_dir):
+    src = sources(spark, source_dir)
+    return A.products_never_sold(src["products"], fact(src))
+
+
+def reorder_alerts(spark, source_dir):
+    src = sources(spark, source_dir)
+    dim = W.stage_dim_produit(src["products"], src["categories"], src["suppliers"], LOAD_AS_OF)
+    return A.reorder_alerts(dim)
+
+
+def product_abc_classes(spark, source_dir):
+    return A.product_abc_classes(star(sources(spark, source_dir)))
+
+
+def top_products_per_category(spark, source_dir):
+    return A.top_products_per_category(star(sources(spark, source_dir)), 5)
+
+
+def supplier_revenue(spark, source_dir):
+    return A.supplier_revenue(star(sources(spark, source_dir), product_columns=("SupplierID", "SupplierName")))
+
+
+def discount_impact(spark, source_dir):
+    return A.discount_impact(star(sources(spark, source_dir)))
+
+
+def list_price_drift(spark, source_dir):
+    src = sources(spark, source_dir)
+    return A.list_price_drift(fact(src), _products(src))
+
+
+def discontinued_product_sales(spark, source_dir):
+    return A.discontinued_product_sales(star(sources(spark, source_dir), product_columns=("Discontinued",)))
+
+
+def approx_heavy_products(spark, source_dir):
+    return A.approx_heavy_products(fact(sources(spark, source_dir)), 0.01)
+
+
+def product_pairs(spark, source_dir):
+    return A.product_pairs(fact(sources(spark, source_dir)), 0.001)
+
+
+# ---------------------------------------------------------------- time and geography
+def revenue_by_country_year(spark, source_dir):
+    return A.revenue_by_country_year(star(sources(spark, source_dir)))
+
+
+def revenue_by_category_year(spark, source_dir):
+    return A.revenue_by_category_year(star(sources(spark, source_dir)))
+
+
+def weekday_revenue(spark, source_dir):
+    return A.weekday_revenue(star(sources(spark, source_dir)))
+
+
+def monthly_revenue_trend(spark, source_dir):
+    return A.monthly_revenue_trend(star(sources(spark, source_dir)))
+
+
+def yearly_revenue_growth(spark, source_dir):
+    return A.yearly_revenue_growth(star(sources(spark, source_dir)))
+
+
+def revenue_cube(spark, source_dir):
+    return A.revenue_cube(star(sources(spark, source_dir)))
+
+
+# ---------------------------------------------------------------- employees
+def employee_hierarchy(spark, source_dir):
+    return H.resolve_hierarchy(sources(spark, source_dir)["employees"])
+
+
+def employee_sales_leaderboard(spark, source_dir):
+    src = sources(spark, source_dir)
+    return A.employee_sales_leaderboard(fact(src), src["employees"])
+
+
+def manager_team_revenue(spark, source_dir):
+    src = sources(spark, source_dir)
+    return A.manager_team_revenue(H.team_membership(src["employees"]), src["employees"], fact(src))
+
+
+# ---------------------------------------------------------------- data quality
+def orphan_order_lines(spark, source_dir):
+    src = sources(spark, source_dir)
+    return Q.orphan_order_lines(src["order_details"], src["order_headers"])
+
+
+def duplicate_order_lines(spark, source_dir):
+    return Q.duplicate_order_lines(sources(spark, source_dir)["order_details"])
+
+
+def impossible_ship_dates(spark, source_dir):
+    return Q.impossible_ship_dates(sources(spark, source_dir)["order_headers"])
+
+
+def namesake_customers(spark, source_dir):
+    return Q.namesake_customers(sources(spark, source_dir)["customers"])
+
+
+def unmatched_fact_lines(spark, source_dir):
+    src = sources(spark, source_dir)
+    keyed = W.build_fact_ventes(src["order_details"], src["order_headers"], LOAD_AS_OF)
+    return Q.unmatched_fact_lines(keyed, W.client_names(src["customers"]), _products(src))
+
+
+def referential_integrity_report(spark, source_dir):
+    return Q.referential_integrity_report(sources(spark, source_dir))

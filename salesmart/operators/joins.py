@@ -51,3 +51,14 @@ def join_sales_star(fact: DataFrame, dim_client: DataFrame, dim_produit: DataFra
     products = dim_produit.select("ProductID", F.col("ProductName").alias("Produit"),
                                   F.col("CategoryName").alias("Categorie"), *product_columns)
     return fact.join(clients, "CustomerID", "inner").join(products, "ProductID", "inner")
+
+
+def with_scalar(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Attach the columns of a one-row aggregate (a grand total, a count) to every row.
+
+    The one-row side is broadcast: its size is fixed by construction, and the large side
+    is streamed without a shuffle.
+    """
+    return (df.withColumn("_scalar_key", F.lit(1))
+            .join(F.broadcast(one_row.withColumn("_scalar_key", F.lit(1))), "_scalar_key")
+            .drop("_scalar_key"))

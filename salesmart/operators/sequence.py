@@ -78,3 +78,16 @@ def running_totals(df: DataFrame, order_by: list[Column | str], values: list[str
         **{f"cum_{v}": F.col(f"_o_{v}") + F.sum(v).over(within) for v in values},
     })
     return out.drop(_PID, "_offset", *[f"_o_{v}" for v in values])
+
+
+def count_beyond(df: DataFrame, value: str, larger: bool, name: str,
+                 total: str = "_rows") -> DataFrame:
+    """Add, per row, how many rows have a strictly larger (or smaller) ``value``, and the
+    total row count. Equal values get equal counts, so this is ``rank() - 1`` without a
+    single-partition window: rows are first reduced to one row per distinct value."""
+    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_vn"))
+    order = [F.desc(value)] if larger else [F.asc(value)]
+    cum = running_totals(counts, order, ["_vn"], position="_vpos")
+    cum = cum.select(value, (F.col("cum__vn") - F.col("_vn")).cast("bigint").alias(name),
+                     F.col("total__vn").cast("bigint").alias(total))
+    return df.join(cum, value, "left")
