@@ -235,6 +235,346 @@ UNION ALL SELECT 'Dim_Transporteur', true, count(*) FROM shippers
 UNION ALL SELECT 'Fact_Ventes', true, count(*) FROM fact"""
 
 
+ORDERS_CTE = """,
+orders AS (
+  SELECT OrderID, CustomerID, EmployeeID, ShipperID, TempsID, CAST(count(*) AS BIGINT) AS lines,
+         CAST(sum(Quantite) AS BIGINT) AS quantity, CAST(sum(MontantVente) AS DECIMAL(29,4)) AS net_amount,
+         FraisTransport, TaxeTransport, EstLivree, DelaiLivraison,
+         make_date(CAST(TempsID // 10000 AS INTEGER), CAST(TempsID // 100 % 100 AS INTEGER),
+                   CAST(TempsID % 100 AS INTEGER)) AS order_day
+  FROM fact
+  GROUP BY OrderID, CustomerID, EmployeeID, ShipperID, TempsID, FraisTransport, TaxeTransport,
+           EstLivree, DelaiLivraison
+)"""
+
+ORDERS_PREFIX = "WITH " + FACT_LINES_CTE + ORDERS_CTE
+
+ORDER_TOTALS_SQL = ORDERS_PREFIX + """
+SELECT OrderID, CustomerID, EmployeeID, ShipperID, TempsID, lines, quantity, net_amount,
+       FraisTransport, TaxeTransport, EstLivree, DelaiLivraison FROM orders"""
+
+FREIGHT_TAX_BY_SHIPPER_SQL = ORDERS_PREFIX + """
+SELECT o.ShipperID, s.CompanyName, CAST(count(*) AS BIGINT) AS orders,
+       CAST(sum(o.FraisTransport) AS DECIMAL(29,4)) AS freight, CAST(sum(o.TaxeTransport) AS DECIMAL(29,4)) AS tax,
+       CAST(count(*) FILTER (WHERE o.FraisTransport >= 500) AS BIGINT) AS taxed_orders
+FROM orders o LEFT JOIN shippers s ON o.ShipperID = s.ShipperID
+GROUP BY o.ShipperID, s.CompanyName"""
+
+DELIVERY_PERFORMANCE_BY_SHIPPER_SQL = ORDERS_PREFIX + """
+SELECT o.ShipperID, s.CompanyName, CAST(count(*) AS BIGINT) AS orders,
+       CAST(count(*) FILTER (WHERE EstLivree) AS BIGINT) AS delivered,
+       CAST(count(*) FILTER (WHERE EstLivree AND DelaiLivraison > 0) AS BIGINT) AS late,
+       CAST(count(*) FILTER (WHERE EstLivree AND DelaiLivraison <= 0) AS DOUBLE)
+         / NULLIF(count(*) FILTER (WHERE EstLivree), 0) AS on_time_rate,
+       avg(DelaiLivraison) FILTER (WHERE EstLivree) AS mean_delay
+FROM orders o LEFT JOIN shippers s ON o.ShipperID = s.ShipperID
+GROUP BY o.ShipperID, s.CompanyName"""
+
+DELIVERY_DELAY_DISTRIBUTION_SQL = ORDERS_PREFIX + """
+SELECT DelaiLivraison AS delay_days, CAST(count(*) AS BIGINT) AS orders
+FROM orders WHERE EstLivree GROUP BY DelaiLivraison"""
+
+LATE_ORDERS_BY_MONTH_SQL = ORDERS_PREFIX + """
+SELECT CAST(date_trunc('month', order_day) AS DATE) AS month_start, CAST(count(*) AS BIGINT) AS orders,
+       CAST(count(*) FILTER (WHERE EstLivree) AS BIGINT) AS delivered,
+       CAST(count(*) FILTER (WHERE EstLivree AND DelaiLivraison > 0) AS BIGINT) AS late,
+       CAST(count(*) FILTER (WHERE EstLivree AND DelaiLivraison > 0) AS DOUBLE)
+         / NULLIF(count(*) FILTER (WHERE EstLivree), 0) AS late_rate
+FROM orders GROUP BY 1"""
+
+COUNTRY_DELIVERY_DELAY_SQL = ORDERS_PREFIX + """
+SELECT c.Country, CAST(count(*) AS BIGINT) AS delivered, avg(o.DelaiLivraison) AS mean_delay,
+       avg(CASE WHEN o.DelaiLivraison > 0 THEN 1.0 ELSE 0.0 END) AS late_share
+FROM orders o JOIN customers c ON o.CustomerID = c.CustomerID
+WHERE o.EstLivree GROUP BY c.Country"""
+
+ORDER_SIZE_DISTRIBUTION_SQL = ORDERS_PREFIX + """
+SELECT lines, CAST(count(*) AS BIGINT) AS orders FROM orders GROUP BY lines"""
+
+_ACTIVITY = """,
+activity AS (
+  SELECT CustomerID, max(Client) AS Client, min(order_day) AS first_order_day, max(order_day) AS last_order_day,
+         CAST(count(DISTINCT OrderID) AS BIGINT) AS orders, CAST(sum(MontantVente) AS DECIMAL(29,4)) AS revenue
+  FROM star GROUP BY CustomerID
+)"""
+
+CUSTOMER_LIFETIME_SQL = STAR_PREFIX + _ACTIVITY + """
+SELECT CustomerID, Client, first_order_day, last_order_day, orders, revenue,
+       CAST(date_diff('day', first_order_day, last_order_day) AS INTEGER) AS span_days
+FROM activity"""
+
+DORMANT_CUSTOMERS_SQL = STAR_PREFIX + _ACTIVITY + f"""
+SELECT CustomerID, Client, last_order_day,
+       CAST(date_diff('day', last_order_day, {AS_OF_DATE}) AS INTEGER) AS days_since
+FROM activity WHERE last_order_day <= DATE '2023-12-17'"""
+
+MONTHLY_NEW_CUSTOMERS_SQL = STAR_PREFIX + _ACTIVITY + """
+SELECT CAST(date_trunc('month', first_order_day) AS DATE) AS month_start, CAST(count(*) AS BIGINT) AS new_customers
+FROM activity GROUP BY 1"""
+
+CUSTOMER_COHORT_RETENTION_SQL = STAR_PREFIX + """,
+act AS (SELECT DISTINCT CustomerID, CAST(date_trunc('month', order_day) AS DATE) AS month FROM star),
+coh AS (SELECT CustomerID, min(month) AS cohort_month FROM act GROUP BY CustomerID),
+sz AS (SELECT cohort_month, count(*) AS cohort_size FROM coh GROUP BY cohort_month)
+SELECT c.cohort_month, CAST(date_diff('month', c.cohort_month, a.month) AS INTEGER) AS months_since,
+       CAST(count(*) AS BIGINT) AS active, CAST(sz.cohort_size AS BIGINT) AS cohort_size,
+       CAST(count(*) AS DOUBLE) / sz.cohort_size AS retention
+FROM act a JOIN coh c ON a.CustomerID = c.CustomerID JOIN sz ON sz.cohort_month = c.cohort_month
+GROUP BY c.cohort_month, months_since, sz.cohort_size"""
+
+CUSTOMER_RFM_SQL = STAR_PREFIX + f""",
+base AS (
+  SELECT CustomerID, CAST(date_diff('day', max(order_day), {AS_OF_DATE}) AS INTEGER) AS recency_days,
+         CAST(count(DISTINCT OrderID) AS BIGINT) AS frequency, CAST(sum(MontantVente) AS DECIMAL(29,4)) AS monetary
+  FROM star GROUP BY CustomerID
+),
+n AS (SELECT count(*) AS N FROM base)
+SELECT CustomerID, recency_days, frequency, monetary,
+       CAST(1 + floor(5 * (rank() OVER (ORDER BY recency_days DESC) - 1) / N) AS INTEGER) AS r_score,
+       CAST(1 + floor(5 * (rank() OVER (ORDER BY frequency ASC) - 1) / N) AS INTEGER) AS f_score,
+       CAST(1 + floor(5 * (rank() OVER (ORDER BY monetary ASC) - 1) / N) AS INTEGER) AS m_score
+FROM base, n"""
+
+
+def _cumulative_share_sql(key: str) -> str:
+    return f""",
+per AS (SELECT {key}, CAST(sum(MontantVente) AS DECIMAL(29,4)) AS revenue FROM star GROUP BY {key}),
+ranked AS (
+  SELECT {key}, revenue, ROW_NUMBER() OVER (ORDER BY revenue DESC, {key}) AS rank,
+         sum(revenue) OVER (ORDER BY revenue DESC, {key} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum,
+         sum(revenue) OVER () AS total
+  FROM per
+)"""
+
+
+CUSTOMER_PARETO_SQL = STAR_PREFIX + _cumulative_share_sql("CustomerID") + """
+SELECT CustomerID, revenue, rank,
+       CASE WHEN total <> 0 THEN CAST(cum AS DOUBLE) / CAST(total AS DOUBLE) END AS cumulative_share,
+       (total <> 0 AND cum - revenue < total * 0.8) AS core
+FROM ranked"""
+
+PRODUCT_ABC_CLASSES_SQL = STAR_PREFIX + _cumulative_share_sql("ProductID") + """
+SELECT ProductID, revenue, rank,
+       CASE WHEN total <> 0 THEN CAST(cum AS DOUBLE) / CAST(total AS DOUBLE) END AS cumulative_share,
+       CASE WHEN cum - revenue < total * 0.8 THEN 'A' WHEN cum - revenue < total * 0.95 THEN 'B' ELSE 'C' END AS abc_class
+FROM ranked"""
+
+CUSTOMERS_WITHOUT_ORDERS_SQL = "WITH " + FACT_LINES_CTE + """
+SELECT c.CustomerID, c.CompanyName, c.Country FROM customers c
+WHERE NOT EXISTS (SELECT 1 FROM fact f WHERE f.CustomerID = c.CustomerID)"""
+
+TOP_CUSTOMERS_PER_COUNTRY_SQL = STAR_PREFIX + """,
+per AS (SELECT Pays, CustomerID, max(Client) AS Client, CAST(sum(MontantVente) AS DECIMAL(29,4)) AS revenue,
+               CAST(count(DISTINCT OrderID) AS BIGINT) AS orders FROM star GROUP BY Pays, CustomerID),
+ranked AS (SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY Pays ORDER BY revenue DESC, CustomerID) AS INTEGER) AS rank FROM per)
+SELECT Pays, rank, CustomerID, Client, revenue, orders FROM ranked WHERE rank <= 3"""
+
+PRODUCTS_NEVER_SOLD_SQL = "WITH " + FACT_LINES_CTE + """
+SELECT p.ProductID, p.ProductName, COALESCE(p.Discontinued, false) AS Discontinued FROM products p
+WHERE NOT EXISTS (SELECT 1 FROM fact f WHERE f.ProductID = p.ProductID)"""
+
+REORDER_ALERTS_SQL = """
+WITH d AS (
+  SELECT p.ProductID, p.ProductName, COALESCE(s.CompanyName, 'Fournisseur inconnu') AS SupplierName,
+         CAST(COALESCE(p.UnitsInStock, 0) AS SMALLINT) AS UnitsInStock,
+         CAST(COALESCE(p.UnitsOnOrder, 0) AS SMALLINT) AS UnitsOnOrder,
+         CAST(COALESCE(p.ReorderLevel, 0) AS SMALLINT) AS ReorderLevel,
+         COALESCE(p.Discontinued, false) AS Discontinued
+  FROM products p LEFT JOIN suppliers s ON p.SupplierID = s.SupplierID
+)
+SELECT ProductID, ProductName, SupplierName, UnitsInStock, UnitsOnOrder, ReorderLevel,
+       CAST(greatest(ReorderLevel - UnitsInStock - UnitsOnOrder, 0) AS INTEGER) AS shortfall
+FROM d WHERE NOT Discontinued AND CAST(UnitsInStock AS INTEGER) + UnitsOnOrder <= ReorderLevel"""
+
+TOP_PRODUCTS_PER_CATEGORY_SQL = STAR_PREFIX + """,
+per AS (SELECT Categorie, ProductID, max(Produit) AS Produit, CAST(sum(MontantVente) AS DECIMAL(29,4)) AS revenue,
+               CAST(sum(Quantite) AS BIGINT) AS quantity FROM star GROUP BY Categorie, ProductID),
+ranked AS (SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY Categorie ORDER BY revenue DESC, ProductID) AS INTEGER) AS rank FROM per)
+SELECT Categorie, rank, ProductID, Produit, revenue, quantity FROM ranked WHERE rank <= 5"""
+
+SUPPLIER_REVENUE_SQL = STAR_PREFIX + """
+SELECT SupplierID, max(SupplierName) AS SupplierName, CAST(sum(MontantVente) AS DECIMAL(29,4)) AS revenue,
+       CAST(sum(Quantite) AS BIGINT) AS quantity, CAST(count(DISTINCT ProductID) AS BIGINT) AS products
+FROM star GROUP BY SupplierID"""
+
+DISCOUNT_IMPACT_SQL = STAR_PREFIX + """,
+per AS (SELECT Categorie, CAST(sum(Quantite * PrixUnitaire) AS DECIMAL(38,4)) AS gross,
+               CAST(sum(MontantVente) AS DECIMAL(29,4)) AS net, CAST(count(*) AS BIGINT) AS lines,
+               CAST(count(*) FILTER (WHERE CAST(Remise AS DECIMAL(5,4)) > 0) AS BIGINT) AS discounted_lines
+        FROM star GROUP BY Categorie)
+SELECT Categorie, gross, net, CAST(gross - net AS DECIMAL(38,4)) AS discount_amount,
+       CASE WHEN gross <> 0 THEN CAST(gross - net AS DOUBLE) / CAST(gross AS DOUBLE) END AS discount_rate,
+       lines, discounted_lines
+FROM per"""
+
+LIST_PRICE_DRIFT_SQL = "WITH " + FACT_LINES_CTE + """
+SELECT f.ProductID, any_value(p.UnitPrice) AS list_price, CAST(count(*) AS BIGINT) AS lines,
+       CAST(count(*) FILTER (WHERE f.PrixUnitaire < p.UnitPrice) AS BIGINT) AS below_list,
+       CAST(count(*) FILTER (WHERE f.PrixUnitaire > p.UnitPrice) AS BIGINT) AS above_list,
+       avg(CASE WHEN p.UnitPrice <> 0 THEN CAST(f.PrixUnitaire AS DOUBLE) / CAST(p.UnitPrice AS DOUBLE) END) AS mean_ratio
+FROM fact f JOIN products p ON f.ProductID = p.ProductID GROUP BY f.ProductID"""
+
+DISCONTINUED_PRODUCT_SALES_SQL = STAR_PREFIX + """,
+per AS (SELECT CAST(TempsID // 10000 AS INTEGER) AS year, CAST(sum(MontantVente) AS DECIMAL(29,4)) AS revenue,
+               CAST(COALESCE(sum(MontantVente) FILTER (WHERE Discontinued), 0) AS DECIMAL(29,4)) AS discontinued_revenue
+        FROM star GROUP BY 1)
+SELECT year, revenue, discontinued_revenue,
+       CASE WHEN revenue <> 0 THEN CAST(discontinued_revenue AS DOUBLE) / CAST(revenue AS DOUBLE) END AS share
+FROM per"""
+
+PRODUCT_PAIRS_SQL = "WITH " + FACT_LINES_CTE + """,
+held AS (SELECT DISTINCT OrderID, ProductID FROM fact),
+n AS (SELECT count(DISTINCT OrderID) AS N FROM held),
+pp AS (SELECT ProductID, count(*) AS c FROM held GROUP BY ProductID),
+pairs AS (SELECT a.ProductID AS product_a, b.ProductID AS product_b, count(*) AS orders_both
+          FROM held a JOIN held b ON a.OrderID = b.OrderID AND a.ProductID < b.ProductID GROUP BY 1, 2)
+SELECT product_a, product_b, CAST(orders_both AS BIGINT) AS orders_both,
+       CAST(orders_both AS DOUBLE) / N AS support,
+       CAST(orders_both AS DOUBLE) / pa.c AS confidence_ab, CAST(orders_both AS DOUBLE) / pb.c AS confidence_ba
+FROM pairs, n, pp pa, pp pb
+WHERE pa.ProductID = product_a AND pb.ProductID = product_b AND CAST(orders_both AS DOUBLE) / N >= 0.001"""
+
+REVENUE_BY_COUNTRY_YEAR_SQL = STAR_PREFIX + """
+SELECT Pays, CAST(TempsID // 10000 AS INTEGER) AS year, CAST(sum(MontantVente) AS DECIMAL(29,4)) AS revenue,
+       CAST(count(DISTINCT OrderID) AS BIGINT) AS orders, CAST(count(DISTINCT CustomerID) AS BIGINT) AS customers
+FROM star GROUP BY 1, 2"""
+
+REVENUE_BY_CATEGORY_YEAR_SQL = STAR_PREFIX + """,
+per AS (SELECT Categorie, CAST(TempsID // 10000 AS INTEGER) AS year, CAST(sum(MontantVente) AS DECIMAL(29,4)) AS revenue,
+               CAST(sum(Quantite) AS BIGINT) AS quantity FROM star GROUP BY 1, 2)
+SELECT Categorie, year, revenue, quantity,
+       CASE WHEN sum(revenue) OVER (PARTITION BY year) <> 0
+            THEN CAST(revenue AS DOUBLE) / CAST(sum(revenue) OVER (PARTITION BY year) AS DOUBLE) END AS share
+FROM per"""
+
+WEEKDAY_REVENUE_SQL = STAR_PREFIX + """
+SELECT CAST(isodow(order_day) AS INTEGER) AS weekday, CAST(sum(MontantVente) AS DECIMAL(29,4)) AS revenue,
+       CAST(count(*) AS BIGINT) AS lines, CAST(count(DISTINCT OrderID) AS BIGINT) AS orders
+FROM star GROUP BY 1"""
+
+MONTHLY_REVENUE_TREND_SQL = STAR_PREFIX + """,
+per AS (SELECT CAST(date_trunc('month', order_day) AS DATE) AS month_start, sum(MontantVente) AS revenue FROM star GROUP BY 1),
+months AS (SELECT CAST(m AS DATE) AS month_start
+           FROM (SELECT min(month_start) AS lo, max(month_start) AS hi FROM per),
+                generate_series(lo, hi, INTERVAL 1 MONTH) AS g(m)),
+filled AS (SELECT m.month_start, CAST(COALESCE(p.revenue, 0) AS DECIMAL(29,4)) AS revenue
+           FROM months m LEFT JOIN per p ON p.month_start = m.month_start)
+SELECT month_start, revenue,
+       CAST(sum(revenue) OVER (ORDER BY month_start) AS DECIMAL(38,4)) AS cumulative_revenue,
+       lag(revenue) OVER (ORDER BY month_start) AS prev_revenue,
+       CASE WHEN lag(revenue) OVER (ORDER BY month_start) <> 0
+            THEN CAST(revenue - lag(revenue) OVER (ORDER BY month_start) AS DOUBLE)
+                 / CAST(lag(revenue) OVER (ORDER BY month_start) AS DOUBLE) END AS growth
+FROM filled"""
+
+YEARLY_REVENUE_GROWTH_SQL = STAR_PREFIX + """,
+per AS (SELECT CAST(TempsID // 10000 AS INTEGER) AS year, sum(MontantVente) AS revenue,
+               count(DISTINCT OrderID) AS orders FROM star GROUP BY 1),
+years AS (SELECT CAST(y AS INTEGER) AS year FROM (SELECT min(year) AS lo, max(year) AS hi FROM per),
+          generate_series(lo, hi) AS g(y)),
+filled AS (SELECT y.year, CAST(COALESCE(p.revenue, 0) AS DECIMAL(29,4)) AS revenue,
+                  CAST(COALESCE(p.orders, 0) AS BIGINT) AS orders
+           FROM years y LEFT JOIN per p ON p.year = y.year)
+SELECT year, revenue, orders,
+       CASE WHEN lag(revenue) OVER (ORDER BY year) <> 0
+            THEN CAST(revenue - lag(revenue) OVER (ORDER BY year) AS DOUBLE)
+                 / CAST(lag(revenue) OVER (ORDER BY year) AS DOUBLE) END AS growth
+FROM filled"""
+
+REVENUE_CUBE_SQL = STAR_PREFIX + """
+SELECT CAST(TempsID // 10000 AS INTEGER) AS year, Pays, Categorie,
+       CAST(GROUPING(CAST(TempsID // 10000 AS INTEGER), Pays, Categorie) AS INTEGER) AS rollup,
+       CAST(sum(MontantVente) AS DECIMAL(29,4)) AS revenue, CAST(count(*) AS BIGINT) AS lines
+FROM star GROUP BY CUBE (CAST(TempsID // 10000 AS INTEGER), Pays, Categorie)"""
+
+_WALK = """
+WITH RECURSIVE walk(start, cur, path) AS (
+  SELECT EmployeeID, EmployeeID, [EmployeeID] FROM employees
+  UNION ALL
+  SELECT w.start, e.ReportsTo, list_append(w.path, e.ReportsTo)
+  FROM walk w JOIN employees e ON e.EmployeeID = w.cur
+  WHERE e.ReportsTo IS NOT NULL AND NOT list_contains(w.path, e.ReportsTo)
+)"""
+
+EMPLOYEE_HIERARCHY_SQL = _WALK + """,
+last AS (SELECT start, arg_max(path, len(path)) AS path FROM walk GROUP BY start),
+resolved AS (
+  SELECT l.start, l.path, h.EmployeeID IS NOT NULL AND h.ReportsTo IS NULL AS ok
+  FROM last l LEFT JOIN employees h ON h.EmployeeID = l.path[len(l.path)]
+)
+SELECT e.EmployeeID, e.ReportsTo,
+       CASE WHEN r.ok THEN CAST(len(r.path) - 1 AS INTEGER) END AS level,
+       CASE WHEN r.ok THEN r.path[len(r.path)] END AS head_id,
+       CASE WHEN r.ok THEN r.path END AS chain
+FROM employees e JOIN resolved r ON r.start = e.EmployeeID"""
+
+MANAGER_TEAM_REVENUE_SQL = _WALK + "," + FACT_LINES_CTE + """,
+pairs AS (SELECT DISTINCT w.start AS member, w.cur AS manager
+          FROM walk w JOIN employees e ON e.EmployeeID = w.cur),
+own AS (SELECT EmployeeID, sum(MontantVente) AS rev FROM fact GROUP BY EmployeeID)
+SELECT e.EmployeeID, CAST(count(*) AS BIGINT) AS team_size,
+       CAST(COALESCE(any_value(o.rev), 0) AS DECIMAL(29,4)) AS own_revenue,
+       CAST(COALESCE(sum(om.rev), 0) AS DECIMAL(29,4)) AS team_revenue
+FROM employees e JOIN pairs p ON p.manager = e.EmployeeID
+LEFT JOIN own om ON om.EmployeeID = p.member LEFT JOIN own o ON o.EmployeeID = e.EmployeeID
+GROUP BY e.EmployeeID"""
+
+EMPLOYEE_SALES_LEADERBOARD_SQL = "WITH " + FACT_LINES_CTE + """,
+per AS (SELECT EmployeeID, CAST(sum(MontantVente) AS DECIMAL(29,4)) AS revenue,
+               CAST(count(DISTINCT OrderID) AS BIGINT) AS orders, CAST(count(*) AS BIGINT) AS lines
+        FROM fact GROUP BY EmployeeID)
+SELECT p.EmployeeID, e.LastName, e.FirstName, p.revenue, p.orders, p.lines,
+       CAST(rank() OVER (ORDER BY p.revenue DESC) AS BIGINT) AS rank
+FROM per p LEFT JOIN employees e ON e.EmployeeID = p.EmployeeID"""
+
+ORPHAN_ORDER_LINES_SQL = """
+SELECT d.OrderID, d.ProductID, d.UnitPrice, d.Quantity, d.Discount FROM order_details d
+WHERE NOT EXISTS (SELECT 1 FROM order_headers h WHERE h.OrderID = d.OrderID)"""
+
+DUPLICATE_ORDER_LINES_SQL = """
+SELECT OrderID, ProductID, UnitPrice, Quantity, Discount, CAST(count(*) AS BIGINT) AS copies
+FROM order_details GROUP BY ALL HAVING count(*) >= 2"""
+
+IMPOSSIBLE_SHIP_DATES_SQL = """
+SELECT OrderID, OrderDate, ShippedDate,
+       CAST(floor(date_diff('microsecond', ShippedDate, OrderDate) / 86400000000.0) AS INTEGER) AS days_early
+FROM order_headers WHERE ShippedDate < OrderDate"""
+
+NAMESAKE_CUSTOMERS_SQL = """
+SELECT CompanyName, CAST(count(*) AS BIGINT) AS accounts, list_sort(list(CustomerID)) AS customer_ids
+FROM customers GROUP BY CompanyName HAVING count(*) >= 2"""
+
+UNMATCHED_FACT_LINES_SQL = "WITH " + FACT_LINES_CTE + """,
+keyed AS (SELECT ROW_NUMBER() OVER (ORDER BY OrderID, ProductID, Quantite, PrixUnitaire, Remise) AS VenteID, * FROM fact),
+flags AS (
+  SELECT k.*, EXISTS (SELECT 1 FROM customers c WHERE c.CustomerID = k.CustomerID) AS has_client,
+         EXISTS (SELECT 1 FROM products p WHERE p.ProductID = k.ProductID) AS has_product
+  FROM keyed k
+)
+SELECT VenteID, OrderID, CustomerID, ProductID, MontantVente,
+       CASE WHEN NOT has_client AND NOT has_product THEN 'both' WHEN NOT has_client THEN 'customer' ELSE 'product' END AS reason
+FROM flags WHERE NOT has_client OR NOT has_product"""
+
+
+def _relation_sql(name, child, column, parent, key):
+    return f"""SELECT '{name}' AS relation, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE c.{column} IS NULL) AS BIGINT) AS nulls,
+       CAST(count(*) FILTER (WHERE c.{column} IS NOT NULL AND NOT EXISTS
+            (SELECT 1 FROM {parent} p WHERE p.{key} = c.{column})) AS BIGINT) AS dangling
+FROM {child} c"""
+
+
+REFERENTIAL_INTEGRITY_REPORT_SQL = "\nUNION ALL\n".join([
+    _relation_sql("products.SupplierID->suppliers", "products", "SupplierID", "suppliers", "SupplierID"),
+    _relation_sql("products.CategoryID->categories", "products", "CategoryID", "categories", "CategoryID"),
+    _relation_sql("order_headers.CustomerID->customers", "order_headers", "CustomerID", "customers", "CustomerID"),
+    _relation_sql("order_headers.EmployeeID->employees", "order_headers", "EmployeeID", "employees", "EmployeeID"),
+    _relation_sql("order_headers.ShipVia->shippers", "order_headers", "ShipVia", "shippers", "ShipperID"),
+    _relation_sql("order_details.OrderID->order_headers", "order_details", "OrderID", "order_headers", "OrderID"),
+    _relation_sql("order_details.ProductID->products", "order_details", "ProductID", "products", "ProductID"),
+    _relation_sql("employees.ReportsTo->employees", "employees", "ReportsTo", "employees", "EmployeeID"),
+])
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL per job name."""
     return {
@@ -262,4 +602,43 @@ def reference_sql() -> dict[str, str]:
         "load_fact_ventes": LOAD_FACT_VENTES_SQL,
         "refresh_warehouse": REFRESH_WAREHOUSE_SQL,
         "warehouse_readiness": WAREHOUSE_READINESS_SQL,
+        "order_totals": ORDER_TOTALS_SQL,
+        "freight_tax_by_shipper": FREIGHT_TAX_BY_SHIPPER_SQL,
+        "delivery_performance_by_shipper": DELIVERY_PERFORMANCE_BY_SHIPPER_SQL,
+        "delivery_delay_distribution": DELIVERY_DELAY_DISTRIBUTION_SQL,
+        "late_orders_by_month": LATE_ORDERS_BY_MONTH_SQL,
+        "country_delivery_delay": COUNTRY_DELIVERY_DELAY_SQL,
+        "order_size_distribution": ORDER_SIZE_DISTRIBUTION_SQL,
+        "customer_lifetime": CUSTOMER_LIFETIME_SQL,
+        "dormant_customers": DORMANT_CUSTOMERS_SQL,
+        "monthly_new_customers": MONTHLY_NEW_CUSTOMERS_SQL,
+        "customer_cohort_retention": CUSTOMER_COHORT_RETENTION_SQL,
+        "customer_rfm": CUSTOMER_RFM_SQL,
+        "customer_pareto": CUSTOMER_PARETO_SQL,
+        "product_abc_classes": PRODUCT_ABC_CLASSES_SQL,
+        "customers_without_orders": CUSTOMERS_WITHOUT_ORDERS_SQL,
+        "top_customers_per_country": TOP_CUSTOMERS_PER_COUNTRY_SQL,
+        "products_never_sold": PRODUCTS_NEVER_SOLD_SQL,
+        "reorder_alerts": REORDER_ALERTS_SQL,
+        "top_products_per_category": TOP_PRODUCTS_PER_CATEGORY_SQL,
+        "supplier_revenue": SUPPLIER_REVENUE_SQL,
+        "discount_impact": DISCOUNT_IMPACT_SQL,
+        "list_price_drift": LIST_PRICE_DRIFT_SQL,
+        "discontinued_product_sales": DISCONTINUED_PRODUCT_SALES_SQL,
+        "product_pairs": PRODUCT_PAIRS_SQL,
+        "revenue_by_country_year": REVENUE_BY_COUNTRY_YEAR_SQL,
+        "revenue_by_category_year": REVENUE_BY_CATEGORY_YEAR_SQL,
+        "weekday_revenue": WEEKDAY_REVENUE_SQL,
+        "monthly_revenue_trend": MONTHLY_REVENUE_TREND_SQL,
+        "yearly_revenue_growth": YEARLY_REVENUE_GROWTH_SQL,
+        "revenue_cube": REVENUE_CUBE_SQL,
+        "employee_hierarchy": EMPLOYEE_HIERARCHY_SQL,
+        "manager_team_revenue": MANAGER_TEAM_REVENUE_SQL,
+        "employee_sales_leaderboard": EMPLOYEE_SALES_LEADERBOARD_SQL,
+        "orphan_order_lines": ORPHAN_ORDER_LINES_SQL,
+        "duplicate_order_lines": DUPLICATE_ORDER_LINES_SQL,
+        "impossible_ship_dates": IMPOSSIBLE_SHIP_DATES_SQL,
+        "namesake_customers": NAMESAKE_CUSTOMERS_SQL,
+        "unmatched_fact_lines": UNMATCHED_FACT_LINES_SQL,
+        "referential_integrity_report": REFERENTIAL_INTEGRITY_REPORT_SQL,
     }
