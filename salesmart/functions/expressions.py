@@ -111,7 +111,8 @@ def calendar_period(ts: Column | str) -> tuple[Column, Column]:
 
 def month_name(month: Column | str) -> Column:
     """NomMois: the lower-case French name of a month number 1..12."""
-    return F.element_at(F.array(*[F.lit(m) for m in FRENCH_MONTHS]), _c(month))
+    m = _c(month)
+    return F.when(m.between(1, 12), F.element_at(F.array(*[F.lit(n) for n in FRENCH_MONTHS]), m))
 
 
 def safe_ratio(numerator: Column, denominator: Column, otherwise=None) -> Column:

@@ -26,6 +26,7 @@ from .plans import warehouse as W
 from .plans.report import STAR_COLUMNS, sales_report_from_store
 from .session import scratch_path
 from .sources.store import read_sources
+from .streaming import fact_stream as ST
 
 LOAD_AS_OF = datetime(2024, 6, 15, 12, 0, 0)
 AS_OF_DAY = date(2024, 6, 15)
@@ -96,7 +97,14 @@ def _refreshed_store(spark, source_dir) -> str:
 
 
 def warehouse_readiness(spark, source_dir):
-    return R.warehouse_readiness(spark, _refreshed_store(spark, source_dir))
+    """Refresh a fresh store, then audit it; a rejected refresh leaves it empty, and the
+    audit then lists the required tables as missing."""
+    target = scratch_path(spark, "warehouse")
+    try:
+        R.refresh_warehouse(spark, source_dir, target, LOAD_AS_OF)
+    except R.LoadRejected:
+        pass
+    return R.warehouse_readiness(spark, target)
 
 
 def sales_report(spark, source_dir):
@@ -363,3 +371,31 @@ def unmatched_fact_lines(spark, source_dir):
 
 def referential_integrity_report(spark, source_dir):
     return Q.referential_integrity_report(sources(spark, source_dir))
+
+
+# ---------------------------------------------------------------- streaming
+def _stream_fact(spark, source_dir) -> str:
+    """Run the incremental fact load over the sources until they are consumed."""
+    root = scratch_path(spark, "stream")
+    query = ST.start_fact_stream(spark, source_dir, f"{root}/fact", f"{root}/checkpoints/fact")
+    query.awaitTermination()
+    return root
+
+
+def stream_fact_ventes(spark, source_dir):
+    root = _stream_fact(spark, source_dir)
+    return ST.read_stream_fact(spark, f"{root}/fact")
+
+
+def streaming_daily_revenue(spark, source_dir):
+    root = _stream_fact(spark, source_dir)
+    ST.start_daily_revenue(spark, f"{root}/fact", f"{root}/daily",
+                           f"{root}/checkpoints/daily").awaitTermination()
+    return ST.read_daily_revenue(spark, f"{root}/daily")
+
+
+def customer_revenue_upsert(spark, source_dir):
+    root = _stream_fact(spark, source_dir)
+    ST.start_customer_upsert(spark, f"{root}/fact", f"{root}/customers",
+                             f"{root}/checkpoints/customers").awaitTermination()
+    return ST.read_customer_totals(spark, f"{root}/customers")

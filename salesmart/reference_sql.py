@@ -575,6 +575,21 @@ REFERENTIAL_INTEGRITY_REPORT_SQL = "\nUNION ALL\n".join([
     _relation_sql("employees.ReportsTo->employees", "employees", "ReportsTo", "employees", "EmployeeID"),
 ])
 
+STREAM_FACT_VENTES_SQL = "WITH " + FACT_LINES_CTE + """
+SELECT CustomerID, ProductID, TempsID, EmployeeID, ShipperID, Quantite, PrixUnitaire, Remise, MontantVente,
+       FraisTransport, TaxeTransport, EstLivree, DelaiLivraison, OrderID, SourceSystem
+FROM fact"""
+
+STREAMING_DAILY_REVENUE_SQL = "WITH " + FACT_LINES_CTE + """
+SELECT CAST(OrderDate AS DATE) AS order_day, CAST(sum(MontantVente) AS DECIMAL(29,4)) AS revenue,
+       CAST(count(*) AS BIGINT) AS lines, CAST(count(DISTINCT OrderID) AS BIGINT) AS orders
+FROM fact GROUP BY 1"""
+
+CUSTOMER_REVENUE_UPSERT_SQL = "WITH " + FACT_LINES_CTE + """
+SELECT CustomerID, CAST(count(*) AS BIGINT) AS lines, CAST(count(DISTINCT OrderID) AS BIGINT) AS orders,
+       CAST(sum(MontantVente) AS DECIMAL(29,4)) AS revenue, CAST(max(OrderDate) AS DATE) AS last_order_day
+FROM fact GROUP BY CustomerID"""
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL per job name."""
     return {
@@ -602,6 +617,9 @@ def reference_sql() -> dict[str, str]:
         "load_fact_ventes": LOAD_FACT_VENTES_SQL,
         "refresh_warehouse": REFRESH_WAREHOUSE_SQL,
         "warehouse_readiness": WAREHOUSE_READINESS_SQL,
+        "stream_fact_ventes": STREAM_FACT_VENTES_SQL,
+        "streaming_daily_revenue": STREAMING_DAILY_REVENUE_SQL,
+        "customer_revenue_upsert": CUSTOMER_REVENUE_UPSERT_SQL,
         "order_totals": ORDER_TOTALS_SQL,
         "freight_tax_by_shipper": FREIGHT_TAX_BY_SHIPPER_SQL,
         "delivery_performance_by_shipper": DELIVERY_PERFORMANCE_BY_SHIPPER_SQL,

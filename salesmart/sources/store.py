@@ -126,6 +126,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isDirectory())
+
+
 def list_tables(spark: SparkSession, store: Store | str) -> list[str]:
     """Names of the tables present in a Parquet store (folders and ``.parquet`` files)."""
     store = as_store(store)

@@ -1,0 +1 @@
+"""Structured Streaming jobs: incremental fact load and incrementally maintained report tables."""
