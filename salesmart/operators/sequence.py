@@ -4,8 +4,10 @@ A plain ``row_number().over(Window.orderBy(...))`` moves every row into one task
 operators number rows, or accumulate running totals, over a global order in parallel:
 
 1. range-partition the rows on the order and sort each partition;
-2. checkpoint the result to the shared checkpoint folder, so partition boundaries and row
-   order are fixed even if an executor is lost and work is recomputed;
+2. write the sorted rows, each with its partition id and its position within the
+   partition, as a Parquet table in the shared checkpoint folder: lineage is cut there,
+   the upstream plan (joins included) runs once, and positions stay fixed even if an
+   executor is lost later;
 3. aggregate one small row per partition (row count and sums) and turn those into
    offsets; this table has exactly one row per range partition, so it is broadcast;
 4. add each row's position within its partition to its partition's offset.
@@ -16,10 +18,12 @@ receive consecutive numbers.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from ..session import checkpoint_dir
+from ..session import scratch_path
 
 _PID, _IDX, _ROW_MASK = "_seq_pid", "_seq_idx", (1 << 33) - 1
 
@@ -31,11 +35,24 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
 
 
 def _ranged(df: DataFrame, order_by: list[Column | str], partitions: int | None) -> DataFrame:
-    checkpoint_dir(df.sparkSession)
-    ranged = (df.repartitionByRange(_partitions(df, partitions), *order_by)
-              .sortWithinPartitions(*order_by)
-              .withColumn(_PID, F.spark_partition_id()))
-    return ranged.checkpoint(eager=True)
+    """The rows range-partitioned and sorted on the order, written with their partition id
+    and position within the partition, and read back."""
+    spark = df.sparkSession
+    path = scratch_path(spark, "sequence")
+    # Range partitioning first samples its input, then shuffles it: keep the input for the
+    # second pass instead of computing its plan (joins included) twice.
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        (kept.repartitionByRange(_partitions(df, partitions), *order_by)
+         .sortWithinPartitions(*order_by)
+         .withColumn(_PID, F.spark_partition_id())
+         .withColumn(_IDX, F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_MASK)))
+         .write.parquet(path))
+    finally:
+        kept.unpersist()
+    schema = T.StructType(df.schema.fields + [T.StructField(_PID, T.IntegerType()),
+                                              T.StructField(_IDX, T.LongType())])
+    return spark.read.schema(schema).parquet(path)
 
 
 def assign_surrogate_key(df: DataFrame, name: str, order_by: list[Column | str],
@@ -48,10 +65,7 @@ def assign_surrogate_key(df: DataFrame, name: str, order_by: list[Column | str],
     sizes = ranged.groupBy(_PID).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(_PID, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    # Position within the partition: the checkpoint is read back in the order it was sorted.
-    positioned = ranged.withColumn(
-        _IDX, F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_MASK)))
-    keyed = positioned.join(F.broadcast(offsets), _PID)
+    keyed = ranged.join(F.broadcast(offsets), _PID)
     return (keyed.withColumn(name, (F.col("_offset") + F.col(_IDX) + 1).cast("bigint"))
             .drop(_PID, _IDX, "_offset"))
 
@@ -71,13 +85,13 @@ def running_totals(df: DataFrame, order_by: list[Column | str], values: list[str
         *[F.coalesce(F.sum(f"_s_{v}").over(before), F.lit(0)).alias(f"_o_{v}") for v in values],
         *[F.sum(f"_s_{v}").over(everything).alias(f"total_{v}") for v in values],
     )
-    within = Window.partitionBy(_PID).orderBy(*order_by).rowsBetween(
+    within = Window.partitionBy(_PID).orderBy(_IDX).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     out = ranged.join(F.broadcast(offsets), _PID).withColumns({
         position: (F.col("_offset") + F.row_number().over(within)).cast("bigint"),
         **{f"cum_{v}": F.col(f"_o_{v}") + F.sum(v).over(within) for v in values},
     })
-    return out.drop(_PID, "_offset", *[f"_o_{v}" for v in values])
+    return out.drop(_PID, _IDX, "_offset", *[f"_o_{v}" for v in values])
 
 
 def count_beyond(df: DataFrame, value: str, larger: bool, name: str,
