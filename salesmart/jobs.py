@@ -20,6 +20,7 @@ from .operators import hierarchy as H
 from .operators import summary as S
 from .operators.joins import join_sales_star
 from .plans import analytics as A
+from .plans import models as M
 from .plans import quality as Q
 from .plans import refresh as R
 from .plans import warehouse as W
@@ -399,3 +400,17 @@ def customer_revenue_upsert(spark, source_dir):
     ST.start_customer_upsert(spark, f"{root}/fact", f"{root}/customers",
                              f"{root}/checkpoints/customers").awaitTermination()
     return ST.read_customer_totals(spark, f"{root}/customers")
+
+
+# ---------------------------------------------------------------- models
+def customer_segments(spark, source_dir):
+    return M.customer_segments(star(sources(spark, source_dir)), AS_OF_DAY, k=4)
+
+
+def late_delivery_model(spark, source_dir):
+    src = sources(spark, source_dir)
+    return M.late_delivery_model(src["order_details"], src["order_headers"], src["customers"])
+
+
+def monthly_revenue_forecast(spark, source_dir):
+    return M.monthly_revenue_forecast(star(sources(spark, source_dir)), horizon=3)
