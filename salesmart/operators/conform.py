@@ -60,7 +60,7 @@ def conform_schema(df: DataFrame, spec: TableSpec, null_text: str | None = None)
     return df.select(*cols)
 
 
-def contract_checks(spec: TableSpec, df: DataFrame) -> list[tuple[str, str, Column]]:
+def load_rule_checks(spec: TableSpec, df: DataFrame) -> list[tuple[str, str, Column]]:
     """The (column, rule, violation-count expression) triples of a staged table.
 
     width: strings longer than the declared width; range: small integers outside the
@@ -84,13 +84,13 @@ def contract_checks(spec: TableSpec, df: DataFrame) -> list[tuple[str, str, Colu
     return checks
 
 
-def check_contract(df: DataFrame, spec: TableSpec) -> DataFrame:
+def check_load_rules(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Violations of the load rules of one staged table.
 
     One row per (table_name, column_name, rule), also when the count is 0, computed in a
     single aggregation pass over the table.
     """
-    checks = contract_checks(spec, df)
+    checks = load_rule_checks(spec, df)
     if not checks:
         schema = "table_name string, column_name string, rule string, violations bigint"
         return df.sparkSession.createDataFrame([], schema)

@@ -590,6 +590,64 @@ SELECT CustomerID, CAST(count(*) AS BIGINT) AS lines, CAST(count(DISTINCT OrderI
        CAST(sum(MontantVente) AS DECIMAL(29,4)) AS revenue, CAST(max(OrderDate) AS DATE) AS last_order_day
 FROM fact GROUP BY CustomerID"""
 
+# Staged warehouse tables (defaults applied, before numbering) and their load rules.
+STAGED_CTE = FACT_LINES_CTE + """,
+Dim_Client AS (
+  SELECT CustomerID, CompanyName, ContactName, ContactTitle, Address, City,
+         COALESCE(Region, 'Non spécifié') AS Region, PostalCode, Country, Phone,
+         COALESCE(Fax, 'Non disponible') AS Fax, 'Python_ETL' AS SourceSystem
+  FROM customers
+),
+Dim_Produit AS (
+  SELECT p.ProductID, p.ProductName, COALESCE(s.CompanyName, 'Fournisseur inconnu') AS SupplierName,
+         COALESCE(c.CategoryName, 'Catégorie non définie') AS CategoryName, p.QuantityPerUnit, p.UnitPrice,
+         COALESCE(p.UnitsInStock, 0) AS UnitsInStock, COALESCE(p.UnitsOnOrder, 0) AS UnitsOnOrder,
+         COALESCE(p.ReorderLevel, 0) AS ReorderLevel, 'Python_ETL_v1.0' AS SourceSystem
+  FROM products p LEFT JOIN categories c ON p.CategoryID = c.CategoryID
+                  LEFT JOIN suppliers s ON p.SupplierID = s.SupplierID
+),
+Dim_Employe AS (
+  SELECT *, COALESCE(Region, 'Non spécifié') AS RegionDefaulted, 'Python_ETL_v1.0' AS SourceSystem FROM employees
+),
+Dim_Transporteur AS (SELECT *, 'Python_ETL_v1.0' AS SourceSystem FROM shippers),
+Fact_Ventes AS (SELECT * FROM fact)"""
+
+# (table, column, declared width) of every string column with a width.
+WIDTH_RULES = (
+    ("Dim_Client", "CustomerID", 5), ("Dim_Client", "CompanyName", 40), ("Dim_Client", "ContactName", 30),
+    ("Dim_Client", "ContactTitle", 30), ("Dim_Client", "Address", 60), ("Dim_Client", "City", 15),
+    ("Dim_Client", "Region", 15), ("Dim_Client", "PostalCode", 10), ("Dim_Client", "Country", 15),
+    ("Dim_Client", "Phone", 24), ("Dim_Client", "Fax", 24), ("Dim_Client", "SourceSystem", 50),
+    ("Dim_Produit", "ProductName", 40), ("Dim_Produit", "SupplierName", 40), ("Dim_Produit", "CategoryName", 21),
+    ("Dim_Produit", "QuantityPerUnit", 20), ("Dim_Produit", "SourceSystem", 50),
+    ("Dim_Employe", "LastName", 20), ("Dim_Employe", "FirstName", 10), ("Dim_Employe", "Title", 30),
+    ("Dim_Employe", "TitleOfCourtesy", 25), ("Dim_Employe", "Address", 60), ("Dim_Employe", "City", 15),
+    ("Dim_Employe", "Region", 15), ("Dim_Employe", "PostalCode", 10), ("Dim_Employe", "Country", 15),
+    ("Dim_Employe", "HomePhone", 24), ("Dim_Employe", "Extension", 4), ("Dim_Employe", "SourceSystem", 50),
+    ("Dim_Transporteur", "CompanyName", 40), ("Dim_Transporteur", "Phone", 24), ("Dim_Transporteur", "SourceSystem", 50),
+    ("Fact_Ventes", "CustomerID", 5), ("Fact_Ventes", "SourceSystem", 50),
+)
+RANGE_RULES = (("Fact_Ventes", "Quantite"), ("Dim_Produit", "UnitsInStock"), ("Dim_Produit", "UnitsOnOrder"),
+               ("Dim_Produit", "ReorderLevel"))
+REQUIRED_RULES = (
+    ("Fact_Ventes", "OrderID"), ("Fact_Ventes", "ProductID"), ("Fact_Ventes", "TempsID"), ("Fact_Ventes", "EmployeeID"),
+    ("Fact_Ventes", "ShipperID"), ("Fact_Ventes", "Quantite"), ("Fact_Ventes", "PrixUnitaire"), ("Fact_Ventes", "Remise"),
+    ("Fact_Ventes", "FraisTransport"), ("Dim_Produit", "ProductID"), ("Dim_Produit", "UnitPrice"),
+    ("Dim_Employe", "EmployeeID"), ("Dim_Transporteur", "ShipperID"),
+)
+
+
+def _rule_sql(table, column, rule, condition):
+    source = "RegionDefaulted" if (table, column) == ("Dim_Employe", "Region") else column
+    return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, '{rule}' AS rule, "
+            f"CAST(count(*) FILTER (WHERE {condition.format(c=source)}) AS BIGINT) AS violations FROM {table}")
+
+
+VALIDATE_SOURCES_SQL = "WITH " + STAGED_CTE + "\n" + "\nUNION ALL\n".join(
+    [_rule_sql(t, c, "width", "length({c}) > " + str(w)) for t, c, w in WIDTH_RULES]
+    + [_rule_sql(t, c, "range", "{c} NOT BETWEEN -32768 AND 32767") for t, c in RANGE_RULES]
+    + [_rule_sql(t, c, "required", "{c} IS NULL") for t, c in REQUIRED_RULES])
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL per job name."""
     return {
@@ -617,6 +675,7 @@ def reference_sql() -> dict[str, str]:
         "load_fact_ventes": LOAD_FACT_VENTES_SQL,
         "refresh_warehouse": REFRESH_WAREHOUSE_SQL,
         "warehouse_readiness": WAREHOUSE_READINESS_SQL,
+        "validate_sources": VALIDATE_SOURCES_SQL,
         "stream_fact_ventes": STREAM_FACT_VENTES_SQL,
         "streaming_daily_revenue": STREAMING_DAILY_REVENUE_SQL,
         "customer_revenue_upsert": CUSTOMER_REVENUE_UPSERT_SQL,
