@@ -47,8 +47,9 @@ def star(src: dict[str, DataFrame], keyed: bool = False, product_columns=()) ->
     """Star lines: fact lines matched to a known customer code and product."""
     lines = (W.build_fact_ventes(src["order_details"], src["order_headers"], LOAD_AS_OF)
              if keyed else fact(src))
+    suppliers = src["suppliers"] if "SupplierName" in product_columns else None
     return join_sales_star(lines, W.client_names(src["customers"]),
-                           W.product_attributes(src["products"], src["categories"], src["suppliers"]),
+                           W.product_attributes(src["products"], src["categories"], suppliers),
                            product_columns)
 
 
@@ -259,7 +260,7 @@ def approx_distinct_customers_by_month(spark, source_dir):
 
 # ---------------------------------------------------------------- products
 def _products(src):
-    return W.product_attributes(src["products"], src["categories"], src["suppliers"])
+    return W.product_attributes(src["products"], src["categories"])
 
 
 def products_never_sold(spark, source_dir):

@@ -94,14 +94,31 @@ def running_totals(df: DataFrame, order_by: list[Column | str], values: list[str
     return out.drop(_PID, _IDX, "_offset", *[f"_o_{v}" for v in values])
 
 
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it back.
+
+    Use it for an intermediate that several branches of a plan read, so its upstream
+    (scans, joins, aggregations) runs once; it also cuts the lineage there."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def value_ranks(df: DataFrame, value: str, larger: bool, name: str,
+                total: str = "_rows") -> DataFrame:
+    """One row per distinct ``value``: how many rows of ``df`` have a strictly larger (or
+    smaller) value, and the total row count. Rows are first reduced to one row per distinct
+    value, so no window ever sees more than that."""
+    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_vn"))
+    order = [F.desc(value)] if larger else [F.asc(value)]
+    cum = running_totals(counts, order, ["_vn"], position="_vpos")
+    return cum.select(value, (F.col("cum__vn") - F.col("_vn")).cast("bigint").alias(name),
+                      F.col("total__vn").cast("bigint").alias(total))
+
+
 def count_beyond(df: DataFrame, value: str, larger: bool, name: str,
                  total: str = "_rows") -> DataFrame:
     """Add, per row, how many rows have a strictly larger (or smaller) ``value``, and the
     total row count. Equal values get equal counts, so this is ``rank() - 1`` without a
-    single-partition window: rows are first reduced to one row per distinct value."""
-    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_vn"))
-    order = [F.desc(value)] if larger else [F.asc(value)]
-    cum = running_totals(counts, order, ["_vn"], position="_vpos")
-    cum = cum.select(value, (F.col("cum__vn") - F.col("_vn")).cast("bigint").alias(name),
-                     F.col("total__vn").cast("bigint").alias(total))
-    return df.join(cum, value, "left")
+    single-partition window."""
+    return df.join(value_ranks(df, value, larger, name, total), value, "left")

@@ -19,7 +19,7 @@ from ..functions.expressions import (FREIGHT_TAX_THRESHOLD, date_of_key, date_li
                                      gross_amount, is_delivered, date_key, month_start,
                                      net_amount, rounded_discount, safe_ratio, year_of_key)
 from ..operators.joins import with_scalar
-from ..operators.sequence import count_beyond, running_totals
+from ..operators.sequence import count_beyond, materialize, running_totals, value_ranks
 from ..operators.sketches import approx_distinct_by, approx_quantiles_by, heavy_hitters
 
 MONEY_SUM = "decimal(29,4)"
@@ -176,13 +176,14 @@ def customer_rfm(star: DataFrame, as_of: date) -> DataFrame:
 
     A score is 1 + floor(5 x accounts strictly worse / all accounts); equal values share
     a score."""
-    base = star.groupBy("CustomerID").agg(
+    base = materialize(star.groupBy("CustomerID").agg(
         F.datediff(date_literal(as_of), F.max(order_day())).cast("int").alias("recency_days"),
         F.count_distinct("OrderID").cast("bigint").alias("frequency"),
-        _revenue().alias("monetary"))
-    scored = count_beyond(base, "recency_days", larger=True, name="_r")
-    scored = count_beyond(scored.drop("_rows"), "frequency", larger=False, name="_f")
-    scored = count_beyond(scored.drop("_rows"), "monetary", larger=False, name="_m")
+        _revenue().alias("monetary")), "rfm")
+    # One small table per measure (a row per distinct value), joined back to the accounts.
+    scored = (base.join(value_ranks(base, "recency_days", True, "_r"), "recency_days", "left")
+              .join(value_ranks(base, "frequency", False, "_f").drop("_rows"), "frequency", "left")
+              .join(value_ranks(base, "monetary", False, "_m").drop("_rows"), "monetary", "left"))
 
     def score(c):
         return (1 + F.floor(5 * F.col(c) / F.col("_rows"))).cast("int")
@@ -334,7 +335,8 @@ def product_pairs(fact: DataFrame, min_support: float = 0.001) -> DataFrame:
     A pair can only reach ``min_support`` if both of its products do, so orders are first
     reduced to their frequent products (at most 1 / min_support of them, which bounds the
     broadcast table) before pairs are formed within each order."""
-    held = fact.select("OrderID", "ProductID").distinct()
+    # The (order, product) set feeds four branches below: compute it once.
+    held = materialize(fact.select("OrderID", "ProductID").distinct(), "order-products")
     n_orders = held.agg(F.count_distinct("OrderID").alias("_N"))
     per_product = held.groupBy("ProductID").agg(F.count(F.lit(1)).alias("_orders"))
     frequent = (with_scalar(per_product, n_orders)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ..functions.expressions import (date_key, delivery_delay, freight_tax, is_delivered,
                                      net_amount)
@@ -113,11 +114,20 @@ def client_names(customers: DataFrame) -> DataFrame:
     return customers.select("CustomerID", "CompanyName", "Country")
 
 
-def product_attributes(products: DataFrame, categories: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """The columns of Dim_Produit the reports read, without numbering the dimension."""
-    enriched = fill_defaults(enrich_products(products, categories, suppliers), DIM_PRODUIT.defaults)
-    return enriched.select("ProductID", "ProductName", "CategoryName", "SupplierID",
-                           "SupplierName", "UnitPrice", "Discontinued")
+def product_attributes(products: DataFrame, categories: DataFrame,
+                       suppliers: DataFrame | None = None) -> DataFrame:
+    """The columns of Dim_Produit the reports read, without numbering the dimension.
+
+    The supplier lookup is joined only when ``suppliers`` is given: a left join cannot be
+    pruned by the optimizer even when none of its columns is used."""
+    cats = categories.select("CategoryID", "CategoryName")
+    enriched = products.join(F.broadcast(cats), "CategoryID", "left")
+    names = ["ProductID", "ProductName", "CategoryName", "SupplierID", "UnitPrice", "Discontinued"]
+    if suppliers is not None:
+        enriched = enriched.join(
+            suppliers.select("SupplierID", F.col("CompanyName").alias("SupplierName")), "SupplierID", "left")
+        names.append("SupplierName")
+    return fill_defaults(enriched, DIM_PRODUIT.defaults).select(*names)
 
 
 def stage_all(src: dict[str, DataFrame], as_of: datetime) -> dict[str, DataFrame]:
