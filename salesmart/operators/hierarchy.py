@@ -4,8 +4,9 @@ Each employee keeps the path of employees visited so far and the next employee t
 In every round an unfinished employee joins the state of that next employee and takes over
 its path, so path lengths double: any chain is resolved in O(log depth) rounds, each one
 distributed join. A walk ends at a head (ReportsTo NULL), at a manager id with no employee
-row (dangling) or when it revisits an employee (a cycle). The state is checkpointed every
-round so lineage stays short.
+row (dangling) or when it revisits an employee (a cycle). The state is written to the
+shared checkpoint folder every round, so lineage stays short and a lost executor costs at
+most one round.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_dir
+from .sequence import materialize
 
 OPEN, HEAD, DANGLING, CYCLE = "open", "head", "dangling", "cycle"
 
@@ -21,7 +22,6 @@ OPEN, HEAD, DANGLING, CYCLE = "open", "head", "dangling", "cycle"
 def walk_up(employees: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Per employee: EmployeeID, ReportsTo, ``visited`` (the employees met walking up, in
     order, starting with the employee itself) and ``outcome`` (head, dangling or cycle)."""
-    checkpoint_dir(employees.sparkSession)
     emp = employees.select("EmployeeID", "ReportsTo")
     known = emp.select(F.col("EmployeeID").alias("_known"))
     start = emp.join(known, emp["ReportsTo"] == known["_known"], "left")
@@ -33,7 +33,8 @@ def walk_up(employees: DataFrame, max_rounds: int = 64) -> DataFrame:
          .when(F.col("_known").isNull(), F.lit(DANGLING))
          .when(F.col("ReportsTo") == F.col("EmployeeID"), F.lit(CYCLE))
          .otherwise(F.lit(OPEN)).alias("outcome"),
-    ).checkpoint(eager=True)
+    )
+    state = materialize(state, "hierarchy")
 
     for _ in range(max_rounds):
         if state.filter(F.col("outcome") == OPEN).isEmpty():
@@ -54,7 +55,8 @@ def walk_up(employees: DataFrame, max_rounds: int = 64) -> DataFrame:
              .when(a_done, F.col("a_outcome"))
              .when(revisits, F.lit(CYCLE))
              .otherwise(F.lit(OPEN)).alias("outcome"),
-        ).checkpoint(eager=True)
+        )
+        state = materialize(state, "hierarchy")
     else:
         raise RuntimeError(f"hierarchy not resolved in {max_rounds} rounds")
     return state.select("EmployeeID", "ReportsTo", F.col("path").alias("visited"), "outcome")

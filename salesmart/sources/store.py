@@ -82,7 +82,9 @@ def write_fact(df: DataFrame, store: Store | str, name: str = "Fact_Ventes",
         _write_jdbc(df, store, name, batch_size)
         return
     with_year = df.withColumn(FACT_PARTITION_COLUMN, (F.col("TempsID") / 10000).cast("int"))
-    with_year.write.mode("overwrite").partitionBy(FACT_PARTITION_COLUMN).parquet(store.path(name))
+    # Static overwrite: the whole table is replaced, years absent from this load included.
+    (with_year.write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(FACT_PARTITION_COLUMN).parquet(store.path(name)))
 
 
 def _write_jdbc(df: DataFrame, store: Store, name: str, batch_size: int = 1000) -> None:
