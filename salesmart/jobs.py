@@ -43,14 +43,17 @@ def fact(src: dict[str, DataFrame]) -> DataFrame:
     return W.stage_fact_ventes(src["order_details"], src["order_headers"], LOAD_AS_OF)
 
 
-def star(src: dict[str, DataFrame], keyed: bool = False, product_columns=()) -> DataFrame:
+def star(src: dict[str, DataFrame], keyed: bool = False, product_columns=(),
+         client_columns=()) -> DataFrame:
     """Star lines: fact lines matched to a known customer code and product."""
     lines = (W.build_fact_ventes(src["order_details"], src["order_headers"], LOAD_AS_OF)
              if keyed else fact(src))
     suppliers = src["suppliers"] if "SupplierName" in product_columns else None
-    return join_sales_star(lines, W.client_names(src["customers"]),
+    clients = (W.stage_dim_client(src["customers"], LOAD_AS_OF) if client_columns
+               else W.client_names(src["customers"]))
+    return join_sales_star(lines, clients,
                            W.product_attributes(src["products"], src["categories"], suppliers),
-                           product_columns)
+                           product_columns, client_columns)
 
 
 def load_summary(src):
@@ -62,26 +65,29 @@ def order_summary(src):
 
 
 # ---------------------------------------------------------------- warehouse loads
+def _load(spark, source_dir, name):
+    """Load one warehouse table into a fresh store and return it as stored."""
+    return R.load_table(spark, source_dir, scratch_path(spark, "warehouse"), name, LOAD_AS_OF)
+
+
 def load_dim_client(spark, source_dir):
-    return W.build_dim_client(sources(spark, source_dir)["customers"], LOAD_AS_OF)
+    return _load(spark, source_dir, "Dim_Client")
 
 
 def load_dim_produit(spark, source_dir):
-    src = sources(spark, source_dir)
-    return W.build_dim_produit(src["products"], src["categories"], src["suppliers"], LOAD_AS_OF)
+    return _load(spark, source_dir, "Dim_Produit")
 
 
 def load_dim_employe(spark, source_dir):
-    return W.build_dim_employe(sources(spark, source_dir)["employees"], LOAD_AS_OF)
+    return _load(spark, source_dir, "Dim_Employe")
 
 
 def load_dim_transporteur(spark, source_dir):
-    return W.build_dim_transporteur(sources(spark, source_dir)["shippers"], LOAD_AS_OF)
+    return _load(spark, source_dir, "Dim_Transporteur")
 
 
 def load_fact_ventes(spark, source_dir):
-    src = sources(spark, source_dir)
-    return W.build_fact_ventes(src["order_details"], src["order_headers"], LOAD_AS_OF)
+    return _load(spark, source_dir, "Fact_Ventes")
 
 
 def validate_sources(spark, source_dir):
@@ -258,6 +264,15 @@ def approx_distinct_customers_by_month(spark, source_dir):
     return A.approx_distinct_customers_by_month(star(sources(spark, source_dir)))
 
 
+def revenue_by_region(spark, source_dir):
+    return A.revenue_by_region(star(sources(spark, source_dir), client_columns=("Region",)))
+
+
+def employee_delivery_performance(spark, source_dir):
+    src = sources(spark, source_dir)
+    return A.employee_delivery_performance(_orders(src), src["employees"])
+
+
 # ---------------------------------------------------------------- products
 def _products(src):
     return W.product_attributes(src["products"], src["categories"])

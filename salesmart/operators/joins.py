@@ -39,7 +39,8 @@ def orphan_lines(order_details: DataFrame, order_headers: DataFrame) -> DataFram
 
 
 def join_sales_star(fact: DataFrame, dim_client: DataFrame, dim_produit: DataFrame,
-                    product_columns: tuple[str, ...] = ()) -> DataFrame:
+                    product_columns: tuple[str, ...] = (),
+                    client_columns: tuple[str, ...] = ()) -> DataFrame:
     """Fact lines joined to the customer and product dimensions on natural keys.
 
     Exposes CompanyName as Client, Country as Pays, ProductName as Produit and CategoryName
@@ -47,7 +48,7 @@ def join_sales_star(fact: DataFrame, dim_client: DataFrame, dim_produit: DataFra
     exactly (binary), so lower-case or padded codes do not match.
     """
     clients = dim_client.select("CustomerID", F.col("CompanyName").alias("Client"),
-                                F.col("Country").alias("Pays"))
+                                F.col("Country").alias("Pays"), *client_columns)
     products = dim_produit.select("ProductID", F.col("ProductName").alias("Produit"),
                                   F.col("CategoryName").alias("Categorie"), *product_columns)
     return fact.join(clients, "CustomerID", "inner").join(products, "ProductID", "inner")

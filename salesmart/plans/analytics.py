@@ -246,6 +246,15 @@ def approx_distinct_customers_by_month(star: DataFrame, rsd: float = 0.01) -> Da
                               "month_start", "CustomerID", "est_customers", rsd)
 
 
+def revenue_by_region(star: DataFrame) -> DataFrame:
+    """Revenue, distinct orders and distinct accounts per (country, region) of the customer,
+    the region after its default; a level between country and customer."""
+    return star.groupBy("Pays", "Region").agg(
+        _revenue().alias("revenue"),
+        F.count_distinct("OrderID").cast("bigint").alias("orders"),
+        F.count_distinct("CustomerID").cast("bigint").alias("customers"))
+
+
 # ---------------------------------------------------------------- products
 def products_never_sold(products: DataFrame, fact: DataFrame) -> DataFrame:
     """Catalogue products no fact line refers to."""
@@ -446,6 +455,20 @@ def employee_sales_leaderboard(fact: DataFrame, dim_employe: DataFrame) -> DataF
         (F.col("_higher") + 1).cast("bigint").alias("rank"))
 
 
+def employee_delivery_performance(orders: DataFrame, employees: DataFrame) -> DataFrame:
+    """Per employee id on orders: orders, delivered, late, late share and mean delay of the
+    delivered orders, with the employee's name when the employee exists."""
+    per = orders.groupBy("EmployeeID").agg(
+        F.count(F.lit(1)).cast("bigint").alias("orders"),
+        F.count_if("EstLivree").cast("bigint").alias("delivered"),
+        F.count_if(_late()).cast("bigint").alias("late"),
+        F.avg(F.when(F.col("EstLivree"), F.col("DelaiLivraison"))).cast("double").alias("mean_delay"))
+    names = employees.select("EmployeeID", "LastName", "FirstName")
+    return per.join(names, "EmployeeID", "left").select(
+        "EmployeeID", "LastName", "FirstName", "orders", "delivered", "late",
+        safe_ratio(F.col("late"), F.col("delivered")).alias("late_share"), "mean_delay")
+
+
 def manager_team_revenue(team: DataFrame, employees: DataFrame, fact: DataFrame) -> DataFrame:
     """Per employee: team size, own revenue and the revenue of the whole team.
 

@@ -648,6 +648,24 @@ VALIDATE_SOURCES_SQL = "WITH " + STAGED_CTE + "\n" + "\nUNION ALL\n".join(
     + [_rule_sql(t, c, "range", "{c} NOT BETWEEN -32768 AND 32767") for t, c in RANGE_RULES]
     + [_rule_sql(t, c, "required", "{c} IS NULL") for t, c in REQUIRED_RULES])
 
+REVENUE_BY_REGION_SQL = "WITH " + FACT_LINES_CTE + """,
+clients AS (SELECT CustomerID, Country, COALESCE(Region, 'Non spécifié') AS Region FROM customers),
+products_known AS (SELECT ProductID FROM products)
+SELECT c.Country AS Pays, c.Region, CAST(sum(f.MontantVente) AS DECIMAL(29,4)) AS revenue,
+       CAST(count(DISTINCT f.OrderID) AS BIGINT) AS orders, CAST(count(DISTINCT f.CustomerID) AS BIGINT) AS customers
+FROM fact f JOIN clients c ON f.CustomerID = c.CustomerID JOIN products_known p ON f.ProductID = p.ProductID
+GROUP BY c.Country, c.Region"""
+
+EMPLOYEE_DELIVERY_PERFORMANCE_SQL = ORDERS_PREFIX + """
+SELECT o.EmployeeID, e.LastName, e.FirstName, CAST(count(*) AS BIGINT) AS orders,
+       CAST(count(*) FILTER (WHERE EstLivree) AS BIGINT) AS delivered,
+       CAST(count(*) FILTER (WHERE EstLivree AND DelaiLivraison > 0) AS BIGINT) AS late,
+       CAST(count(*) FILTER (WHERE EstLivree AND DelaiLivraison > 0) AS DOUBLE)
+         / NULLIF(count(*) FILTER (WHERE EstLivree), 0) AS late_share,
+       avg(DelaiLivraison) FILTER (WHERE EstLivree) AS mean_delay
+FROM orders o LEFT JOIN employees e ON o.EmployeeID = e.EmployeeID
+GROUP BY o.EmployeeID, e.LastName, e.FirstName"""
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL per job name."""
     return {
@@ -676,6 +694,8 @@ def reference_sql() -> dict[str, str]:
         "refresh_warehouse": REFRESH_WAREHOUSE_SQL,
         "warehouse_readiness": WAREHOUSE_READINESS_SQL,
         "validate_sources": VALIDATE_SOURCES_SQL,
+        "revenue_by_region": REVENUE_BY_REGION_SQL,
+        "employee_delivery_performance": EMPLOYEE_DELIVERY_PERFORMANCE_SQL,
         "stream_fact_ventes": STREAM_FACT_VENTES_SQL,
         "streaming_daily_revenue": STREAMING_DAILY_REVENUE_SQL,
         "customer_revenue_upsert": CUSTOMER_REVENUE_UPSERT_SQL,
