@@ -342,8 +342,10 @@ def product_pairs(fact: DataFrame, min_support: float = 0.001) -> DataFrame:
     """Pairs of products bought on the same order, with support and confidences.
 
     A pair can only reach ``min_support`` if both of its products do, so orders are first
-    reduced to their frequent products (at most 1 / min_support of them, which bounds the
-    broadcast table) before pairs are formed within each order."""
+    reduced to their frequent products before pairs are formed within each order. There
+    are at most (mean products per order) / min_support frequent products, which also
+    bounds the pairs formed per order; the joins with that table are left to AQE, which
+    broadcasts it once it has measured it."""
     # The (order, product) set feeds four branches below: compute it once.
     held = materialize(fact.select("OrderID", "ProductID").distinct(), "order-products")
     n_orders = held.agg(F.count_distinct("OrderID").alias("_N"))
@@ -351,14 +353,14 @@ def product_pairs(fact: DataFrame, min_support: float = 0.001) -> DataFrame:
     frequent = (with_scalar(per_product, n_orders)
                 .filter(F.col("_orders") >= F.col("_N") * F.lit(min_support))
                 .select("ProductID", "_orders"))
-    kept = held.join(F.broadcast(frequent.select("ProductID")), "ProductID", "left_semi")
+    kept = held.join(frequent.select("ProductID"), "ProductID", "left_semi")
     a = kept.select("OrderID", F.col("ProductID").alias("product_a"))
     b = kept.select("OrderID", F.col("ProductID").alias("product_b"))
     pairs = (a.join(b, "OrderID").filter(F.col("product_a") < F.col("product_b"))
              .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).cast("bigint").alias("orders_both")))
     pairs = with_scalar(pairs, n_orders).filter(F.col("orders_both") >= F.col("_N") * F.lit(min_support))
-    fa = F.broadcast(frequent.select(F.col("ProductID").alias("product_a"), F.col("_orders").alias("_na")))
-    fb = F.broadcast(frequent.select(F.col("ProductID").alias("product_b"), F.col("_orders").alias("_nb")))
+    fa = frequent.select(F.col("ProductID").alias("product_a"), F.col("_orders").alias("_na"))
+    fb = frequent.select(F.col("ProductID").alias("product_b"), F.col("_orders").alias("_nb"))
     return pairs.join(fa, "product_a").join(fb, "product_b").select(
         "product_a", "product_b", "orders_both",
         (F.col("orders_both") / F.col("_N")).cast("double").alias("support"),
