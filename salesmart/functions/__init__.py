@@ -1,0 +1 @@
+"""Column expressions of the sales fact and the reports."""

@@ -18,7 +18,6 @@ receive consecutive numbers.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,17 +38,15 @@ def _ranged(df: DataFrame, order_by: list[Column | str], partitions: int | None)
     and position within the partition, and read back."""
     spark = df.sparkSession
     path = scratch_path(spark, "sequence")
-    # Range partitioning first samples its input, then shuffles it: keep the input for the
-    # second pass instead of computing its plan (joins included) twice.
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        (kept.repartitionByRange(_partitions(df, partitions), *order_by)
-         .sortWithinPartitions(*order_by)
-         .withColumn(_PID, F.spark_partition_id())
-         .withColumn(_IDX, F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_MASK)))
-         .write.parquet(path))
-    finally:
-        kept.unpersist()
+    # Range partitioning samples its input before shuffling it. With AQE the upstream
+    # shuffles (the fact's join) are materialised once as query stages and read by both the
+    # sampling pass and the shuffle, so only the last stage runs twice; caching the whole
+    # input instead would pin it in executor storage.
+    (df.repartitionByRange(_partitions(df, partitions), *order_by)
+     .sortWithinPartitions(*order_by)
+     .withColumn(_PID, F.spark_partition_id())
+     .withColumn(_IDX, F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_MASK)))
+     .write.parquet(path))
     schema = T.StructType(df.schema.fields + [T.StructField(_PID, T.IntegerType()),
                                               T.StructField(_IDX, T.LongType())])
     return spark.read.schema(schema).parquet(path)

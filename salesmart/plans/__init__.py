@@ -1,0 +1 @@
+"""The load jobs, the report job, the analyses, the data-quality lists and the models."""
