@@ -9,10 +9,12 @@ rather than on the heap. Matched lines go to a Parquet file sink, whose commit l
 makes the output exactly-once across stops and restarts.
 
 The two report tables read the fact sink as a stream (only committed files are seen) and,
-in ``foreachBatch``, recompute just the partitions the micro-batch touched from the fact
-table and overwrite those partitions (dynamic partition overwrite). Recomputing from the
-fact is idempotent, so a micro-batch replayed after a failure writes the same result, and
-distinct-order counts stay exact even when an order's lines arrive in different batches.
+in ``foreachBatch``, recompute just the partitions the micro-batch touched and overwrite
+those partitions (dynamic partition overwrite): the daily table from the fact's touched
+order months, the per-customer table from order-level partial sums kept per customer
+bucket. Recomputing is idempotent, so a micro-batch replayed after a failure writes the
+same result, and distinct-order counts stay exact even when an order's lines arrive in
+different batches.
 """
 
 from __future__ import annotations
@@ -117,40 +119,59 @@ def _bucket(buckets: int):
     return F.pmod(F.xxhash64("CustomerID"), F.lit(buckets)).cast("int")
 
 
-def _customer_totals(fact: DataFrame, buckets: int) -> DataFrame:
-    return fact.groupBy("CustomerID").agg(
-        F.count(F.lit(1)).cast("bigint").alias("lines"),
-        F.count_distinct("OrderID").cast("bigint").alias("orders"),
-        F.sum("MontantVente").cast("decimal(29,4)").alias("revenue"),
-        F.max(date_of_key("TempsID")).alias("last_order_day"),
-    ).withColumn(BUCKET_COLUMN, _bucket(buckets))
-
-
 def start_customer_upsert(spark: SparkSession, fact_path: str, table_path: str, checkpoint: str,
                           buckets: int = 16, available_now: bool = True):
     """Keep a per-customer-code totals table current from the fact stream.
 
-    The table is split into hash buckets of CustomerID; each micro-batch rewrites only the
-    buckets of the codes it carries, recomputed from the fact, so codes are inserted or
-    updated and every other bucket stays untouched."""
-    schema = fact_stream_schema()
+    Each micro-batch first stores its per-(customer, order) partial sums in a table
+    partitioned by customer hash bucket and batch id; a replayed batch overwrites its own
+    partition, so nothing is counted twice. The totals of every customer in the touched
+    buckets are then recomputed from those order-level partials (only the touched bucket
+    partitions are read) and the touched buckets of the totals table are overwritten, so
+    codes are inserted or updated and all other buckets stay as they are. Distinct orders
+    stay exact when an order's lines arrive in different batches."""
+    partials_path = f"{table_path.rstrip('/')}_order_partials"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select(_bucket(buckets).alias(BUCKET_COLUMN)).distinct()
-        if touched.isEmpty():
+        # The partials feed two actions; keep them for the length of this micro-batch.
+        partials = (batch.groupBy("CustomerID", "OrderID").agg(
+            F.count(F.lit(1)).cast("bigint").alias("lines"),
+            F.sum("MontantVente").cast("decimal(29,4)").alias("revenue"),
+            F.max(date_of_key("TempsID")).alias("last_order_day"))
+            .withColumns({BUCKET_COLUMN: _bucket(buckets), "batch_id": F.lit(batch_id).cast("long")})
+            .persist())
+        try:
+            _store_and_recompute(partials)
+        finally:
+            partials.unpersist()
+
+    def _store_and_recompute(partials: DataFrame) -> None:
+        (partials.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BUCKET_COLUMN, "batch_id").parquet(partials_path))
+        # At most ``buckets`` values: a bounded list for partition pruning.
+        touched = [r[0] for r in partials.select(BUCKET_COLUMN).distinct().collect()]
+        if not touched:
             return
-        current = (spark.read.schema(schema).parquet(fact_path)
-                   .withColumn(BUCKET_COLUMN, _bucket(buckets))
-                   .join(F.broadcast(touched), BUCKET_COLUMN, "left_semi"))
-        (_customer_totals(current.drop(BUCKET_COLUMN), buckets).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET_COLUMN).parquet(table_path))
-
-    writer = (spark.readStream.schema(schema).parquet(fact_path).writeStream
+        current = (spark.read.schema(PARTIALS_SCHEMA).parquet(partials_path)
+                   .filter(F.col(BUCKET_COLUMN).isin(touched)))
+        totals = current.groupBy(BUCKET_COLUMN, "CustomerID").agg(
+            F.sum("lines").cast("bigint").alias("lines"),
+            F.count_distinct("OrderID").cast("bigint").alias("orders"),
+            F.sum("revenue").cast("decimal(29,4)").alias("revenue"),
+            F.max("last_order_day").alias("last_order_day"))
+        (totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BUCKET_COLUMN).parquet(table_path))
+
+    writer = (spark.readStream.schema(fact_stream_schema()).parquet(fact_path).writeStream
               .foreachBatch(upsert).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+PARTIALS_SCHEMA = ("CustomerID string, OrderID bigint, lines bigint, revenue decimal(29,4), "
+                   "last_order_day date, bucket int, batch_id long")
+
+
 def read_customer_totals(spark: SparkSession, table_path: str) -> DataFrame:
     schema = ("CustomerID string, lines bigint, orders bigint, revenue decimal(29,4), "
               "last_order_day date, bucket int")
