@@ -116,8 +116,14 @@ def warehouse_readiness(spark, source_dir):
 
 
 def sales_report(spark, source_dir):
+    """Refresh a fresh store, run the report over it and return its one-row headline; the
+    persisted summary is released before returning."""
     report = sales_report_from_store(spark, _refreshed_store(spark, source_dir))
-    return report.headline
+    try:
+        headline = report.headline.collect()
+        return spark.createDataFrame(headline, report.headline.schema)
+    finally:
+        report.release()
 
 
 # ---------------------------------------------------------------- star and summaries
