@@ -97,8 +97,10 @@ def start_daily_revenue(spark: SparkSession, fact_path: str, daily_path: str, ch
         months = [r[0] for r in batch.select(MONTH_COLUMN).distinct().collect()]
         if not months:
             return
-        current = (spark.read.schema(schema).parquet(fact_path)
-                   .filter(F.col(MONTH_COLUMN).isin(months)))
+        touched = F.col(MONTH_COLUMN).isin([m for m in months if m is not None])
+        if None in months:   # lines without an order date form a group of their own
+            touched = touched | F.col(MONTH_COLUMN).isNull()
+        current = spark.read.schema(schema).parquet(fact_path).filter(touched)
         (_daily(current).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(MONTH_COLUMN).parquet(daily_path))
 

@@ -35,5 +35,6 @@ def test_odd_tables_summaries(spark, data_root):
         pytest.skip("no odd tables")
     con = duck(odd)
     for name in ("monthly_sales_summary", "order_month_sales_summary", "order_totals",
-                 "duplicate_order_lines", "referential_integrity_report", "employee_hierarchy"):
+                 "duplicate_order_lines", "referential_integrity_report", "employee_hierarchy",
+                 "streaming_daily_revenue"):
         assert_same_rows(rows_of_spark(getattr(jobs, name)(spark, odd)), rows_of_duck(con, SQL[name]))
