@@ -29,7 +29,8 @@ from ..schemas import FACT_VENTES, SOURCE_SCHEMAS
 from ..sources.store import is_directory, path_exists
 
 STREAM_FACT_COLUMNS = [c for c in FACT_VENTES.names if c not in ("VenteID", "DateChargement")]
-MONTH_COLUMN = "order_month"
+YEAR_COLUMN = "order_year"     # partitions of the incremental fact table
+MONTH_COLUMN = "order_month"   # partitions of the daily table (yyyymm)
 BUCKET_COLUMN = "bucket"
 
 
@@ -54,7 +55,7 @@ def fact_line_stream(order_details: DataFrame, order_headers: DataFrame) -> Data
     lines = fact_lines(order_details, order_headers).withColumn(
         "SourceSystem", F.lit(FACT_VENTES.source_system))
     return lines.select(*STREAM_FACT_COLUMNS,
-                        (F.col("TempsID") / 100).cast("int").alias(MONTH_COLUMN))
+                        (F.col("TempsID") / 10000).cast("int").alias(YEAR_COLUMN))
 
 
 def start_fact_stream(spark: SparkSession, source: str, fact_path: str, checkpoint: str,
@@ -63,25 +64,29 @@ def start_fact_stream(spark: SparkSession, source: str, fact_path: str, checkpoi
     stream = fact_line_stream(read_table_stream(spark, source, "order_details", max_files_per_trigger),
                               read_table_stream(spark, source, "order_headers", max_files_per_trigger))
     writer = (stream.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).partitionBy(MONTH_COLUMN))
+              .option("checkpointLocation", checkpoint).partitionBy(YEAR_COLUMN))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start(fact_path)
 
 
 def fact_stream_schema() -> T.StructType:
     fields = [f for f in FACT_VENTES.schema.fields if f.name in STREAM_FACT_COLUMNS]
-    return T.StructType(fields + [T.StructField(MONTH_COLUMN, T.IntegerType())])
+    return T.StructType(fields + [T.StructField(YEAR_COLUMN, T.IntegerType())])
 
 
 def read_stream_fact(spark: SparkSession, fact_path: str) -> DataFrame:
     """The committed rows of the incremental fact table (partition column dropped)."""
     if not path_exists(spark, fact_path):
-        return spark.createDataFrame([], fact_stream_schema()).drop(MONTH_COLUMN)
+        return spark.createDataFrame([], fact_stream_schema()).drop(YEAR_COLUMN)
     return spark.read.schema(fact_stream_schema()).parquet(fact_path).select(*STREAM_FACT_COLUMNS)
 
 
+def _month_of(temps_id: str = "TempsID"):
+    return (F.col(temps_id) / 100).cast("int")
+
+
 def _daily(fact: DataFrame) -> DataFrame:
-    return fact.groupBy(date_of_key("TempsID").alias("order_day"), MONTH_COLUMN).agg(
+    return fact.groupBy(date_of_key("TempsID").alias("order_day"), _month_of().alias(MONTH_COLUMN)).agg(
         F.sum("MontantVente").cast("decimal(29,4)").alias("revenue"),
         F.count(F.lit(1)).cast("bigint").alias("lines"),
         F.count_distinct("OrderID").cast("bigint").alias("orders"))
@@ -94,15 +99,18 @@ def start_daily_revenue(spark: SparkSession, fact_path: str, daily_path: str, ch
 
     def refresh_months(batch: DataFrame, batch_id: int) -> None:
         # One value per calendar month touched: bounded by the date range, not the data.
-        months = [r[0] for r in batch.select(MONTH_COLUMN).distinct().collect()]
+        months = [r[0] for r in batch.select(_month_of()).distinct().collect()]
         if not months:
             return
-        touched = F.col(MONTH_COLUMN).isin([m for m in months if m is not None])
+        known = [m for m in months if m is not None]
+        # The year partitions prune the files; the month test keeps only touched months.
+        touched = F.col(YEAR_COLUMN).isin(sorted({m // 100 for m in known})) & _month_of().isin(known)
         if None in months:   # lines without an order date form a group of their own
-            touched = touched | F.col(MONTH_COLUMN).isNull()
+            touched = touched | F.col("TempsID").isNull()
         current = spark.read.schema(schema).parquet(fact_path).filter(touched)
-        (_daily(current).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(MONTH_COLUMN).parquet(daily_path))
+        # A month holds at most 31 daily rows: one file per touched month.
+        (_daily(current).repartition(MONTH_COLUMN).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(MONTH_COLUMN).parquet(daily_path))
 
     writer = (spark.readStream.schema(schema).parquet(fact_path).writeStream
               .foreachBatch(refresh_months).option("checkpointLocation", checkpoint))
@@ -148,7 +156,7 @@ def start_customer_upsert(spark: SparkSession, fact_path: str, table_path: str,
             partials.unpersist()
 
     def _store_and_recompute(partials: DataFrame) -> None:
-        (partials.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (partials.repartition(BUCKET_COLUMN).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET_COLUMN, "batch_id").parquet(partials_path))
         # At most ``buckets`` values: a bounded list for partition pruning.
         touched = [r[0] for r in partials.select(BUCKET_COLUMN).distinct().collect()]
