@@ -60,6 +60,7 @@ def assign_surrogate_key(df: DataFrame, name: str, order_by: list[Column | str],
     """
     ranged = _ranged(df, order_by, partitions)
     sizes = ranged.groupBy(_PID).agg(F.count(F.lit(1)).alias("_n"))
+    # One row per range partition: the only unpartitioned window here runs over this table.
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(_PID, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     keyed = ranged.join(F.broadcast(offsets), _PID)
@@ -74,6 +75,7 @@ def running_totals(df: DataFrame, order_by: list[Column | str], values: list[str
     ranged = _ranged(df, order_by, partitions)
     stats = ranged.groupBy(_PID).agg(F.count(F.lit(1)).alias("_n"),
                                      *[F.sum(v).alias(f"_s_{v}") for v in values])
+    # One row per range partition: the only unpartitioned windows here run over this table.
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy()
     offsets = stats.select(
