@@ -320,6 +320,10 @@ def discontinued_product_sales(spark, source_dir):
     return A.discontinued_product_sales(star(sources(spark, source_dir), product_columns=("Discontinued",)))
 
 
+def category_price_index(spark, source_dir):
+    return A.category_price_index(star(sources(spark, source_dir), product_columns=("UnitPrice",)))
+
+
 def approx_heavy_products(spark, source_dir):
     return A.approx_heavy_products(fact(sources(spark, source_dir)), 0.01)
 

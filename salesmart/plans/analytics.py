@@ -324,6 +324,20 @@ def list_price_drift(fact: DataFrame, dim_produit: DataFrame) -> DataFrame:
                       (F.col("_ratio_sum") / F.col("lines")).cast("double").alias("mean_ratio"))
 
 
+def category_price_index(star: DataFrame) -> DataFrame:
+    """Per (category, order month): lines, quantity and the price index, the quantity-weighted
+    charged price over the quantity-weighted current list price (NULL when that is 0).
+    Lines of products without a list price are left out of the index."""
+    priced = F.col("UnitPrice").isNotNull()
+    return star.groupBy("Categorie", month_start(order_day()).alias("month_start")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("lines"),
+        F.sum("Quantite").cast("bigint").alias("quantity"),
+        F.sum(F.when(priced, gross_amount("Quantite", "PrixUnitaire"))).alias("_charged"),
+        F.sum(F.when(priced, gross_amount("Quantite", "UnitPrice"))).alias("_listed"),
+    ).select("Categorie", "month_start", "lines", "quantity",
+             safe_ratio(F.col("_charged"), F.col("_listed")).alias("price_index"))
+
+
 def discontinued_product_sales(star: DataFrame) -> DataFrame:
     """Per order year: revenue, revenue of now-discontinued products and its share."""
     per = star.groupBy(year_of_key("TempsID").alias("year")).agg(

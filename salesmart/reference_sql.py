@@ -666,6 +666,16 @@ SELECT o.EmployeeID, e.LastName, e.FirstName, CAST(count(*) AS BIGINT) AS orders
 FROM orders o LEFT JOIN employees e ON o.EmployeeID = e.EmployeeID
 GROUP BY o.EmployeeID, e.LastName, e.FirstName"""
 
+CATEGORY_PRICE_INDEX_SQL = STAR_PREFIX + """,
+per AS (SELECT Categorie, CAST(date_trunc('month', order_day) AS DATE) AS month_start,
+               CAST(count(*) AS BIGINT) AS lines, CAST(sum(Quantite) AS BIGINT) AS quantity,
+               sum(Quantite * PrixUnitaire) FILTER (WHERE ListPrice IS NOT NULL) AS charged,
+               sum(Quantite * ListPrice) FILTER (WHERE ListPrice IS NOT NULL) AS listed
+        FROM star GROUP BY 1, 2)
+SELECT Categorie, month_start, lines, quantity,
+       CASE WHEN listed <> 0 THEN CAST(charged AS DOUBLE) / CAST(listed AS DOUBLE) END AS price_index
+FROM per"""
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL per job name."""
     return {
@@ -696,6 +706,7 @@ def reference_sql() -> dict[str, str]:
         "validate_sources": VALIDATE_SOURCES_SQL,
         "revenue_by_region": REVENUE_BY_REGION_SQL,
         "employee_delivery_performance": EMPLOYEE_DELIVERY_PERFORMANCE_SQL,
+        "category_price_index": CATEGORY_PRICE_INDEX_SQL,
         "stream_fact_ventes": STREAM_FACT_VENTES_SQL,
         "streaming_daily_revenue": STREAMING_DAILY_REVENUE_SQL,
         "customer_revenue_upsert": CUSTOMER_REVENUE_UPSERT_SQL,
