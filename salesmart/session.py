@@ -5,7 +5,8 @@ from __future__ import annotations
 import logging
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
@@ -61,3 +62,36 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the shared checkpoint folder."""
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+class Scratch:
+    """Intermediate tables of one job in the shared checkpoint folder.
+
+    Writing a table cuts its lineage: a lost executor costs a re-read, not a re-computation.
+    Leaving the ``with`` block deletes the tables written in it, except those written with
+    ``keep=True``, which back the DataFrame that the job returns.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.name, self.paths = spark, name, []
+
+    def write(self, df: DataFrame, keep: bool = False) -> DataFrame:
+        path = scratch_path(self.spark, self.name)
+        if not keep:
+            self.paths.append(path)
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_) -> None:
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for path in self.paths:
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(conf).delete(folder, True)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
+    """Mark a written table of narrow rows for broadcasting if it holds at most ``max_rows``."""
+    return F.broadcast(df) if df.count() <= max_rows else df
