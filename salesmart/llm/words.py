@@ -122,3 +122,20 @@ def bucket_batch(counts: np.ndarray) -> pa.RecordBatch:
     """The non-zero entries of a partial bucket count."""
     at = np.flatnonzero(counts)
     return pa.RecordBatch.from_arrays([pa.array(at, pa.int64()), pa.array(counts[at], pa.int64())], ["bucket", "n"])
+
+
+def ordered_sets(hashes: np.ndarray, group: np.ndarray, groups: int,
+                 frequency: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct tokens of every group, rare ones first: (token, group, place, set sizes).
+
+    Tokens are reordered hashes: six bits hold the octave of their frequency, the rest the hash.
+    """
+    octave = np.log2(np.maximum(frequency, 1)).astype(np.uint64)[bucket_of(hashes)]
+    token = (octave << np.uint64(58)) | (hashes >> np.uint64(6))
+    order = np.lexsort((token, group))
+    token, group = token[order], group[order]
+    if len(token):
+        new = np.r_[True, (token[1:] != token[:-1]) | (group[1:] != group[:-1])]
+        token, group = token[new], group[new]
+    sizes = np.bincount(group, minlength=groups)
+    return token, group, np.arange(len(token)) - (np.cumsum(sizes) - sizes)[group], sizes
