@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +21,8 @@ from pyspark.sql import types as T
 
 from .vocabulary import PATTERN, parse_ranks, read_ranks
 
-NONE = np.int64(1 << 62)
-REMEMBERED = 1 << 18
+NONE = np.int32((1 << 31) - 1)
+REMEMBERED = 1 << 19
 TOGETHER = 256
 
 
@@ -37,14 +38,15 @@ class PairEncoder:
                     pairs[left << 32 | right] = rank
         self.pairs = pairs
         self.keys = np.array(sorted(pairs), np.int64)
-        self.merged = np.array([pairs[k] for k in sorted(pairs)], np.int64)
+        self.merged = np.array([pairs[k] for k in sorted(pairs)], np.int32)
         self.split = regex.compile(PATTERN).findall
         self.tokens = pa.array([token for token, _ in sorted(self.ranks.items(), key=lambda x: x[1])], pa.binary())
         self.forget()
 
     def forget(self) -> None:
         self.known: defaultdict[str, int] = defaultdict(lambda: len(self.known))
-        self.encoded: list[np.ndarray] = []
+        self.table = np.zeros(0, np.int32)
+        self.starts, self.lengths = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each joined pair, NONE where the vocabulary does not hold it."""
@@ -52,45 +54,48 @@ class PairEncoder:
         at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
         return np.where(self.keys[at] == key, self.merged[at], NONE)
 
-    def merge_together(self, pieces: list[bytes], width: int) -> list[np.ndarray]:
-        """Encode pieces of 2 to ``width`` bytes, width being a power of two."""
+    def merge_together(self, pieces: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Encode pieces of 2 to ``width`` bytes, width being a power of two: ids and their counts."""
         count, sizes = len(pieces), np.array([len(p) for p in pieces])
         raw = np.frombuffer(b"".join(p.ljust(width, b"\0") for p in pieces), np.uint8).reshape(count, width)
-        part = np.full((count, width + 1), -1, np.int64)
+        stride = width + 1
+        part = np.full((count, stride), -1, np.int64)
         part[:, :width] = np.where(np.arange(width) < sizes[:, None], self.bytes[raw], -1)
-        after = np.tile(np.arange(1, width + 2), (count, 1))
-        before = np.tile(np.arange(-1, width), (count, 1))
-        tree = np.full((count, 2 * width), NONE, np.int64)
+        tree = np.full((count, 2 * width), NONE, np.int32)
         ranks = self.pair_ranks(part[:, :width - 1], part[:, 1:width])
         ranks[np.arange(1, width) >= sizes[:, None]] = NONE
-        tree[:, width:2 * width - 1] = np.where(ranks < NONE, ranks * width + np.arange(width - 1), NONE)
+        tree[:, width:2 * width - 1] = np.where(ranks < NONE, ranks * width + np.arange(width - 1, dtype=np.int32), NONE)
         for node in range(width - 1, 0, -1):
             tree[:, node] = np.minimum(tree[:, 2 * node], tree[:, 2 * node + 1])
-
-        def put(rows: np.ndarray, at: np.ndarray, rank: np.ndarray) -> None:
-            node = at + width
-            tree[rows, node] = np.where(rank < NONE, rank * width + at, NONE)
-            while width >> 1 and node[0] > 1:
-                node = node >> 1
-                tree[rows, node] = np.minimum(tree[rows, 2 * node], tree[rows, 2 * node + 1])
-
-        rows = np.flatnonzero(tree[:, 1] < NONE)
+        part, tree = part.ravel(), tree.ravel()
+        after, before = np.tile(np.arange(1, width + 2), count), np.tile(np.arange(-1, width), count)
+        rows = np.flatnonzero(tree[1::2 * width] < NONE)
         while len(rows):
-            best = tree[rows, 1]
-            at, joined = best % width, best // width
-            gone = after[rows, at]
-            following = after[rows, gone]
-            part[rows, at], part[rows, gone], after[rows, at] = joined, -1, following
-            inside = following < sizes[rows]
-            before[rows[inside], following[inside]] = at[inside]
-            put(rows, gone, np.full(len(rows), NONE))
-            put(rows, at, np.where(inside, self.pair_ranks(joined, part[rows, np.minimum(following, width)]), NONE))
-            previous = before[rows, at]
-            led = previous >= 0
-            if led.any():
-                put(rows[led], previous[led], self.pair_ranks(part[rows[led], previous[led]], joined[led]))
-            rows = rows[tree[rows, 1] < NONE]
-        return [row[row >= 0] for row in part]
+            best, text = tree[rows * (2 * width) + 1], rows * stride
+            joined, at = np.divmod(best, np.int32(width))
+            gone = after[text + at]
+            following = after[text + gone]
+            part[text + at], part[text + gone], after[text + at] = joined, -1, following
+            before[text + following] = at
+            previous = np.maximum(before[text + at], 0)
+            inside, led = following < sizes[rows], before[text + at] >= 0
+            right = np.where(inside, self.pair_ranks(part[text + at], part[text + following]), NONE)
+            left = np.where(led, self.pair_ranks(part[text + previous], part[text + at]), NONE)
+            left, right = (np.where(r < NONE, r * np.int32(width) + i.astype(np.int32), NONE)
+                           for r, i in ((left, previous), (right, at)))
+            # Where no neighbour stands before the pair, its leaf is the pair's own.
+            nodes = (np.where(led, previous, at), at, gone)
+            base = rows * (2 * width)
+            for node, value in zip(nodes, (np.where(led, left, right), right, NONE)):
+                tree[base + node + width] = value
+            base, node = np.concatenate((base, base, base)), np.concatenate(nodes) + width
+            while node[0] > 1:
+                node >>= 1
+                below = base + 2 * node
+                tree[base + node] = np.minimum(tree[below], tree[below + 1])
+            rows = rows[tree[rows * (2 * width) + 1] < NONE]
+        part = part.reshape(count, stride)
+        return part[part >= 0], (part >= 0).sum(1)
 
     def merge_long(self, piece: bytes) -> np.ndarray:
         """The same steps for one long piece."""
@@ -133,36 +138,39 @@ class PairEncoder:
 
     def _learn(self, pieces: list[str]) -> None:
         """Encode pieces not met before, in the order of their numbers."""
-        found: list = [None] * len(pieces)
         groups = defaultdict(list)
-        for i, piece in enumerate(pieces):
+        for number, piece in enumerate(pieces, len(self.starts)):
             data = piece.encode()
-            if data in self.ranks:
-                found[i] = np.array([self.ranks[data]])
-            else:
-                groups[1 << (len(data) - 1).bit_length()].append((i, data))
+            whole = self.ranks.get(data)
+            groups[1 << (len(data) - 1).bit_length() if whole is None else 0].append((number, data if whole is None else whole))
+        added = np.zeros(len(pieces), np.int64)
+        self.starts, self.lengths = np.r_[self.starts, added], np.r_[self.lengths, added]
+        tables, size = [self.table], len(self.table)
         for width, group in groups.items():
-            merged = self.merge_together([x for _, x in group], width) if width <= TOGETHER else \
-                [self.merge_long(x) for _, x in group]
-            for (i, _), ids in zip(group, merged):
-                found[i] = ids
-        self.encoded += found
+            numbers, data = (list(x) for x in zip(*group))
+            if width == 0:
+                ids, counts = np.array(data), np.ones(len(data), np.int64)
+            elif width <= TOGETHER:
+                ids, counts = self.merge_together(data, width)
+            else:
+                merged = [self.merge_long(x) for x in data]
+                ids, counts = np.concatenate(merged), np.array([len(x) for x in merged])
+            self.starts[numbers], self.lengths[numbers] = size + np.cumsum(counts) - counts, counts
+            tables.append(ids.astype(np.int32))
+            size += len(ids)
+        self.table = np.concatenate(tables)
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         if len(self.known) > REMEMBERED:
             self.forget()
-        ids, ends = [], [0]
-        numbers = [np.array([self.known[piece] for piece in self.split(text)], np.int64) for text in texts]
-        self._learn(list(self.known)[len(self.encoded):])
-        lengths = np.array([len(x) for x in self.encoded] or [0])
-        starts = np.cumsum(lengths) - lengths
-        table = np.concatenate(self.encoded or [np.zeros(0, np.int64)]).astype(np.int32)
-        for row in numbers:
-            n = lengths[row] if len(row) else row
-            begin = np.cumsum(n) - n
-            ids.append(table[np.arange(n.sum()) + np.repeat((starts[row] if len(row) else row) - begin, n)])
-            ends.append(ends[-1] + len(ids[-1]))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids), pa.int32()))
+        pieces = [self.split(text) for text in texts]
+        numbers = np.fromiter(map(self.known.__getitem__, chain.from_iterable(pieces)), np.int64)
+        self._learn(list(islice(self.known, len(self.starts), None)))
+        lengths = self.lengths[numbers]
+        total = np.r_[0, np.cumsum(lengths)]
+        ids = self.table[np.arange(total[-1]) + np.repeat(self.starts[numbers] - total[:-1], lengths)]
+        ends = total[np.cumsum([0, *map(len, pieces)])]
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
 
 
 encoder = lru_cache(maxsize=2)(PairEncoder)
