@@ -173,7 +173,10 @@ class PairEncoder:
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
 
 
-encoder = lru_cache(maxsize=2)(PairEncoder)
+@lru_cache(maxsize=2)
+def encoder(content: bytes) -> PairEncoder:
+    """A ready encoder, built once per Python worker."""
+    return PairEncoder(content)
 
 
 def encode_texts(documents: DataFrame, text: str = "text", ranks: bytes | None = None) -> DataFrame:

@@ -190,3 +190,30 @@ def link_similar_texts(documents: DataFrame, id: str = "doc_id", text: str = "te
         return scratch.write(sized.join(lowest, "component", "left").select(
             F.col("id").alias(id), "n_shingles",
             F.when(F.col("n_shingles") > 0, F.col("lowest")).otherwise(F.col("id")).alias("component_id")), keep=True)
+
+
+def keep_one_per_class(documents: DataFrame, id: str = "doc_id", text: str = "text",
+                       size: int = 5, percent: int = 80) -> DataFrame:
+    """The documents without near-duplicates: of each linked class the one with the lowest id stays.
+
+    Links are those of ``link_similar_texts``. Documents without words stay. All columns are kept;
+    of rows that repeat both id and text, one stays.
+    """
+    whole = F.coalesce(F.col(text), F.lit(""))
+    keyed = documents.withColumns({"_id": F.coalesce(F.col(id).cast("bigint"), F.lit(-(1 << 63))),
+                                   "_text_id": F.xxhash64(whole, F.octet_length(whole))})
+    texts = keyed.where(whole.rlike(r"[^ \t-\r]")).select(F.col("_text_id").alias("id"), F.col(text).alias("text"))
+    components = similar_components(texts, size, percent)
+    with Scratch(documents.sparkSession, "jaccard") as scratch:
+        rows = scratch.write(keyed.where(whole.rlike(r"[^ \t-\r]")).groupBy("_id", "_text_id").count().join(
+            components.withColumnRenamed("id", "_text_id"), "_text_id", "left").withColumn(
+            "component", F.coalesce("component", "_text_id")))
+        first = rows.groupBy("component").agg(F.min(F.struct("_id", "_text_id")).alias("first"), F.sum("count").alias("all"))
+        first = scratch.write(first.where("all > 1"))
+        # Rows of classes with one member need no decision.
+        decided = scratch.write(rows.join(broadcast_if_small(first), "component").select(
+            "_id", "_text_id", (F.struct("_id", "_text_id") == F.col("first")).alias("stays"),
+            (F.col("count") > 1).alias("repeated")), keep=True)
+    marked = keyed.join(broadcast_if_small(decided), ["_id", "_text_id"], "left").where("coalesce(stays, true)")
+    once = marked.where("not coalesce(repeated, false)")
+    return once.unionByName(marked.where("repeated").dropDuplicates(["_id", "_text_id"])).select(*documents.columns)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import jaccard_join, repeats
+from . import (byte_pairs, chat, decontaminate, fingerprints, jaccard_join, line_dedup, quality, repeats,
+               token_counts, training_order)
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -24,3 +25,70 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     return repeats.remove_repeats(documents).select(
         "doc_id", n_bytes.alias("n_bytes"), (n_bytes - F.octet_length("kept")).alias("n_removed"),
         F.size("removed_spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def deduplicated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents without the lines that nearly repeat an earlier one."""
+    documents = _table(spark, source_dir, "documents").select("doc_id", "text")
+    return line_dedup.remove_similar_lines(documents).select("doc_id", "n_lines_removed", "text")
+
+
+def token_length_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents per encoded length, with the corpus totals for a context limit of that length."""
+    documents = _table(spark, source_dir, "documents").select("text")
+    return token_counts.length_histogram(token_counts.token_lengths(documents))
+
+
+def text_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality of each document by the labels of similar ones; a fifth of the ids is never learnt from."""
+    documents, labels = _table(spark, source_dir, "documents"), _table(spark, source_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    scored = quality.score_quality(documents.select("doc_id", "text"), labels.where(~held_out))
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= quality.ACCEPT).cast("int").alias("predicted"))
+
+
+def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Test items found in documents, edited copies included, with the place and an alignment score."""
+    return decontaminate.find_contamination(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+
+
+def chat_perspectives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every conversation rendered once for each participant as the assistant."""
+    return chat.rotate_perspectives(_table(spark, source_dir, "conversations"))
+
+
+def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Digests of each document's token ids and of the bytes they decode to."""
+    documents = _table(spark, source_dir, "documents").select("doc_id", "text")
+    decoded = byte_pairs.decode_ids(byte_pairs.encode_texts(documents))
+    return decoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def training_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the corpus as shuffled token shards and return their index."""
+    return training_order.write_training_order(_table(spark, source_dir, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fingerprints of each document, of a version with its last third replaced, and their likeness.
+
+    The last third of the characters is replaced by the beginning of the document that follows in
+    descending order of ids.
+    """
+    documents = _table(spark, source_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows, order = fingerprints.with_following(documents, "doc_id", "text")
+    n_chars = F.char_length("text")
+    cut = F.floor(n_chars / 3).cast("int")
+    rows = rows.withColumn("found", fingerprints.signatures(F.col("text")))
+    rows = rows.withColumn("found_next", F.lead("found").over(order)).where("not ghost")
+    rows = rows.select("doc_id", n_chars.cast("bigint").alias("n_chars"), "found", "found_next", F.concat(
+        F.substring("text", F.lit(1), n_chars - cut), F.substring("following", F.lit(1), cut)).alias("edited"))
+    rows = rows.withColumn("found_edited", fingerprints.signatures(F.col("edited")))
+    return rows.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+                       fingerprints.fingerprint(F.col("found")).alias("fingerprint"),
+                       fingerprints.fingerprint(F.col("found_edited")).alias("edited_fingerprint"),
+                       fingerprints.likeness(F.col("found"), F.col("found_edited")).alias("near_edited"),
+                       fingerprints.likeness(F.col("found"), F.col("found_next")).alias("near_next"))

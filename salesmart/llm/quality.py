@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .words import text_chunks, word_hashes
 
@@ -74,3 +75,43 @@ def fit(texts: pa.Array, labels: np.ndarray, axes: int = 48) -> NeighbourModel:
     model = NeighbourModel(mean, scale, found, np.zeros((0, len(top)), np.float32), labels.astype(np.float32))
     model.vectors = model.project(counts)
     return model
+
+
+ACCEPT = 0.3
+
+
+def learn(documents: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text",
+          label: str = "quality", examples: int = 2000) -> NeighbourModel | None:
+    """Fit on at most ``examples`` labelled texts, as many of each label as there are up to half.
+
+    The examples are those with the smallest id hashes. None without any labelled text.
+    """
+    known = labels.select(F.col(id).alias("_id"), F.col(label).cast("int").alias("_label")).where("_id is not null and _label in (0, 1)")
+    half = [known.where(f"_label = {x}").orderBy(F.xxhash64("_id"), "_id").limit(examples // 2) for x in (0, 1)]
+    chosen = half[0].unionByName(half[1])
+    table = documents.join(F.broadcast(chosen), F.col(id) == F.col("_id")).select(
+        F.col(text).alias("text"), "_label").orderBy(F.xxhash64("_id"), "text").limit(examples).toArrow()
+    if not len(table):
+        return None
+    texts = table["text"].combine_chunks()
+    texts = texts.chunk(0) if isinstance(texts, pa.ChunkedArray) else texts
+    return fit(texts, table["_label"].to_numpy())
+
+
+def score_quality(documents: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", **options) -> DataFrame:
+    """Add ``score``, from 0 to 1: how far the most similar labelled texts carry label 1.
+
+    Only the text decides: null texts are scored as empty ones, and repeated texts alike. Without
+    any labelled text every score is 0.5.
+    """
+    model = learn(documents, labels, id, text, **options)
+    if model is None:
+        return documents.withColumn("score", F.lit(0.5))
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    @F.arrow_udf(T.DoubleType())
+    def score(texts: pa.Array) -> pa.Array:
+        parts = [shared.value.score(counts) for counts in features(texts)]
+        return pa.array(np.concatenate(parts).astype(float) if parts else [], pa.float64())
+
+    return documents.withColumn("score", score(F.col(text)))
