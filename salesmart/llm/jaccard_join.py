@@ -140,7 +140,8 @@ def similar_components(texts: DataFrame, size: int = 5, percent: int = 80) -> Da
         postings = scratch.write(texts.mapInArrow(_postings(size, percent, boundary, shared),
                                                   "key long, id long, n int, place int"))
         lists = postings.groupBy("key").agg(F.min("id").alias("head"), F.max("id").alias("tail"))
-        lists = scratch.write(postings.join(lists.where("head <> tail").drop("tail"), "key").distinct())
+        lists = scratch.write(lists.where("head <> tail").drop("tail"))
+        lists = scratch.write(postings.join(broadcast_if_small(lists), "key").distinct())
         stars = lists.where("id <> head").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct()
         links = _verified(stars, texts, size, percent, scratch)
         known = connected_components(links)

@@ -129,18 +129,19 @@ def repeated_spans(texts: DataFrame, window: int = 400) -> DataFrame:
         found, sizes = [], (64, 8, 1)
         ranges = scratch.write(texts.mapInArrow(_first_ranges(window, sizes[0]), _RANGE))
         for size, finer in zip(sizes, (*sizes[1:], None)):
-            twice = ranges.groupBy("core").count().where("count > 1").select("core")
-            live = scratch.write(ranges.join(twice, "core"))
-            hulls = live.groupBy("core", "hull").agg(F.count(F.lit(1)).alias("n"), F.max("open").alias("open"),
-                                                     F.min(F.struct("key", "x", "lo", "hi")).alias("one"))
-            again = hulls.where("n > 1 and open").select("core", "hull")
+            # Joining written tables lets Spark broadcast the keys or split a frequent one.
+            twice = scratch.write(ranges.groupBy("core").count().where("count > 1").select("core"))
+            live = scratch.write(ranges.join(broadcast_if_small(twice), "core"))
+            hulls = scratch.write(live.groupBy("core", "hull").agg(
+                F.count(F.lit(1)).alias("n"), F.max("open").alias("open"),
+                F.min(F.struct("key", "x", "lo", "hi")).alias("one")))
+            again = broadcast_if_small(hulls.where("n > 1 and open").select("core", "hull"))
             found.append(scratch.write(live.where("open").join(again, ["core", "hull"]).select(
                 "key", F.greatest("x", F.lit(0)).alias("start"), (F.col("x") + size - 1 + window).alias("end"))))
             if finer is None:
                 break
             # Windows of an undecided range may equal some of a decided one: one range of each
             # repeated hull goes on as a partner.
-            hulls = scratch.write(hulls)
             undecided = hulls.where("n = 1 and open").select("core").distinct()
             left = hulls.join(undecided, "core").select("one.*", F.expr("n = 1 and open").alias("open"))
             left = scratch.write(left.groupBy("key").agg(F.collect_list(F.struct("x", "lo", "hi", "open")).alias("ranges")))
