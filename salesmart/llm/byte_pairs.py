@@ -14,6 +14,7 @@ from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,7 +41,7 @@ class PairEncoder:
         self.keys = np.array(sorted(pairs), np.int64)
         self.merged = np.array([pairs[k] for k in sorted(pairs)], np.int32)
         self.split = regex.compile(PATTERN).findall
-        self.tokens = pa.array([token for token, _ in sorted(self.ranks.items(), key=lambda x: x[1])], pa.binary())
+        self.tokens = pa.array([token for token, _ in sorted(self.ranks.items(), key=lambda x: x[1])], pa.large_binary())
         self.forget()
 
     def forget(self) -> None:
@@ -204,7 +205,14 @@ def decode_ids(documents: DataFrame, ids: str = "ids", ranks: bytes | None = Non
 
     @F.arrow_udf(T.BinaryType())
     def decode(column: pa.Array) -> pa.Array:
-        tokens = encoder(shared.value).tokens
-        return pa.array([b"".join(tokens.take(x.values).to_pylist()) if x.is_valid else b"" for x in column], pa.binary())
+        # Taking the tokens of all rows at once lays their bytes out one after another.
+        ids = pc.fill_null(column, [])
+        taken = encoder(shared.value).tokens.take(ids.flatten())
+        _, ends, data = taken.buffers()
+        ends = np.frombuffer(ends, np.int64)[taken.offset:taken.offset + len(taken) + 1]
+        lengths = pc.list_value_length(ids).to_numpy(zero_copy_only=False)
+        at = ends[np.cumsum(np.r_[0, lengths]).astype(np.int64)]
+        whole = pa.Array.from_buffers(pa.large_binary(), len(ids), [None, pa.py_buffer(at), data])
+        return whole.cast(pa.binary())
 
     return documents.withColumn("decoded", decode(F.col(ids)))

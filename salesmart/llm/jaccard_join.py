@@ -26,21 +26,26 @@ from pyspark.sql import functions as F
 
 from ..session import Scratch, broadcast_if_small
 from .components import connected_components
-from .words import bucket_batch, bucket_of, mix, rarity, shingle_hashes, text_chunks, word_hashes, BUCKETS
+from .words import BUCKETS, bucket_batch, bucket_of, by_rarity, mix, rarity, shingle_hashes, text_chunks, word_hashes
 
 
-def _sets(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
+def _all_shingles(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
     for row, data, offsets in text_chunks(column):
         words, _, _, at = word_hashes(data, offsets)
         for i in range(len(offsets) - 1):
-            yield row + i, np.unique(shingle_hashes(words[at[i]:at[i + 1]], size))
+            yield row + i, shingle_hashes(words[at[i]:at[i + 1]], size)
+
+
+def _sets(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
+    for row, found in _all_shingles(column, size):
+        yield row, np.unique(found)
 
 
 def _count_shingles(size: int):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, sizes = np.zeros(BUCKETS, np.int64), {}
         for batch in batches:
-            for _, found in _sets(batch.column("text"), size):
+            for _, found in _all_shingles(batch.column("text"), size):
                 np.add.at(counts, bucket_of(found), 1)
                 sizes[len(found)] = sizes.get(len(found), 0) + 1
         # Set sizes travel in the same table, below zero.
@@ -71,11 +76,12 @@ def _postings(size: int, percent: int, boundary: int, shared):
         for batch in batches:
             ids = batch.column("id").to_numpy()
             keys, rows, sizes, places = [], [], [], []
-            for row, found in _sets(batch.column("text"), size):
+            for row, found in _all_shingles(batch.column("text"), size):
+                found = np.unique(by_rarity(found, frequency)) if len(found) else found
                 n = len(found)
                 if not n:
                     continue
-                first = found[np.lexsort((found, frequency[bucket_of(found)]))[:_first(n, percent, 2)]]
+                first = found[:_first(n, percent, 2)]
                 if n < boundary:
                     a, b = np.triu_indices(len(first), 1)
                     keys.append(mix(first[a] * np.uint64(3) + mix(first[b])))
@@ -139,24 +145,25 @@ def similar_components(texts: DataFrame, size: int = 5, percent: int = 80) -> Da
         shared = spark.sparkContext.broadcast(frequency)
         postings = scratch.write(texts.mapInArrow(_postings(size, percent, boundary, shared),
                                                   "key long, id long, n int, place int"))
-        lists = postings.groupBy("key").agg(F.min("id").alias("head"), F.max("id").alias("tail"))
-        lists = scratch.write(lists.where("head <> tail").drop("tail"))
-        lists = scratch.write(postings.join(broadcast_if_small(lists), "key").distinct())
-        stars = lists.where("id <> head").select(F.col("head").alias("a"), F.col("id").alias("b")).distinct()
+        shared_keys = postings.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+        shared_keys = scratch.write(shared_keys.where("low <> high").select("key"))
+        lists = scratch.write(postings.join(broadcast_if_small(shared_keys), "key").distinct())
+        # In the list of their first common shingle, two sets share nothing before their places.
+        possible = (f"100 * a.n >= {percent} * b.n and 100 * b.n >= {percent} * a.n and "
+                    f"{100 + percent} * least(a.n - a.place, b.n - b.place) >= {percent} * (a.n + b.n)")
+        heads = scratch.write(lists.groupBy("key").agg(F.min(F.struct("id", "n", "place")).alias("head")).select("key", "head.*"))
+        stars = scratch.write(heads.alias("a").join(lists.alias("b"), F.expr(f"a.key = b.key and a.id < b.id and {possible}")).select(
+            F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct())
         links = _verified(stars, texts, size, percent, scratch)
         known = connected_components(links)
 
-        members = lists.drop("head").join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        members = lists.join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
         mixed = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        members = scratch.write(members.join(mixed.where("low <> high").select("key"), "key"))
-        a, b = members.alias("a"), members.alias("b")
-        # In the list of their first common shingle, two sets share nothing before their places.
-        overlap = F.expr("least(a.n - a.place, b.n - b.place)")
-        rest = a.join(b, F.expr(f"a.key = b.key and a.component < b.component and 100 * a.n >= {percent} * b.n "
-                                f"and 100 * b.n >= {percent} * a.n")).where(
-            (100 + percent) * overlap >= percent * F.expr("a.n + b.n"))
-        rest = rest.select(F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct().join(
-            stars.select(F.col("a").alias("a"), F.col("b").alias("b")), ["a", "b"], "left_anti")
+        mixed = scratch.write(mixed.where("low <> high").select("key"))
+        members = scratch.write(members.join(broadcast_if_small(mixed), "key"))
+        rest = members.alias("a").join(members.alias("b"), F.expr(f"a.key = b.key and a.component < b.component and {possible}"))
+        rest = rest.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
+        rest = rest.join(stars, ["a", "b"], "left_anti")
         more = _verified(rest, texts, size, percent, scratch)
         return scratch.write(connected_components(links.unionByName(more)), keep=True)
 

@@ -108,18 +108,20 @@ def remove_similar_lines(documents: DataFrame, id: str = "doc_id", text: str = "
         lines = scratch.write(texts.mapInArrow(_line_sets(percent, shared), _LINES))
         at = F.struct("doc", "version", "line").alias("at")
         listed = lines.select("words", "n", at, F.posexplode("first").alias("place", "key"))
-        heads = listed.groupBy("key").agg(F.min(F.struct("at", "words")).alias("head"), F.min("words").alias("low"),
-                                          F.max("words").alias("high")).where("low <> high")
-        heads = scratch.write(heads.select("key", F.col("head.words").alias("head")))
-        lists = scratch.write(listed.join(broadcast_if_small(heads), "key").groupBy(
-            "key", "head", "words", "n", "place").agg(F.min("at").alias("at")))
-        stars = lists.where("words <> head").select("words", F.col("head").alias("other")).distinct()
-        matched = _similar(stars, lines, texts, percent, scratch).select("words").distinct()
-        open_ = lists.where("words <> head").join(matched, "words", "left_anti").alias("a")
-        rest = open_.join(lists.where("words <> head").alias("b"), F.expr(
-            f"a.key = b.key and b.at < a.at and 100 * a.n >= {percent} * b.n and 100 * b.n >= {percent} * a.n and "
-            f"{100 + percent} * least(a.n - a.place, b.n - b.place) >= {percent} * (a.n + b.n)"))
-        rest = rest.select(F.col("a.words").alias("words"), F.col("b.words").alias("other")).distinct()
+        keys = listed.groupBy("key").agg(F.min("words").alias("low"), F.max("words").alias("high"))
+        keys = scratch.write(keys.where("low <> high").select("key"))
+        lists = scratch.write(listed.join(broadcast_if_small(keys), "key").groupBy(
+            "key", "words", "n", "place").agg(F.min("at").alias("at")))
+        # In the list of their first common word, two lines share nothing before their places.
+        possible = (f"a.key = b.key and b.at < a.at and 100 * a.n >= {percent} * b.n and 100 * b.n >= {percent} * a.n and "
+                    f"{100 + percent} * least(a.n - a.place, b.n - b.place) >= {percent} * (a.n + b.n)")
+        pair = F.col("a.words").alias("words"), F.col("b.words").alias("other")
+        heads = scratch.write(lists.groupBy("key").agg(F.min(F.struct("at", "words", "n", "place")).alias("head")).select("key", "head.*"))
+        stars = scratch.write(lists.alias("a").join(heads.alias("b"), F.expr(possible)).select(*pair).distinct())
+        matched = scratch.write(_similar(stars, lines, texts, percent, scratch).select("words").distinct())
+        open_ = lists.join(broadcast_if_small(matched), "words", "left_anti")
+        rest = open_.alias("a").join(lists.alias("b"), F.expr(possible)).select(*pair).distinct()
+        rest = rest.join(stars, ["words", "other"], "left_anti")
         matched = matched.union(_similar(rest, lines, texts, percent, scratch).select("words")).distinct()
         firsts = lines.groupBy("words").agg(F.min(at).alias("at"), F.count(F.lit(1)).alias("copies"))
         gone = matched.withColumn("matched", F.lit(True))

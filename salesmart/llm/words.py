@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 1 << 21
-BUCKETS = 1 << 20
+BUCKETS = 1 << 17
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
 _rng = np.random.default_rng(20_011)
@@ -124,14 +124,16 @@ def bucket_batch(counts: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(at, pa.int64()), pa.array(counts[at], pa.int64())], ["bucket", "n"])
 
 
+def by_rarity(hashes: np.ndarray, frequency: np.ndarray) -> np.ndarray:
+    """Tokens that sort from rare to frequent: six bits for the octave of frequency, the rest hash."""
+    octave = np.log2(np.maximum(frequency, 1)).astype(np.uint64) << np.uint64(58)
+    return octave[bucket_of(hashes)] | (hashes >> np.uint64(6))
+
+
 def ordered_sets(hashes: np.ndarray, group: np.ndarray, groups: int,
                  frequency: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct tokens of every group, rare ones first: (token, group, place, set sizes).
-
-    Tokens are reordered hashes: six bits hold the octave of their frequency, the rest the hash.
-    """
-    octave = np.log2(np.maximum(frequency, 1)).astype(np.uint64)[bucket_of(hashes)]
-    token = (octave << np.uint64(58)) | (hashes >> np.uint64(6))
+    """The distinct tokens of every group, rare ones first: (token, group, place, set sizes)."""
+    token = by_rarity(hashes, frequency)
     order = np.lexsort((token, group))
     token, group = token[order], group[order]
     if len(token):
