@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from ..session import Scratch, broadcast_if_small
 from .components import connected_components
-from .words import BUCKETS, bucket_batch, bucket_of, by_rarity, mix, rarity, shingle_hashes, text_chunks, word_hashes
+from .words import (BUCKETS, bitmaps, bucket_batch, bucket_of, by_rarity, may_be_similar, mix, octaves, rarity, shingle_hashes,
+                    text_chunks, word_hashes)
 
 
 def _all_shingles(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -70,14 +71,21 @@ def choose_boundary(sizes: dict[int, int], list_length: float, percent: int) ->
     return cheaper[0] if cheaper else max(sizes, default=0) + 1
 
 
+def _list_length(frequency: np.ndarray, percent: int) -> float:
+    """How many sets share a shingle, on average over the rare ones that sets are searched by."""
+    rare = np.sort(frequency)
+    rare = rare[np.cumsum(rare) * 100 <= (100 - percent) * rare.sum()]
+    # Shingles that only share a bucket add the buckets' mean count.
+    return max(1.0, float((rare.astype(float) ** 2).sum() / max(1, rare.sum()) - rare.mean())) if len(rare) else 1.0
+
+
 def _postings(size: int, percent: int, boundary: int, shared):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequency = shared.value
         for batch in batches:
             ids = batch.column("id").to_numpy()
             keys, rows, sizes, places = [], [], [], []
             for row, found in _all_shingles(batch.column("text"), size):
-                found = np.unique(by_rarity(found, frequency)) if len(found) else found
+                found = np.unique(by_rarity(found, shared.value)) if len(found) else found
                 n = len(found)
                 if not n:
                     continue
@@ -108,10 +116,12 @@ def _shingles(size: int):
             found = [x for _, x in _sets(batch.column("text"), size)]
             for at in range(0, len(found), 500):
                 part = found[at:at + 500]
-                ends = np.cumsum([0, *map(len, part)])
+                sizes, whole = np.array([len(x) for x in part]), np.concatenate(part)
                 yield pa.RecordBatch.from_arrays(
-                    [ids.slice(at, len(part)), pa.ListArray.from_arrays(
-                        pa.array(ends, pa.int32()), pa.array(np.concatenate(part).astype(np.int64)))], ["id", "shingles"])
+                    [ids.slice(at, len(part)), pa.array(sizes.astype(np.int32)),
+                     bitmaps(whole, np.repeat(np.arange(len(part)), sizes), len(part), 16),
+                     pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)], pa.int32()), pa.array(whole.astype(np.int64)))],
+                    ["id", "n", "bits", "shingles"])
     return scan
 
 
@@ -120,7 +130,12 @@ def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int, scrat
     pairs = scratch.write(pairs)
     needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     sets = scratch.write(texts.join(broadcast_if_small(scratch.write(needed)), "id").dropDuplicates(["id"])
-                         .mapInArrow(_shingles(size), "id long, shingles array<long>"))
+                         .mapInArrow(_shingles(size), "id long, n int, bits array<long>, shingles array<long>"))
+    # Most candidates are ruled out by bitmaps, which are far smaller than the sets.
+    bits = broadcast_if_small(sets.select("id", "n", "bits"), 200_000)
+    pairs = scratch.write(pairs.join(bits.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("bits").alias("bits_a")), "a")
+                          .join(bits.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("bits").alias("bits_b")), "b")
+                          .where(may_be_similar(F.col("bits_a"), F.col("bits_b"), F.col("n_a") + F.col("n_b"), percent)).select("a", "b"))
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
     both = F.size(F.array_intersect("of_a", "of_b"))
@@ -139,10 +154,8 @@ def similar_components(texts: DataFrame, size: int = 5, percent: int = 80) -> Da
                                 .groupBy("bucket").agg(F.sum("n").alias("n")))
         frequency = rarity(counted.where("bucket >= 0"))
         sizes = {-1 - r.bucket: r.n for r in counted.where("bucket < 0").collect()}
-        # Chance meetings within a bucket add its mean count to the length of every list.
-        weighted = float((frequency.astype(float) ** 2).sum() / max(1, frequency.sum()))
-        boundary = choose_boundary(sizes, max(1.0, weighted - frequency.mean()), percent)
-        shared = spark.sparkContext.broadcast(frequency)
+        boundary = choose_boundary(sizes, _list_length(frequency, percent), percent)
+        shared = spark.sparkContext.broadcast(octaves(frequency))
         postings = scratch.write(texts.mapInArrow(_postings(size, percent, boundary, shared),
                                                   "key long, id long, n int, place int"))
         shared_keys = postings.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"))

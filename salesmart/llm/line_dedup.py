@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..session import Scratch, broadcast_if_small
-from .words import BUCKETS, bucket_batch, bucket_of, mix, ordered_sets, rarity, text_chunks, word_hashes
+from .words import (BUCKETS, bitmaps, bucket_batch, bucket_of, may_be_similar, mix, octaves, ordered_sets, rarity, text_chunks,
+                    word_hashes)
 
-_LINES = "doc long, version long, line int, words long, n int, first array<long>"
+_LINES = "doc long, version long, line int, words long, n int, bits array<long>, first array<long>"
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,14 +57,18 @@ def _line_sets(percent: int, shared):
                 yield pa.RecordBatch.from_arrays([
                     pa.array(docs[rows]), pa.array(versions[rows]), pa.array(number[full].astype(np.int32)),
                     pa.array(words.astype(np.int64)), pa.array(sizes[full].astype(np.int32)),
+                    bitmaps(token, np.searchsorted(full, line), len(full), 4),
                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(token[keep].astype(np.int64)))],
-                    ["doc", "version", "line", "words", "n", "first"])
+                    ["doc", "version", "line", "words", "n", "bits", "first"])
     return scan
 
 
 def _similar(pairs: DataFrame, lines: DataFrame, texts: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """The pairs (words, other) of line sets that are similar enough, compared word by word."""
-    pairs = scratch.write(pairs)
+    bits = broadcast_if_small(scratch.write(lines.select("words", "n", "bits").dropDuplicates(["words"])), 1_000_000)
+    pairs = scratch.write(pairs.join(bits, "words").join(bits.select(
+        F.col("words").alias("other"), F.col("n").alias("other_n"), F.col("bits").alias("other_bits")), "other").where(
+        may_be_similar(F.col("bits"), F.col("other_bits"), F.col("n") + F.col("other_n"), percent)).select("words", "other"))
     needed = pairs.select(F.explode(F.array("words", "other")).alias("words")).distinct()
     where = lines.join(broadcast_if_small(scratch.write(needed)), "words").groupBy("words").agg(
         F.min(F.struct("doc", "version", "line")).alias("at"))
@@ -95,7 +100,7 @@ def remove_similar_lines(documents: DataFrame, id: str = "doc_id", text: str = "
     """Cut every line whose word set has a similarity of ``percent`` / 100 with an earlier line.
 
     Earlier means a smaller id, or the same id and a smaller line number; rows without an id come
-    first. Earlier lines count whether they stay or not. Lines without words always stay. The text
+    first; rows that share an id are ordered by a hash of their text. Earlier lines count whether they stay or not. Lines without words always stay. The text
     column is replaced, ``n_lines_removed`` is added and all other columns are kept. Null texts
     become empty. Rows that repeat both id and text count as one document and lose the same lines.
     """
@@ -104,7 +109,8 @@ def remove_similar_lines(documents: DataFrame, id: str = "doc_id", text: str = "
     doc, version = F.coalesce(F.col(id).cast("bigint"), F.lit(-(1 << 63))), F.xxhash64(whole, F.octet_length(whole))
     texts = documents.select(doc.alias("doc"), version.alias("version"), whole.alias("text"))
     with Scratch(spark, "lines") as scratch:
-        shared = spark.sparkContext.broadcast(rarity(texts.select("text").mapInArrow(_count_words, "bucket long, n long")))
+        shared = spark.sparkContext.broadcast(octaves(rarity(
+            texts.select("text").mapInArrow(_count_words, "bucket long, n long"))))
         lines = scratch.write(texts.mapInArrow(_line_sets(percent, shared), _LINES))
         at = F.struct("doc", "version", "line").alias("at")
         listed = lines.select("words", "n", at, F.posexplode("first").alias("place", "key"))

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 1 << 21
@@ -124,20 +124,42 @@ def bucket_batch(counts: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(at, pa.int64()), pa.array(counts[at], pa.int64())], ["bucket", "n"])
 
 
-def by_rarity(hashes: np.ndarray, frequency: np.ndarray) -> np.ndarray:
+def octaves(frequency: np.ndarray) -> np.ndarray:
+    """The frequency of every bucket as the leading six bits of a sort key."""
+    return np.log2(np.maximum(frequency, 1)).astype(np.uint64) << np.uint64(58)
+
+
+def by_rarity(hashes: np.ndarray, order: np.ndarray) -> np.ndarray:
     """Tokens that sort from rare to frequent: six bits for the octave of frequency, the rest hash."""
-    octave = np.log2(np.maximum(frequency, 1)).astype(np.uint64) << np.uint64(58)
-    return octave[bucket_of(hashes)] | (hashes >> np.uint64(6))
+    return order[bucket_of(hashes)] | (hashes >> np.uint64(6))
 
 
 def ordered_sets(hashes: np.ndarray, group: np.ndarray, groups: int,
-                 frequency: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+                 order: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The distinct tokens of every group, rare ones first: (token, group, place, set sizes)."""
-    token = by_rarity(hashes, frequency)
-    order = np.lexsort((token, group))
-    token, group = token[order], group[order]
+    token = by_rarity(hashes, order)
+    sorted_ = np.lexsort((token, group))
+    token, group = token[sorted_], group[sorted_]
     if len(token):
         new = np.r_[True, (token[1:] != token[:-1]) | (group[1:] != group[:-1])]
         token, group = token[new], group[new]
     sizes = np.bincount(group, minlength=groups)
     return token, group, np.arange(len(token)) - (np.cumsum(sizes) - sizes)[group], sizes
+
+
+def bitmaps(tokens: np.ndarray, group: np.ndarray, groups: int, longs: int) -> pa.ListArray:
+    """One bitmap of ``longs`` 64-bit numbers per group, with a bit set for each of its tokens."""
+    bits = np.zeros((groups, 64 * longs), bool)
+    bits[group, (tokens & np.uint64(64 * longs - 1)).astype(np.int64)] = True
+    packed = np.packbits(bits, axis=1).view(np.int64).ravel()
+    return pa.ListArray.from_arrays(pa.array(np.arange(0, len(packed) + 1, longs), pa.int32()), pa.array(packed))
+
+
+def may_be_similar(bits: Column, other_bits: Column, sizes: Column, percent: int) -> Column:
+    """False only for sets that cannot reach the similarity.
+
+    Every bit in which two bitmaps differ stands for at least one word that only one set holds;
+    ``sizes`` is the sum of both set sizes.
+    """
+    differing = F.aggregate(F.zip_with(bits, other_bits, lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda n, x: n + x)
+    return (100 + percent) * (sizes - differing) >= 2 * percent * sizes
