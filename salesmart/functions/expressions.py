@@ -71,13 +71,20 @@ def net_amount(quantity: Column | str, unit_price: Column | str, discount: Colum
 
     Freight and freight tax are not part of it.
     """
-    gross = _c(quantity).cast("decimal(5,0)") * _c(unit_price).cast(MONEY)
+    gross = gross_amount(quantity, unit_price)
     return F.round(gross * (F.lit(1).cast("decimal(1,0)") - rounded_discount(discount)), 4).cast(MONEY)
 
 
 def gross_amount(quantity: Column | str, unit_price: Column | str) -> Column:
-    """Quantity x line price before any discount, exact."""
-    return _c(quantity).cast("decimal(5,0)") * _c(unit_price).cast(MONEY)
+    """Quantity x line price before any discount, exact; NULL for quantities over ten digits."""
+    return _c(quantity).try_cast("decimal(10,0)") * _c(unit_price).cast(MONEY)
+
+
+def small_integer(value: Column | str) -> Column:
+    """The value as a smallint; fails the job instead of storing another number when it does not fit."""
+    v = _c(value).cast("bigint")
+    return F.when(v.isNull() | v.between(-32768, 32767), v).otherwise(
+        F.raise_error(F.concat(F.lit("out of the smallint range: "), v.cast("string")))).cast("smallint")
 
 
 def freight_tax(freight: Column | str, threshold: Decimal = FREIGHT_TAX_THRESHOLD,

@@ -24,7 +24,7 @@ from .plans import models as M
 from .plans import quality as Q
 from .plans import refresh as R
 from .plans import warehouse as W
-from .plans.report import STAR_COLUMNS, sales_report_from_store
+from .plans.report import STAR_COLUMNS, deliver_report, sales_report_from_store
 from .session import scratch_path
 from .sources.store import read_sources
 from .streaming import fact_stream as ST
@@ -60,6 +60,13 @@ def load_summary(src):
     return S.monthly_sales_summary(star(src), "load")
 
 
+def _revenue_lines(spark, source_dir):
+    """Star lines with the summary's column names: breakdowns that only add up revenue sum the
+    lines by their final key instead of grouping by all seven summary columns first."""
+    lines = S.with_period(star(sources(spark, source_dir)), "order")
+    return lines.withColumnRenamed("MontantVente", S.REVENUE)
+
+
 def order_summary(src):
     return S.monthly_sales_summary(star(src), "order")
 
@@ -116,14 +123,9 @@ def warehouse_readiness(spark, source_dir):
 
 
 def sales_report(spark, source_dir):
-    """Refresh a fresh store, run the report over it and return its one-row headline; the
-    persisted summary is released before returning."""
-    report = sales_report_from_store(spark, _refreshed_store(spark, source_dir))
-    try:
-        headline = report.headline.collect()
-        return spark.createDataFrame(headline, report.headline.schema)
-    finally:
-        report.release()
+    """Refresh a fresh store, write every report table beside it and return the headline."""
+    store = _refreshed_store(spark, source_dir)
+    return deliver_report(sales_report_from_store(spark, store), f"{store}/report")
 
 
 # ---------------------------------------------------------------- star and summaries
@@ -152,31 +154,31 @@ def sales_kpis(spark, source_dir):
 
 
 def revenue_by_year(spark, source_dir):
-    return S.revenue_by_year(order_summary(sources(spark, source_dir)))
+    return S.revenue_by_year(_revenue_lines(spark, source_dir))
 
 
 def revenue_by_customer(spark, source_dir):
-    return S.revenue_by_customer(load_summary(sources(spark, source_dir)))
+    return S.revenue_by_customer(_revenue_lines(spark, source_dir))
 
 
 def revenue_by_category(spark, source_dir):
-    return S.revenue_by_category(load_summary(sources(spark, source_dir)))
+    return S.revenue_by_category(_revenue_lines(spark, source_dir))
 
 
 def revenue_by_geography(spark, source_dir):
-    return S.revenue_by_geography(load_summary(sources(spark, source_dir)))
+    return S.revenue_by_geography(_revenue_lines(spark, source_dir))
 
 
 def top_customers(spark, source_dir):
-    return S.top_customers(load_summary(sources(spark, source_dir)), 10)
+    return S.top_customers(_revenue_lines(spark, source_dir), 10)
 
 
 def best_customer(spark, source_dir):
-    return S.best_customer(load_summary(sources(spark, source_dir)))
+    return S.best_customer(_revenue_lines(spark, source_dir))
 
 
 def best_country(spark, source_dir):
-    return S.best_country(load_summary(sources(spark, source_dir)))
+    return S.best_country(_revenue_lines(spark, source_dir))
 
 
 def preview_summary(spark, source_dir):

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.expressions import date_literal, ntz_literal
+from ..functions.expressions import date_literal, ntz_literal, small_integer
 from ..schemas import SMALLINT_RANGE, TableSpec
 
 
@@ -53,7 +53,7 @@ def conform_schema(df: DataFrame, spec: TableSpec, null_text: str | None = None)
     """
     cols = []
     for c in spec.columns:
-        value = F.col(c.name).cast(c.dtype)
+        value = small_integer(c.name) if c.ranged else F.col(c.name).cast(c.dtype)
         if null_text is not None and isinstance(c.dtype, T.StringType):
             value = F.coalesce(value, F.lit(null_text))
         cols.append(value.alias(c.name))

@@ -2,8 +2,8 @@
 
 The summary groups star lines by period and by customer, country, product and category
 *name*, as the report always has: names compare exactly (binary), namesakes merge and NULL
-is a group of its own. Every breakdown below reads the summary, which is small next to
-the fact and is meant to be materialised once (see ``plans.report``).
+is a group of its own. The report reads the summary, written once (see ``plans.report``);
+a breakdown that is wanted alone can read star lines instead, with the same result.
 
 Ties are broken by name ascending with NULLs last, so every top-k is deterministic.
 """
@@ -91,8 +91,8 @@ def revenue_by(summary: DataFrame, *keys: str) -> DataFrame:
 
 
 def revenue_by_year(summary: DataFrame) -> DataFrame:
-    """Revenue per Annee, years ascending."""
-    return revenue_by(summary, "Annee").orderBy("Annee")
+    """Revenue per Annee, years ascending; revenue without an order date belongs to no year."""
+    return revenue_by(summary.where("Annee is not null"), "Annee").orderBy("Annee")
 
 
 def revenue_by_customer(summary: DataFrame) -> DataFrame:

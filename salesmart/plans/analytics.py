@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.expressions import (FREIGHT_TAX_THRESHOLD, date_of_key, date_literal, delivery_delay, freight_tax,
-                                     gross_amount, is_delivered, date_key, month_start,
+                                     gross_amount, is_delivered, date_key, month_start, small_integer,
                                      net_amount, rounded_discount, safe_ratio, year_of_key)
 from ..operators.joins import with_scalar
 from ..operators.sequence import count_beyond, materialize, running_totals, value_ranks
@@ -158,8 +158,10 @@ def monthly_new_customers(star: DataFrame) -> DataFrame:
 
 
 def customer_cohort_retention(star: DataFrame) -> DataFrame:
-    """Per (cohort month, months since): accounts active again, cohort size, retention."""
-    active = star.select("CustomerID", month_start(order_day()).alias("month")).distinct()
+    """Per (cohort month, months since): accounts active again, cohort size, retention.
+
+    Lines without an order date belong to no month."""
+    active = star.select("CustomerID", month_start(order_day()).alias("month")).where("month is not null").distinct()
     cohorts = active.groupBy("CustomerID").agg(F.min("month").alias("cohort_month"))
     sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).cast("bigint").alias("cohort_size"))
     since = F.months_between("month", "cohort_month").cast("int")
@@ -175,18 +177,19 @@ def customer_rfm(star: DataFrame, as_of: date) -> DataFrame:
     """Recency, frequency and monetary value per account, with 1-5 scores by rank.
 
     A score is 1 + floor(5 x accounts strictly worse / all accounts); equal values share
-    a score."""
+    a score. An account without any order date has no recency and no score for it."""
     base = materialize(star.groupBy("CustomerID").agg(
         F.datediff(date_literal(as_of), F.max(order_day())).cast("int").alias("recency_days"),
         F.count_distinct("OrderID").cast("bigint").alias("frequency"),
         _revenue().alias("monetary")), "rfm")
     # One small table per measure (a row per distinct value), joined back to the accounts.
-    scored = (base.join(value_ranks(base, "recency_days", True, "_r"), "recency_days", "left")
+    accounts = base.count()
+    scored = (base.join(value_ranks(base, "recency_days", True, "_r").drop("_rows"), "recency_days", "left")
               .join(value_ranks(base, "frequency", False, "_f").drop("_rows"), "frequency", "left")
               .join(value_ranks(base, "monetary", False, "_m").drop("_rows"), "monetary", "left"))
 
     def score(c):
-        return (1 + F.floor(5 * F.col(c) / F.col("_rows"))).cast("int")
+        return (1 + F.floor(5 * F.col(c) / F.lit(accounts))).cast("int")
 
     return scored.select("CustomerID", "recency_days", "frequency", "monetary",
                          score("_r").alias("r_score"), score("_f").alias("f_score"),
@@ -268,8 +271,8 @@ def reorder_alerts(dim_produit: DataFrame) -> DataFrame:
     stock = F.col("UnitsInStock").cast("int") + F.col("UnitsOnOrder").cast("int")
     level = F.col("ReorderLevel").cast("int")
     return (dim_produit.filter(~F.col("Discontinued") & (stock <= level))
-            .select("ProductID", "ProductName", "SupplierName", "UnitsInStock", "UnitsOnOrder",
-                    "ReorderLevel", F.greatest(level - stock, F.lit(0)).cast("int").alias("shortfall")))
+            .select("ProductID", "ProductName", "SupplierName",
+                    *[small_integer(c).alias(c) for c in ("UnitsInStock", "UnitsOnOrder", "ReorderLevel")], F.greatest(level - stock, F.lit(0)).cast("int").alias("shortfall")))
 
 
 def top_products_per_category(star: DataFrame, k: int = 5) -> DataFrame:

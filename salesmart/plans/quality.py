@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.expressions import floored_days
+from ..functions.expressions import floored_days, small_integer
 from ..operators.conform import union_all
 from ..operators.joins import orphan_lines
 
@@ -19,14 +19,14 @@ ORDER_LINE_COLUMNS = ("OrderID", "ProductID", "UnitPrice", "Quantity", "Discount
 
 def orphan_order_lines(order_details: DataFrame, order_headers: DataFrame) -> DataFrame:
     """Order lines whose order header does not exist, repeats as stored."""
-    return orphan_lines(order_details, order_headers).select(*ORDER_LINE_COLUMNS)
+    return orphan_lines(order_details, order_headers).select(*ORDER_LINE_COLUMNS).withColumn("Quantity", small_integer("Quantity"))
 
 
 def duplicate_order_lines(order_details: DataFrame) -> DataFrame:
     """Order lines stored more than once (all five columns equal, NULL equal to NULL)."""
     return (order_details.groupBy(*ORDER_LINE_COLUMNS)
             .agg(F.count(F.lit(1)).cast("bigint").alias("copies"))
-            .filter(F.col("copies") >= 2))
+            .filter(F.col("copies") >= 2).withColumn("Quantity", small_integer("Quantity")))
 
 
 def impossible_ship_dates(order_headers: DataFrame) -> DataFrame:

@@ -72,9 +72,10 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
     "categories": _source(("CategoryID", L), ("CategoryName", S), ("Description", S)),
     "suppliers": _source(("SupplierID", L), ("CompanyName", S), ("ContactName", S),
                          ("City", S), ("Country", S)),
+    # Stock counts and quantities are read wide and checked before they become smallints.
     "products": _source(("ProductID", L), ("ProductName", S), ("SupplierID", L),
                         ("CategoryID", L), ("QuantityPerUnit", S), ("UnitPrice", MONEY),
-                        ("UnitsInStock", H), ("UnitsOnOrder", H), ("ReorderLevel", H),
+                        ("UnitsInStock", L), ("UnitsOnOrder", L), ("ReorderLevel", L),
                         ("Discontinued", B)),
     "employees": _source(("EmployeeID", L), ("LastName", S), ("FirstName", S), ("Title", S),
                          ("TitleOfCourtesy", S), ("BirthDate", DT), ("HireDate", DT),
@@ -86,7 +87,7 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
                              ("OrderDate", TS), ("RequiredDate", TS), ("ShippedDate", TS),
                              ("ShipVia", L), ("Freight", MONEY)),
     "order_details": _source(("OrderID", L), ("ProductID", L), ("UnitPrice", MONEY),
-                             ("Quantity", H), ("Discount", D)),
+                             ("Quantity", L), ("Discount", D)),
 }
 SOURCE_TABLES = tuple(SOURCE_SCHEMAS)
 

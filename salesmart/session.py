@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,9 +43,9 @@ def local_session(app_name: str = "salesmart", cores: int | str = "*", shuffle_p
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and scratch tables.
 
-    Taken from the context's checkpoint directory, else from ``spark.checkpoint.dir``;
-    as a last resort a folder under the SQL warehouse directory is used (which is the
-    shared warehouse location on a cluster, a local folder in local mode).
+    Taken from the context's checkpoint directory, else from ``spark.checkpoint.dir``. Without
+    either, a local session gets a temporary folder, and a cluster, whose executors could not
+    read one, gets an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -52,8 +53,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        configured = warehouse.rstrip("/") + "/_salesmart_checkpoints"
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        configured = tempfile.mkdtemp(prefix="salesmart-")
         log.warning("spark.checkpoint.dir is unset; checkpointing under %s", configured)
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

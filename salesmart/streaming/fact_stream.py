@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.expressions import date_of_key
+from ..functions.expressions import date_of_key, small_integer
 from ..plans.warehouse import fact_lines
 from ..schemas import FACT_VENTES, SOURCE_SCHEMAS
 from ..sources.store import is_directory, path_exists
@@ -53,7 +53,7 @@ def read_table_stream(spark: SparkSession, location: str, table: str,
 def fact_line_stream(order_details: DataFrame, order_headers: DataFrame) -> DataFrame:
     """Fact lines (without key and load time) from two streams, computed as in the batch load."""
     lines = fact_lines(order_details, order_headers).withColumn(
-        "SourceSystem", F.lit(FACT_VENTES.source_system))
+        "SourceSystem", F.lit(FACT_VENTES.source_system)).withColumn("Quantite", small_integer("Quantite"))
     return lines.select(*STREAM_FACT_COLUMNS,
                         (F.col("TempsID") / 10000).cast("int").alias(YEAR_COLUMN))
 

@@ -122,12 +122,10 @@ def test_report_headline_and_tables(src, fact):
     assert (head.summary_rows, head.total_ca, head.total_commandes) == (4, Decimal("180.5001"), 5)
     assert (head.best_customer, head.best_country) == ("Alpha", "France")
     assert "revenue_by_year" in report.tables and "latest_summary_rows" in report.tables
-    report.release()
     # Without a load time the report falls back to the all-time summary.
     fallback = sales_report(fact.drop("DateChargement"), dim_client, dim_produit)
     assert "revenue_by_year" not in fallback.tables
     assert fallback.headline.collect()[0].total_ca == Decimal("180.5001")
-    fallback.release()
 
 
 def test_empty_fact_gives_zero_kpis(src, fact):
@@ -141,22 +139,19 @@ def test_empty_fact_gives_zero_kpis(src, fact):
     assert report.tables["top_customers"].count() == 0
     kpis = report.tables["sales_kpis"].collect()[0]
     assert (kpis.total_ca, kpis.total_commandes, kpis.moyenne_panier) == (0, 0, 0.0)
-    report.release()
 
 
-def test_demo_summary_rows(spark):
-    # The four summary rows the report page shows in demo mode (made-up figures).
-    rows = [(2024, 1, "Janvier", "Client A", "France", "Produit 1", "Catégorie 1", Decimal("1000.50"), 10, 2),
-            (2024, 2, "Février", "Client B", "USA", "Produit 2", "Catégorie 2", Decimal("2500.75"), 25, 3),
-            (2023, 12, "Décembre", "Client A", "France", "Produit 1", "Catégorie 1", Decimal("1500.00"), 15, 1),
-            (2023, 11, "Novembre", "Client C", "Germany", "Produit 3", "Catégorie 3", Decimal("800.25"), 8, 1)]
+def test_summary_ties_and_missing_names(spark):
+    # Made-up figures: two customers tie, one name and one year are missing.
+    rows = [(2022, 5, "Mai", "Zed", "Chile", "Tea", "Drinks", Decimal("40.0000"), 4, 2),
+            (2022, 6, "Juin", "Amy", "Peru", "Tea", "Drinks", Decimal("40.0000"), 1, 1),
+            (2021, 1, "Janvier", None, "Peru", "Jam", None, Decimal("15.5000"), 3, 1),
+            (None, None, None, None, None, "Jam", None, Decimal("4.5000"), 1, 1)]
     schema = ("Annee int, Mois int, NomMois string, Client string, Pays string, Produit string, "
               "Categorie string, ChiffreAffaires decimal(29,4), QuantiteVendue bigint, NombreCommandes bigint")
     summary = spark.createDataFrame(rows, schema)
-    kpis = S.sales_kpis(summary).collect()[0]
-    assert kpis.total_ca == Decimal("5801.5000") and kpis.total_commandes == 7
-    assert kpis.moyenne_panier == pytest.approx(828.7857, abs=1e-4)
-    assert S.best_customer(summary).collect()[0].Client == "Client B"
-    assert S.best_country(summary).collect()[0].Pays == "USA"
-    assert [(r.Annee, r.ChiffreAffaires) for r in S.revenue_by_year(summary).collect()] == \
-        [(2023, Decimal("2300.2500")), (2024, Decimal("3501.2500"))]
+    assert [tuple(r)[:2] for r in S.top_customers(summary, 3).collect()] == [(1, "Amy"), (2, "Zed"), (3, None)]
+    assert S.best_country(summary).collect()[0].Pays == "Peru"
+    assert S.sales_kpis(summary).collect()[0].moyenne_panier == 20.0
+    assert [tuple(r) for r in S.revenue_by_year(summary).collect()] == \
+        [(2021, Decimal("15.5000")), (2022, Decimal("80.0000"))]
