@@ -125,6 +125,13 @@ def _shingles(size: int):
     return scan
 
 
+def _bits(size: int):
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _shingles(size)(batches):
+            yield batch.select(["id", "bits"])
+    return scan
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int, scratch: Scratch) -> DataFrame:
     """The pairs (a, b) whose whole shingle sets are similar enough."""
     pairs = scratch.write(pairs)
@@ -174,7 +181,14 @@ def similar_components(texts: DataFrame, size: int = 5, percent: int = 80) -> Da
         mixed = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
         mixed = scratch.write(mixed.where("low <> high").select("key"))
         members = scratch.write(members.join(broadcast_if_small(mixed), "key"))
-        rest = members.alias("a").join(members.alias("b"), F.expr(f"a.key = b.key and a.component < b.component and {possible}"))
+        # With bitmaps at hand, the join itself drops most pairs within large groups of edited copies.
+        ids = scratch.write(members.select("id").distinct())
+        bits = scratch.write(texts.join(broadcast_if_small(ids), "id").mapInArrow(_bits(size), "id long, bits array<long>")
+                             .dropDuplicates(["id"]))
+        members = members.join(broadcast_if_small(bits, 200_000), "id")
+        rest = members.alias("a").join(members.alias("b"), F.expr(
+            f"a.key = b.key and a.component < b.component and {possible}") & may_be_similar(
+            F.col("a.bits"), F.col("b.bits"), F.col("a.n") + F.col("b.n"), percent))
         rest = rest.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
         rest = rest.join(stars, ["a", "b"], "left_anti")
         more = _verified(rest, texts, size, percent, scratch)
