@@ -29,6 +29,8 @@ from .components import connected_components
 from .words import (BUCKETS, bitmaps, bucket_batch, bucket_of, by_rarity, may_be_similar, mix, octaves, rarity, shingle_hashes,
                     text_chunks, word_hashes)
 
+_LONGS = 16
+
 
 def _all_shingles(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
     for row, data, offsets in text_chunks(column):
@@ -119,7 +121,7 @@ def _shingles(size: int):
                 sizes, whole = np.array([len(x) for x in part]), np.concatenate(part)
                 yield pa.RecordBatch.from_arrays(
                     [ids.slice(at, len(part)), pa.array(sizes.astype(np.int32)),
-                     bitmaps(whole, np.repeat(np.arange(len(part)), sizes), len(part), 16),
+                     bitmaps(whole, np.repeat(np.arange(len(part)), sizes), len(part), _LONGS),
                      pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)], pa.int32()), pa.array(whole.astype(np.int64)))],
                     ["id", "n", "bits", "shingles"])
     return scan
@@ -142,7 +144,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int, scrat
     bits = broadcast_if_small(sets.select("id", "n", "bits"), 200_000)
     pairs = scratch.write(pairs.join(bits.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("bits").alias("bits_a")), "a")
                           .join(bits.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("bits").alias("bits_b")), "b")
-                          .where(may_be_similar(F.col("bits_a"), F.col("bits_b"), F.col("n_a") + F.col("n_b"), percent)).select("a", "b"))
+                          .where(may_be_similar(F.col("bits_a"), F.col("bits_b"), F.col("n_a") + F.col("n_b"), percent, _LONGS)).select("a", "b"))
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
     both = F.size(F.array_intersect("of_a", "of_b"))
@@ -188,7 +190,7 @@ def similar_components(texts: DataFrame, size: int = 5, percent: int = 80) -> Da
         members = members.join(broadcast_if_small(bits, 200_000), "id")
         rest = members.alias("a").join(members.alias("b"), F.expr(
             f"a.key = b.key and a.component < b.component and {possible}") & may_be_similar(
-            F.col("a.bits"), F.col("b.bits"), F.col("a.n") + F.col("b.n"), percent))
+            F.col("a.bits"), F.col("b.bits"), F.col("a.n") + F.col("b.n"), percent, _LONGS))
         rest = rest.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
         rest = rest.join(stars, ["a", "b"], "left_anti")
         more = _verified(rest, texts, size, percent, scratch)

@@ -25,6 +25,7 @@ from .words import (BUCKETS, bitmaps, bucket_batch, bucket_of, may_be_similar, m
                     word_hashes)
 
 _LINES = "doc long, version long, line int, words long, n int, bits array<long>, first array<long>"
+_LONGS = 4
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,32 +58,36 @@ def _line_sets(percent: int, shared):
                 yield pa.RecordBatch.from_arrays([
                     pa.array(docs[rows]), pa.array(versions[rows]), pa.array(number[full].astype(np.int32)),
                     pa.array(words.astype(np.int64)), pa.array(sizes[full].astype(np.int32)),
-                    bitmaps(token, np.searchsorted(full, line), len(full), 4),
+                    bitmaps(token, np.searchsorted(full, line), len(full), _LONGS),
                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(token[keep].astype(np.int64)))],
                     ["doc", "version", "line", "words", "n", "bits", "first"])
     return scan
 
 
-def _similar(pairs: DataFrame, lines: DataFrame, texts: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
-    """The pairs (words, other) of line sets that are similar enough, compared word by word."""
-    bits = broadcast_if_small(scratch.write(lines.select("words", "n", "bits").dropDuplicates(["words"])), 1_000_000)
-    pairs = scratch.write(pairs.join(bits, "words").join(bits.select(
-        F.col("words").alias("other"), F.col("n").alias("other_n"), F.col("bits").alias("other_bits")), "other").where(
-        may_be_similar(F.col("bits"), F.col("other_bits"), F.col("n") + F.col("other_n"), percent)).select("words", "other"))
-    needed = pairs.select(F.explode(F.array("words", "other")).alias("words")).distinct()
-    where = lines.join(broadcast_if_small(scratch.write(needed)), "words").groupBy("words").agg(
-        F.min(F.struct("doc", "version", "line")).alias("at"))
-    where = scratch.write(where.select("words", "at.*").groupBy("doc", "version").agg(
-        F.collect_list(F.struct("line", "words")).alias("wanted")))
+def _not_ruled_out(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (later, earlier) of line sets whose bitmaps allow the similarity."""
+    bits = broadcast_if_small(sets.select("id", "n", "bits"), 200_000)
+    for side in ("later", "earlier"):
+        pairs = pairs.join(bits.withColumnsRenamed({"id": side, "n": f"n_{side}", "bits": f"bits_{side}"}), side)
+    return pairs.where(may_be_similar(F.col("bits_later"), F.col("bits_earlier"), F.col("n_later") + F.col("n_earlier"),
+                                      percent, _LONGS)).select("later", "earlier")
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """The ids of later sets in pairs that are similar enough, compared word by word."""
+    pairs = scratch.write(pairs)
+    needed = pairs.select(F.explode(F.array("later", "earlier")).alias("id")).distinct()
+    where = scratch.write(sets.join(broadcast_if_small(scratch.write(needed)), "id").groupBy("doc", "version").agg(
+        F.collect_list(F.struct("line", "id")).alias("wanted")))
     split = texts.join(broadcast_if_small(where, 500_000), ["doc", "version"]).select(
         F.split("text", "\n").alias("lines"), F.explode("wanted").alias("wanted"))
     lower = F.translate(F.expr("lines[wanted.line]"), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    sets = split.select("wanted.words", F.array_distinct(F.array_remove(F.split(lower, r"[ \t-\r]+"), "")).alias("set"))
-    sets = scratch.write(sets.dropDuplicates(["words"]))
+    words = split.select("wanted.id", F.array_distinct(F.array_remove(F.split(lower, r"[ \t-\r]+"), "")).alias("set"))
+    words = scratch.write(words.dropDuplicates(["id"]))
     both = F.size(F.array_intersect("set", "other_set"))
-    return scratch.write(pairs.join(sets, "words").join(
-        sets.select(F.col("words").alias("other"), F.col("set").alias("other_set")), "other").where(
-        100 * both >= percent * (F.size("set") + F.size("other_set") - both)).select("words", "other"))
+    return scratch.write(pairs.join(words.withColumnRenamed("id", "later"), "later").join(
+        words.select(F.col("id").alias("earlier"), F.col("set").alias("other_set")), "earlier").where(
+        100 * both >= percent * (F.size("set") + F.size("other_set") - both)).select(F.col("later").alias("id")).distinct())
 
 
 @F.pandas_udf(T.StringType())
@@ -112,27 +117,31 @@ def remove_similar_lines(documents: DataFrame, id: str = "doc_id", text: str = "
         shared = spark.sparkContext.broadcast(octaves(rarity(
             texts.select("text").mapInArrow(_count_words, "bucket long, n long"))))
         lines = scratch.write(texts.mapInArrow(_line_sets(percent, shared), _LINES))
-        at = F.struct("doc", "version", "line").alias("at")
-        listed = lines.select("words", "n", at, F.posexplode("first").alias("place", "key"))
-        keys = listed.groupBy("key").agg(F.min("words").alias("low"), F.max("words").alias("high"))
-        keys = scratch.write(keys.where("low <> high").select("key"))
-        lists = scratch.write(listed.join(broadcast_if_small(keys), "key").groupBy(
-            "key", "words", "n", "place").agg(F.min("at").alias("at")))
+        # One row per distinct word set; ids follow the order of the sets' first lines.
+        sets = lines.groupBy("words").agg(F.min(F.struct("doc", "version", "line", "n", "bits", "first")).alias("one"),
+                                          F.count(F.lit(1)).alias("copies"))
+        sets = scratch.write(sets.select("words", "copies", "one.*").orderBy("doc", "version", "line")
+                             .withColumn("id", F.monotonically_increasing_id()))
+        listed = sets.select("id", "n", "bits", F.posexplode("first").alias("place", "key"))
+        keys = listed.groupBy("key").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("size"))
+        keys = scratch.write(keys.where("size > 1").select("key", "id"))
+        heads = scratch.write(listed.join(broadcast_if_small(keys), ["key", "id"]))
         # In the list of their first common word, two lines share nothing before their places.
-        possible = (f"a.key = b.key and b.at < a.at and 100 * a.n >= {percent} * b.n and 100 * b.n >= {percent} * a.n and "
-                    f"{100 + percent} * least(a.n - a.place, b.n - b.place) >= {percent} * (a.n + b.n)")
-        pair = F.col("a.words").alias("words"), F.col("b.words").alias("other")
-        heads = scratch.write(lists.groupBy("key").agg(F.min(F.struct("at", "words", "n", "place")).alias("head")).select("key", "head.*"))
-        stars = scratch.write(lists.alias("a").join(heads.alias("b"), F.expr(possible)).select(*pair).distinct())
-        matched = scratch.write(_similar(stars, lines, texts, percent, scratch).select("words").distinct())
-        open_ = lists.join(broadcast_if_small(matched), "words", "left_anti")
-        rest = open_.alias("a").join(lists.alias("b"), F.expr(possible)).select(*pair).distinct()
-        rest = rest.join(stars, ["words", "other"], "left_anti")
-        matched = matched.union(_similar(rest, lines, texts, percent, scratch).select("words")).distinct()
-        firsts = lines.groupBy("words").agg(F.min(at).alias("at"), F.count(F.lit(1)).alias("copies"))
-        gone = matched.withColumn("matched", F.lit(True))
-        firsts = scratch.write(firsts.join(gone, "words", "left").where("copies > 1 or matched"))
-        removed = lines.select("words", at.alias("here")).join(broadcast_if_small(firsts), "words").where("matched or at < here")
+        possible = F.expr(
+            f"a.key = b.key and b.id < a.id and 100 * a.n >= {percent} * b.n and 100 * b.n >= {percent} * a.n and "
+            f"{100 + percent} * least(a.n - a.place, b.n - b.place) >= {percent} * (a.n + b.n)")
+        pair = F.col("a.id").alias("later"), F.col("b.id").alias("earlier")
+        stars = listed.alias("a").join(broadcast_if_small(heads, 300_000).alias("b"), possible & may_be_similar(
+            F.col("a.bits"), F.col("b.bits"), F.col("a.n") + F.col("b.n"), percent, _LONGS)).select(*pair).distinct()
+        matched = _similar(stars, sets, texts, percent, scratch)
+        lists = listed.drop("bits").join(broadcast_if_small(keys).select("key"), "key")
+        open_ = lists.join(broadcast_if_small(matched), "id", "left_anti")
+        rest = open_.alias("a").join(lists.alias("b"), possible).select(*pair).distinct()
+        matched = matched.union(_similar(_not_ruled_out(rest, sets, percent), sets, texts, percent, scratch))
+        firsts = sets.join(matched.withColumn("matched", F.lit(True)), "id", "left").where("copies > 1 or matched")
+        firsts = scratch.write(firsts.select("words", "matched", F.struct("doc", "version", "line").alias("at")))
+        removed = lines.select("words", F.struct("doc", "version", "line").alias("here")).join(
+            broadcast_if_small(firsts), "words").where("matched or at < here")
         removed = scratch.write(removed.groupBy("here.doc", "here.version").agg(
             F.collect_set("here.line").alias("_removed")), keep=True)
     removed = broadcast_if_small(removed.withColumnsRenamed({"doc": "_doc", "version": "_version"}), 500_000)

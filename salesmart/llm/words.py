@@ -155,11 +155,11 @@ def bitmaps(tokens: np.ndarray, group: np.ndarray, groups: int, longs: int) -> p
     return pa.ListArray.from_arrays(pa.array(np.arange(0, len(packed) + 1, longs), pa.int32()), pa.array(packed))
 
 
-def may_be_similar(bits: Column, other_bits: Column, sizes: Column, percent: int) -> Column:
+def may_be_similar(bits: Column, other_bits: Column, sizes: Column, percent: int, longs: int) -> Column:
     """False only for sets that cannot reach the similarity.
 
     Every bit in which two bitmaps differ stands for at least one word that only one set holds;
-    ``sizes`` is the sum of both set sizes.
+    ``sizes`` is the sum of both set sizes and ``longs`` the length of the bitmaps.
     """
-    differing = F.aggregate(F.zip_with(bits, other_bits, lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda n, x: n + x)
+    differing = sum(F.bit_count(F.get(bits, F.lit(i)).bitwiseXOR(F.get(other_bits, F.lit(i)))) for i in range(longs))
     return (100 + percent) * (sizes - differing) >= 2 * percent * sizes
