@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import Scratch
 from .vocabulary import encoding, read_ranks
 
 BLOCK = 1024
@@ -35,6 +36,8 @@ def length_histogram(lengths: DataFrame, length: str = "n_tokens") -> DataFrame:
     """
     counts = lengths.where(F.col(length).isNotNull()).groupBy(F.col(length).cast("bigint").alias("n_tokens")).agg(
         F.count(F.lit(1)).alias("n_documents"))
+    # Written once: two aggregates read the counts, and each would encode every text again.
+    counts = Scratch(lengths.sparkSession, "lengths").write(counts, keep=True)
     counts = counts.withColumns({"block": F.expr(f"n_tokens div {BLOCK}"), "tokens": F.expr("n_tokens * n_documents")})
     blocks = counts.groupBy("block").agg(F.sum("n_documents").alias("in_block"), F.sum("tokens").alias("tokens_in_block"))
     after = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
