@@ -12,11 +12,12 @@ earliest line of each word list first; only lines that this leaves open meet the
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -122,7 +123,9 @@ def remove_similar_lines(documents: DataFrame, id: str = "doc_id", text: str = "
                                           F.count(F.lit(1)).alias("copies"))
         sets = scratch.write(sets.select("words", "copies", "one.*").orderBy("doc", "version", "line")
                              .withColumn("id", F.monotonically_increasing_id()))
-        listed = sets.select("id", "n", "bits", F.posexplode("first").alias("place", "key"))
+        # Folding a bitmap into one number keeps its differences from others at or below the real ones.
+        fold = reduce(Column.bitwiseXOR, (F.get("bits", F.lit(i)) for i in range(_LONGS)))
+        listed = sets.select("id", "n", "bits", fold.alias("fold"), F.posexplode("first").alias("place", "key"))
         keys = listed.groupBy("key").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("size"))
         keys = scratch.write(keys.where("size > 1").select("key", "id"))
         heads = scratch.write(listed.join(broadcast_if_small(keys), ["key", "id"]))
@@ -136,7 +139,8 @@ def remove_similar_lines(documents: DataFrame, id: str = "doc_id", text: str = "
         matched = _similar(stars, sets, texts, percent, scratch)
         lists = listed.drop("bits").join(broadcast_if_small(keys).select("key"), "key")
         open_ = lists.join(broadcast_if_small(matched), "id", "left_anti")
-        rest = open_.alias("a").join(lists.alias("b"), possible).select(*pair).distinct()
+        rest = open_.alias("a").join(lists.alias("b"), possible & may_be_similar(
+            F.array("a.fold"), F.array("b.fold"), F.col("a.n") + F.col("b.n"), percent, 1)).select(*pair).distinct()
         matched = matched.union(_similar(_not_ruled_out(rest, sets, percent), sets, texts, percent, scratch))
         firsts = sets.join(matched.withColumn("matched", F.lit(True)), "id", "left").where("copies > 1 or matched")
         firsts = scratch.write(firsts.select("words", "matched", F.struct("doc", "version", "line").alias("at")))
