@@ -125,23 +125,24 @@ def remove_similar_lines(documents: DataFrame, id: str = "doc_id", text: str = "
                              .withColumn("id", F.monotonically_increasing_id()))
         # Folding a bitmap into one number keeps its differences from others at or below the real ones.
         fold = reduce(Column.bitwiseXOR, (F.get("bits", F.lit(i)) for i in range(_LONGS)))
-        listed = sets.select("id", "n", "bits", fold.alias("fold"), F.posexplode("first").alias("place", "key"))
+        listed = sets.select("id", "n", fold.alias("fold"), F.posexplode("first").alias("place", "key"))
         keys = listed.groupBy("key").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("size"))
         keys = scratch.write(keys.where("size > 1").select("key", "id"))
         heads = scratch.write(listed.join(broadcast_if_small(keys), ["key", "id"]))
         # In the list of their first common word, two lines share nothing before their places.
         possible = F.expr(
             f"a.key = b.key and b.id < a.id and 100 * a.n >= {percent} * b.n and 100 * b.n >= {percent} * a.n and "
-            f"{100 + percent} * least(a.n - a.place, b.n - b.place) >= {percent} * (a.n + b.n)")
-        pair = F.col("a.id").alias("later"), F.col("b.id").alias("earlier")
-        stars = listed.alias("a").join(broadcast_if_small(heads, 300_000).alias("b"), possible & may_be_similar(
-            F.col("a.bits"), F.col("b.bits"), F.col("a.n") + F.col("b.n"), percent, _LONGS)).select(*pair).distinct()
-        matched = _similar(stars, sets, texts, percent, scratch)
-        lists = listed.drop("bits").join(broadcast_if_small(keys).select("key"), "key")
-        open_ = lists.join(broadcast_if_small(matched), "id", "left_anti")
-        rest = open_.alias("a").join(lists.alias("b"), possible & may_be_similar(
-            F.array("a.fold"), F.array("b.fold"), F.col("a.n") + F.col("b.n"), percent, 1)).select(*pair).distinct()
-        matched = matched.union(_similar(_not_ruled_out(rest, sets, percent), sets, texts, percent, scratch))
+            f"{100 + percent} * least(a.n - a.place, b.n - b.place) >= {percent} * (a.n + b.n)") & may_be_similar(
+            F.array("a.fold"), F.array("b.fold"), F.col("a.n") + F.col("b.n"), percent, 1)
+
+        def matches(these: DataFrame, others: DataFrame) -> DataFrame:
+            pairs = these.alias("a").join(others.alias("b"), possible).select(
+                F.col("a.id").alias("later"), F.col("b.id").alias("earlier")).distinct()
+            return _similar(_not_ruled_out(pairs, sets, percent), sets, texts, percent, scratch)
+
+        matched = matches(listed, broadcast_if_small(heads, 1_000_000))
+        lists = listed.join(broadcast_if_small(keys).select("key"), "key")
+        matched = matched.union(matches(lists.join(broadcast_if_small(matched), "id", "left_anti"), lists))
         firsts = sets.join(matched.withColumn("matched", F.lit(True)), "id", "left").where("copies > 1 or matched")
         firsts = scratch.write(firsts.select("words", "matched", F.struct("doc", "version", "line").alias("at")))
         removed = lines.select("words", F.struct("doc", "version", "line").alias("here")).join(
