@@ -66,12 +66,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+# Drop the shuffle files of a query as soon as it has ended.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 class Scratch:
     """Intermediate tables of one job in the shared checkpoint folder.
 
     Writing a table cuts its lineage: a lost executor costs a re-read, not a re-computation.
-    Leaving the ``with`` block deletes the tables written in it, except those written with
-    ``keep=True``, which back the DataFrame that the job returns.
+    The shuffles behind a written table are not needed again, so within the ``with`` block their
+    files go when the write ends, not when the driver happens to collect garbage. Leaving the
+    block deletes the tables written in it, except those written with ``keep=True``, which back
+    the DataFrame that the job returns.
     """
 
     def __init__(self, spark: SparkSession, name: str):
@@ -85,9 +91,12 @@ class Scratch:
         return self.spark.read.schema(df.schema).parquet(path)
 
     def __enter__(self) -> Scratch:
+        self.cleanup = self.spark.conf.get(SHUFFLE_CLEANUP, "false")
+        self.spark.conf.set(SHUFFLE_CLEANUP, "true")
         return self
 
     def __exit__(self, *_) -> None:
+        self.spark.conf.set(SHUFFLE_CLEANUP, self.cleanup)
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         for path in self.paths:
             folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
