@@ -126,9 +126,10 @@ def remove_similar_lines(documents: DataFrame, id: str = "doc_id", text: str = "
         # Folding a bitmap into one number keeps its differences from others at or below the real ones.
         fold = reduce(Column.bitwiseXOR, (F.get("bits", F.lit(i)) for i in range(_LONGS)))
         listed = sets.select("id", "n", fold.alias("fold"), F.posexplode("first").alias("place", "key"))
-        keys = listed.groupBy("key").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("size"))
-        keys = scratch.write(keys.where("size > 1").select("key", "id"))
-        heads = scratch.write(listed.join(broadcast_if_small(keys), ["key", "id"]))
+        # The earliest set of every list that has more than one.
+        heads = scratch.write(listed.groupBy("key").agg(
+            F.min("id").alias("id"), *(F.min_by(c, "id").alias(c) for c in ("n", "fold", "place")),
+            F.count(F.lit(1)).alias("size")).where("size > 1"))
         # In the list of their first common word, two lines share nothing before their places.
         possible = F.expr(
             f"a.key = b.key and b.id < a.id and 100 * a.n >= {percent} * b.n and 100 * b.n >= {percent} * a.n and "
@@ -141,7 +142,9 @@ def remove_similar_lines(documents: DataFrame, id: str = "doc_id", text: str = "
             return _similar(_not_ruled_out(pairs, sets, percent), sets, texts, percent, scratch)
 
         matched = matches(listed, broadcast_if_small(heads, 1_000_000))
-        lists = listed.join(broadcast_if_small(keys).select("key"), "key")
+        # What is left are pairs without the earliest set, which only lists of three or more have.
+        long_lists = scratch.write(heads.where("size > 2").select("key", F.col("id").alias("head")))
+        lists = listed.join(broadcast_if_small(long_lists), "key").where("id <> head").drop("head")
         matched = matched.union(matches(lists.join(broadcast_if_small(matched), "id", "left_anti"), lists))
         firsts = sets.join(matched.withColumn("matched", F.lit(True)), "id", "left").where("copies > 1 or matched")
         firsts = scratch.write(firsts.select("words", "matched", F.struct("doc", "version", "line").alias("at")))
