@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .operators import hierarchy as H
 from .operators import summary as S
-from .operators.joins import join_sales_star
+from .operators.joins import HEADER_COLUMNS, join_clients, join_products, join_sales_star
 from .plans import analytics as A
 from .plans import models as M
 from .plans import quality as Q
@@ -43,17 +43,22 @@ def fact(src: dict[str, DataFrame]) -> DataFrame:
     return W.stage_fact_ventes(src["order_details"], src["order_headers"], LOAD_AS_OF)
 
 
-def star(src: dict[str, DataFrame], keyed: bool = False, product_columns=(),
-         client_columns=()) -> DataFrame:
-    """Star lines: fact lines matched to a known customer code and product."""
-    lines = (W.build_fact_ventes(src["order_details"], src["order_headers"], LOAD_AS_OF)
-             if keyed else fact(src))
-    suppliers = src["suppliers"] if "SupplierName" in product_columns else None
+def customer_lines(src: dict[str, DataFrame], client_columns=()) -> DataFrame:
+    """Fact lines of known customer codes, with the customer's name and country.
+
+    Customers are joined to the orders, one row each, so the lines are shuffled only once, by order.
+    """
     clients = (W.stage_dim_client(src["customers"], LOAD_AS_OF) if client_columns
                else W.client_names(src["customers"]))
-    return join_sales_star(lines, clients,
-                           W.product_attributes(src["products"], src["categories"], suppliers),
-                           product_columns, client_columns)
+    orders = join_clients(src["order_headers"].select(*HEADER_COLUMNS), clients, client_columns)
+    return W.stage_fact_ventes(src["order_details"], orders, LOAD_AS_OF, ("Client", "Pays", *client_columns))
+
+
+def star(src: dict[str, DataFrame], product_columns=(), client_columns=()) -> DataFrame:
+    """Star lines: fact lines matched to a known customer code and product."""
+    suppliers = src["suppliers"] if "SupplierName" in product_columns else None
+    return join_products(customer_lines(src, client_columns),
+                         W.product_attributes(src["products"], src["categories"], suppliers), product_columns)
 
 
 def load_summary(src):
@@ -130,7 +135,9 @@ def sales_report(spark, source_dir):
 
 # ---------------------------------------------------------------- star and summaries
 def sales_star_lines(spark, source_dir):
-    return star(sources(spark, source_dir), keyed=True).select(*STAR_COLUMNS)
+    src = sources(spark, source_dir)
+    lines = W.build_fact_ventes(src["order_details"], src["order_headers"], LOAD_AS_OF)
+    return join_sales_star(lines, W.client_names(src["customers"]), _products(src)).select(*STAR_COLUMNS)
 
 
 def monthly_sales_summary(spark, source_dir):
@@ -298,11 +305,13 @@ def reorder_alerts(spark, source_dir):
 
 
 def product_abc_classes(spark, source_dir):
-    return A.product_abc_classes(star(sources(spark, source_dir)))
+    src = sources(spark, source_dir)
+    return A.product_abc_classes(customer_lines(src), _products(src))
 
 
 def top_products_per_category(spark, source_dir):
-    return A.top_products_per_category(star(sources(spark, source_dir)), 5)
+    src = sources(spark, source_dir)
+    return A.top_products_per_category(customer_lines(src), _products(src), 5)
 
 
 def supplier_revenue(spark, source_dir):

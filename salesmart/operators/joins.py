@@ -27,9 +27,10 @@ def enrich_products(products: DataFrame, categories: DataFrame, suppliers: DataF
             .join(sups, "SupplierID", "left"))
 
 
-def join_order_lines(order_details: DataFrame, order_headers: DataFrame) -> DataFrame:
+def join_order_lines(order_details: DataFrame, order_headers: DataFrame,
+                     more_columns: tuple[str, ...] = ()) -> DataFrame:
     """Order lines with their header fields copied on; orphan lines and line-less orders vanish."""
-    headers = order_headers.select(*HEADER_COLUMNS)
+    headers = order_headers.select(*HEADER_COLUMNS, *more_columns)
     return order_details.join(headers, "OrderID", "inner")
 
 
@@ -38,20 +39,29 @@ def orphan_lines(order_details: DataFrame, order_headers: DataFrame) -> DataFram
     return order_details.join(order_headers.select("OrderID"), "OrderID", "left_anti")
 
 
-def join_sales_star(fact: DataFrame, dim_client: DataFrame, dim_produit: DataFrame,
-                    product_columns: tuple[str, ...] = (),
-                    client_columns: tuple[str, ...] = ()) -> DataFrame:
-    """Fact lines joined to the customer and product dimensions on natural keys.
+def join_clients(rows: DataFrame, dim_client: DataFrame, client_columns: tuple[str, ...] = ()) -> DataFrame:
+    """Rows with a known customer code, with CompanyName added as Client and Country as Pays.
 
-    Exposes CompanyName as Client, Country as Pays, ProductName as Produit and CategoryName
-    as Categorie. Lines with an unknown customer code or product vanish. Codes compare
-    exactly (binary), so lower-case or padded codes do not match.
+    Codes compare exactly (binary), so lower-case or padded codes do not match.
     """
     clients = dim_client.select("CustomerID", F.col("CompanyName").alias("Client"),
                                 F.col("Country").alias("Pays"), *client_columns)
+    return rows.join(clients, "CustomerID", "inner")
+
+
+def join_products(rows: DataFrame, dim_produit: DataFrame, product_columns: tuple[str, ...] = ()) -> DataFrame:
+    """Rows with a known product, with ProductName added as Produit and CategoryName as Categorie."""
     products = dim_produit.select("ProductID", F.col("ProductName").alias("Produit"),
                                   F.col("CategoryName").alias("Categorie"), *product_columns)
-    return fact.join(clients, "CustomerID", "inner").join(products, "ProductID", "inner")
+    return rows.join(products, "ProductID", "inner")
+
+
+def join_sales_star(fact: DataFrame, dim_client: DataFrame, dim_produit: DataFrame) -> DataFrame:
+    """Stored fact lines joined to the customer and product dimensions on natural keys.
+
+    Lines with an unknown customer code or product vanish.
+    """
+    return join_products(join_clients(fact, dim_client), dim_produit)
 
 
 def with_scalar(df: DataFrame, one_row: DataFrame) -> DataFrame:

@@ -215,9 +215,24 @@ def customer_pareto(star: DataFrame) -> DataFrame:
     return ranked.select("CustomerID", "revenue", "rank", "cumulative_share", core.alias("core"))
 
 
-def product_abc_classes(star: DataFrame) -> DataFrame:
+def _product_totals(lines: DataFrame, dim_produit: DataFrame) -> DataFrame:
+    """Revenue and quantity per known product and category.
+
+    Lines are summed before the catalogue is joined, so a product on a large share of all lines
+    is one row by then. A product listed more than once counts once for each listing.
+    """
+    sold = lines.groupBy("ProductID").agg(_revenue().alias("revenue"), F.sum("Quantite").cast("bigint").alias("quantity"))
+    listed = dim_produit.groupBy("ProductID", F.col("CategoryName").alias("Categorie")).agg(
+        F.min("ProductName").alias("Produit"), F.count(F.lit(1)).alias("_listings"))
+    return sold.join(listed, "ProductID").withColumns({
+        "revenue": (F.col("revenue") * F.col("_listings")).cast(sold.schema["revenue"].dataType),
+        "quantity": F.col("quantity") * F.col("_listings")}).drop("_listings")
+
+
+def product_abc_classes(lines: DataFrame, dim_produit: DataFrame) -> DataFrame:
     """Sold products classed A (first 80% of revenue), B (to 95%) or C."""
-    per = star.groupBy("ProductID").agg(_revenue().alias("revenue"))
+    totals = _product_totals(lines, dim_produit)
+    per = totals.groupBy("ProductID").agg(F.sum("revenue").cast(totals.schema["revenue"].dataType).alias("revenue"))
     ranked = _cumulative_share(per, "ProductID")
     total = F.col("total_revenue")
     before = F.col("_before")
@@ -275,11 +290,9 @@ def reorder_alerts(dim_produit: DataFrame) -> DataFrame:
                     *[small_integer(c).alias(c) for c in ("UnitsInStock", "UnitsOnOrder", "ReorderLevel")], F.greatest(level - stock, F.lit(0)).cast("int").alias("shortfall")))
 
 
-def top_products_per_category(star: DataFrame, k: int = 5) -> DataFrame:
+def top_products_per_category(lines: DataFrame, dim_produit: DataFrame, k: int = 5) -> DataFrame:
     """The k best-selling products of each category by revenue, ranked per product id."""
-    per = star.groupBy("Categorie", "ProductID").agg(
-        F.any_value("Produit").alias("Produit"), _revenue().alias("revenue"),
-        F.sum("Quantite").cast("bigint").alias("quantity"))
+    per = _product_totals(lines, dim_produit)
     w = Window.partitionBy("Categorie").orderBy(F.desc("revenue"), F.asc("ProductID"))
     return (per.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= k)
             .select("Categorie", "rank", "ProductID", "Produit", "revenue", "quantity"))

@@ -58,14 +58,15 @@ def stage_dim_transporteur(shippers: DataFrame, as_of: datetime) -> DataFrame:
     return stamp_dimension(shippers, as_of, DIM_TRANSPORTEUR.source_system)
 
 
-def fact_lines(order_details: DataFrame, order_headers: DataFrame) -> DataFrame:
+def fact_lines(order_details: DataFrame, order_headers: DataFrame,
+               more_columns: tuple[str, ...] = ()) -> DataFrame:
     """Order lines joined to their headers with the five derived fact columns.
 
     One row per order line whose order exists; exact repeats stay separate rows. The
     order-level Freight and its tax are repeated on every line of the order, so they are
     not additive across lines.
     """
-    joined = join_order_lines(order_details, order_headers)
+    joined = join_order_lines(order_details, order_headers, more_columns)
     derived = joined.withColumns({
         "TempsID": date_key("OrderDate"),
         "MontantVente": net_amount("Quantity", "UnitPrice", "Discount"),
@@ -77,11 +78,14 @@ def fact_lines(order_details: DataFrame, order_headers: DataFrame) -> DataFrame:
 
 
 def stage_fact_ventes(order_details: DataFrame, order_headers: DataFrame,
-                      as_of: datetime) -> DataFrame:
-    """Fact lines with the load stamp, in warehouse column names (no key yet)."""
-    lines = fact_lines(order_details, order_headers)
+                      as_of: datetime, more_columns: tuple[str, ...] = ()) -> DataFrame:
+    """Fact lines with the load stamp, in warehouse column names (no key yet).
+
+    ``more_columns`` names further columns of ``order_headers`` to carry along.
+    """
+    lines = fact_lines(order_details, order_headers, more_columns)
     stamped = stamp_fact(lines, as_of, FACT_VENTES.source_system)
-    return stamped.select(*[c for c in FACT_VENTES.names if c != FACT_VENTES.surrogate_key])
+    return stamped.select(*[c for c in FACT_VENTES.names if c != FACT_VENTES.surrogate_key], *more_columns)
 
 
 # ---------------------------------------------------------------- builders

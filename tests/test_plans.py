@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from salesmart import jobs
+from salesmart.plans import analytics as A
 
 
 def _plan(df) -> str:
@@ -32,3 +33,33 @@ def test_fact_numbering_has_no_single_partition_window(spark, sf_small):
     for i, line in enumerate(lines):
         if "SinglePartition" in line:
             assert "HashAggregate(keys=[_seq_pid" in lines[i + 1], "\n".join(lines[i - 2:i + 3])
+
+
+def _above(plan: str, leaf: str) -> list[str]:
+    """The operators above the scan whose line contains ``leaf``, from the scan upwards."""
+    lines = [(min(x for x in (line.find("+-"), line.find(":-"), len(line)) if x >= 0), line) for line in plan.splitlines()]
+    at = next(i for i, (_, line) in enumerate(lines) if "FileScan" in line and leaf in line)
+    depth, found = lines[at][0], []
+    for indent, line in reversed(lines[:at]):
+        if indent < depth:
+            depth = indent
+            found.append(line)
+    return found
+
+
+@pytest.mark.parametrize("per, shuffles", [("product", 1), ("customer", 2)])
+def test_lines_are_never_shuffled_by_customer_before_they_are_summed(spark, sf_small, per, shuffles):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        source = jobs.sources(spark, sf_small)
+        if per == "product":
+            totals = A.top_products_per_category(jobs.customer_lines(source), jobs._products(source))
+        else:
+            totals = jobs.star(source).groupBy("CustomerID").sum("MontantVente")
+        above = _above(_plan(totals), "order_details")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    first_sum = next(i for i, line in enumerate(above) if "Aggregate" in line)
+    exchanges = [line for line in above[:first_sum] if "Exchange" in line]
+    assert len(exchanges) == shuffles and not any("CustomerID" in line.split("ENSURE")[0] for line in exchanges)
