@@ -1,9 +1,9 @@
 """Find training documents that contain test items, copied, edited or paraphrased.
 
-Runs of three words (seeds) connect documents with test items. How often each seed occurs is
-counted over the whole corpus, and each item is searched by its rarer seeds. Around every seed the
-item and the passage are aligned word by word (Smith-Waterman), so replaced, added and dropped
-words lower the score without hiding the copy.
+Runs of three words (seeds) connect documents with test items. Each item is searched by all of its
+seeds, as any of them may be the only one that an edited copy keeps. Around every seed the item and
+the passage are aligned word by word (Smith-Waterman), so replaced, added and dropped words lower the
+score without hiding the copy.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ..session import Scratch, broadcast_if_small
 from .words import shingle_hashes, text_chunks, word_hashes
 
-SEED_WORDS, SEED_SHARE, BLOCK_BYTES = 3, 0.75, 32 << 20
+SEED_WORDS, BLOCK_BYTES = 3, 32 << 20
 _MATCHES = "key long, item long, score double, start long, end long"
 
 
@@ -96,7 +96,10 @@ def _align_candidates(least: float, shared):
                     size = len(items[near["item"]])
                     # Alignments that start within the block, shifted by up to half the item.
                     at = max(0, near["block"] * size - size // 2)
-                    found.append((i, near["item"], at, words[at:(near["block"] + 2) * size + size // 2], starts, ends))
+                    passage = words[at:(near["block"] + 2) * size + size // 2]
+                    # The score is at most the share of the item's words that the passage holds.
+                    if np.isin(items[near["item"]], passage).sum() / size >= least:
+                        found.append((i, near["item"], at, passage, starts, ends))
             for at in range(0, len(found), 256):
                 part = found[at:at + 256]
                 item, passage = [items[x[1]] for x in part], [x[3] for x in part]
@@ -116,8 +119,8 @@ def find_contamination(documents: DataFrame, items: DataFrame, id: str = "doc_id
     """One row per document and test item found in it: (doc_id, item_id, score, start, end).
 
     ``score`` is the alignment score over that of a full copy, at least ``least``; start and end
-    are the byte positions of the best aligned passage. Items of fewer than three words and null
-    texts match nothing. Items are compared in blocks of bounded size, so there may be any number.
+    are the byte positions of the best aligned passage. Copies that keep no three consecutive words of
+    the item are not found; items of fewer than three words and null texts match nothing. Items are compared in blocks of bounded size, so there may be any number.
     Every repeated document gets its own rows; repeated items are reported by each of their ids.
     """
     spark = documents.sparkSession
@@ -133,17 +136,9 @@ def find_contamination(documents: DataFrame, items: DataFrame, id: str = "doc_id
             content = _Items(texts.chunk(0) if isinstance(texts, pa.ChunkedArray) and texts.num_chunks else pa.array(texts.to_pylist(), pa.string()))
             shared = spark.sparkContext.broadcast(content)
             hits = scratch.write(keyed.select("key", "text").mapInArrow(_seed_hits(shared), "key long, seed long, place long"))
-            # One row per seed of the block.
-            counts = dict(hits.groupBy("seed").count().toPandas().itertuples(index=False))
-            total = np.array([counts.get(int(s), 0) for s in content.seed.astype(np.int64)], np.int64)
-            order = np.lexsort((total, content.item))
-            sizes = np.bincount(content.item, minlength=len(content.words))
-            rank = np.empty(len(order), np.int64)
-            rank[order] = np.arange(len(order)) - (np.cumsum(sizes) - sizes)[content.item[order]]
-            rare = rank < np.ceil(SEED_SHARE * sizes)[content.item]
             seeds = spark.createDataFrame(pa.table({
-                "seed": content.seed[rare].astype(np.int64), "item": content.item[rare], "offset": content.place[rare],
-                "size": np.array([len(w) for w in content.words], np.int64)[content.item[rare]]}))
+                "seed": content.seed.astype(np.int64), "item": content.item, "offset": content.place,
+                "size": np.array([len(w) for w in content.words], np.int64)[content.item]}))
             near = hits.join(F.broadcast(seeds), "seed").select(
                 "key", F.struct("item", F.expr("greatest(place - offset, 0) div size").alias("block")).alias("near")).distinct()
             near = scratch.write(near.groupBy("key").agg(F.collect_list("near").alias("near")))

@@ -67,6 +67,16 @@ def test_edited_test_items_are_found(spark):
     assert {r.doc_id for r in remove_contaminated(documents, items).collect()} == {3, 4, 5}
 
 
+def test_short_items_are_found_by_few_surviving_seeds(spark):
+    item = [f"word{i}" for i in range(1, 16)]
+    edited = [f"changed{i}" if i in (4, 8, 12, 15) else w for i, w in enumerate(item, 1)]
+    documents = spark.createDataFrame([(1, f"some text before {' '.join(edited)} and after"), (2, " ".join(item))], "doc_id long, text string")
+    items = spark.createDataFrame([(9, " ".join(item))], "item_id long, text string")
+    for corpus, ids in ((documents, {1, 2}), (documents.where("doc_id = 1"), {1})):
+        found = {r.doc_id: r.score for r in find_contamination(corpus, items).collect()}
+        assert set(found) == ids and found[1] == pytest.approx(19 / 30)
+
+
 def test_every_participant_is_the_assistant_once(spark):
     turns = [(1, 0, "system", "rules"), (1, 1, "ann", "hi"), (1, 2, "bo", "hello"), (1, 3, "ann", None), (1, 1, "ann", "hi"),
              (2, 1, None, "who"), (None, 5, "cy", "alone")]
