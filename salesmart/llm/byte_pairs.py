@@ -103,7 +103,8 @@ class PairEncoder:
         size = len(piece)
         width = 1 << (size - 1).bit_length()
         part = self.bytes[np.frombuffer(piece, np.uint8)].tolist()
-        none, pairs = int(NONE), self.pairs
+        # Rank times width exceeds 32 bits here, so the mark for no pair is higher than NONE.
+        none, pairs = 1 << 62, self.pairs
         tree = [none] * (2 * width)
 
         def leaf(at: int, right: int) -> int:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart.llm import fingerprints, jobs
-from salesmart.llm.byte_pairs import decode_ids, encode_texts
+from salesmart.llm.byte_pairs import decode_ids, encode_texts, encoder
 from salesmart.llm.chat import rotate_perspectives
 from salesmart.llm.decontaminate import find_contamination, remove_contaminated
 from salesmart.llm.quality import score_quality
@@ -34,6 +34,14 @@ def test_encoding_round_trip(texts):
         assert bytes(row.decoded) == (row.text or "").encode()
 
 
+def test_pieces_of_many_bytes():
+    rng, tokenizer = random.Random(5), encoding(read_ranks())
+    letters = "".join(rng.choices("etaoinshrdlu", k=40_000))
+    words = "".join(rng.choices(["straw", "berry", "token", "cabinet", "lantern", "wolves", "harvest"], k=12_000))
+    for text in (letters, words, " " * 70_000, "=-" * 35_000, "日本語" * 8_000):
+        assert encoder(read_ranks()).encode([text])[0].as_py() == tokenizer.encode_ordinary(text)
+
+
 def test_length_histogram(texts):
     lengths = [r.n_tokens for r in token_lengths(texts).collect()]
     table = length_histogram(token_lengths(texts)).collect()
