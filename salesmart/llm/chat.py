@@ -5,35 +5,42 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.sequence import assign_surrogate_key
+
 PART = 64
 
 
 def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", turn: str = "turn",
                         speaker: str = "role", text: str = "text", context: str = "system") -> DataFrame:
-    """One training example per dialogue part and participant speaking in it.
+    """One training example per dialogue part and participant of the dialogue.
 
     The participant's turns are rendered as the assistant's, all others as named users', and those
     of ``context`` stay as they are and are nobody's perspective. ``trained`` lists the character
     spans to learn from: the participant's words with their end mark.
 
-    A part holds the turns of 64 consecutive turn numbers, so long dialogues need no large group.
-    ``part`` orders the parts of a dialogue. Exact repeats of a turn count once. Where different
-    turns share a number, they follow by hash, and fill further parts when there are many. Null texts
+    A part holds 64 successive turns, so long dialogues need no large group. Every part is rendered
+    for every participant, silent ones included, and starts with all ``context`` turns of the parts
+    before it. Its own turns begin at character ``own_start``: joined from there on, parts 0 to
+    ``n_parts`` - 1 of a participant are the whole dialogue.
+
+    Exact repeats of a turn count once. Different turns that share a number follow by hash. Null texts
     are empty, turns without a number come first, and turns without a speaker are unnamed users.
     Turns without a conversation id form one dialogue.
     """
-    rows = turns.select(F.col(conversation).alias("conv"), F.coalesce(F.col(turn).cast("bigint"), F.lit(-1)).alias("turn"),
+    rows = turns.select(F.col(conversation).alias("conv"), F.col(turn).cast("bigint").alias("turn"),
                         F.col(speaker).alias("speaker"), F.coalesce(F.col(text), F.lit("")).alias("text")).distinct()
-    rows = rows.withColumns({"block": F.floor(F.col("turn") / PART), "tie": F.xxhash64("speaker", "text")})
-    crowded = rows.groupBy("conv", "turn").count().where(F.col("count") > PART).select(
-        F.col("conv").alias("_conv"), F.col("turn").alias("_turn"), F.ceil(F.col("count") / PART).alias("_pieces"))
-    rows = rows.join(crowded, F.expr("conv <=> _conv and turn = _turn"), "left")
-    # Many turns under one number are dealt to as many pieces by their hash.
-    rows = rows.withColumn("piece", F.pmod("tie", "_pieces"))
-    parts = rows.groupBy("conv", "block", "_turn", "piece").agg(
-        F.sort_array(F.collect_list(F.struct("turn", "tie", "speaker", "text"))).alias("turns"))
-    people = F.array_distinct(F.filter(F.transform("turns", lambda t: t["speaker"]), lambda s: s.isNotNull() & (s != context)))
-    views = parts.withColumn("participant", F.explode(people))
+    rows = assign_surrogate_key(rows.withColumn("tie", F.xxhash64("speaker", "text")), "number", ["conv", "turn", "tie"])
+    line = F.struct("number", "speaker", "text")
+    dialogues = rows.groupBy(F.col("conv").alias("_conv")).agg(
+        F.min("number").alias("first"), F.ceil(F.count("number") / PART).cast("int").alias("n_parts"),
+        F.collect_set(F.when(F.col("speaker") != context, F.col("speaker"))).alias("people"),
+        F.sort_array(F.collect_list(F.when(F.col("speaker") == context, line))).alias("rules"))
+    same = F.expr("conv <=> _conv")
+    parts = rows.join(dialogues.select("_conv", "first"), same).groupBy(
+        "conv", F.floor((F.col("number") - F.col("first")) / PART).cast("int").alias("part")).agg(
+        F.sort_array(F.collect_list(line)).alias("turns"))
+    views = parts.join(dialogues, same).withColumn("participant", F.explode("people"))
+    views = views.withColumn("repeated", F.filter("rules", lambda t: t["number"] < F.col("turns")[0]["number"]))
 
     def rendered(t: Column) -> Column:
         name = F.when(t["speaker"] == F.col("participant"), "assistant").when(t["speaker"] == context, "system").otherwise(
@@ -41,7 +48,7 @@ def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", turn: s
         return F.struct(F.concat(F.lit("<|start|>"), name, F.lit("\n")).alias("head"), F.concat(t["text"], F.lit("<|end|>")).alias("body"),
                         F.coalesce(t["speaker"] == F.col("participant"), F.lit(False)).alias("own"))
 
-    views = views.withColumn("pieces", F.transform("turns", rendered))
+    views = views.withColumn("pieces", F.transform(F.concat("repeated", "turns"), rendered))
     spans = F.expr("""aggregate(pieces,
         named_struct('at', 0, 'spans', cast(array() as array<struct<start:int,end:int>>)),
         (done, p) -> named_struct(
@@ -49,7 +56,8 @@ def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", turn: s
             'spans', if(p.own, concat(done.spans, array(named_struct(
                 'start', done.at + length(p.head), 'end', done.at + length(p.head) + length(p.body)))), done.spans)),
         done -> done.spans)""")
+    own_start = F.expr("aggregate(slice(pieces, 1, size(repeated)), 0, (n, p) -> n + length(p.head) + length(p.body) + 1)")
     return views.select(
-        F.col("conv").alias(conversation), F.struct("block", F.col("_turn").alias("turn"), "piece").alias("part"), "participant",
+        F.col("conv").alias(conversation), "part", "n_parts", "participant",
         F.size("turns").alias("n_turns"), F.array_join(F.transform("pieces", lambda p: F.concat(p["head"], p["body"], F.lit("\n"))), "").alias("example"),
-        spans.alias("trained"))
+        own_start.alias("own_start"), spans.alias("trained"))

@@ -95,6 +95,23 @@ def test_every_participant_is_the_assistant_once(spark):
     assert "user name=ann\nhi" in bo.example and "system\nrules" in bo.example
 
 
+def test_long_dialogues_join_from_their_parts(spark):
+    # Made-up turns, numbered in steps of 100; cy speaks only once, and the rules change midway.
+    said = [("system", "rules"), ("cy", "hi"), *((("ann", "bo")[i % 2], f"turn {i}") for i in range(150))]
+    said[70] = ("system", "new rules")
+    turns = [(1, 100 * i, who, what) for i, (who, what) in enumerate(said)] + [(2, 0, "ann", "a"), (2, 100, "bo", "b")]
+    views = rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
+    assert sorted((v.participant, v.part, v.n_turns) for v in views if v.conv_id == 2) == [("ann", 0, 2), ("bo", 0, 2)]
+    for person in ("ann", "bo", "cy"):
+        parts = sorted((v for v in views if v.conv_id == 1 and v.participant == person), key=lambda v: v.part)
+        assert [v.part for v in parts] == list(range(parts[0].n_parts)) and len(parts) == 3
+        names = {"system": "system", person: "assistant"}
+        whole = "".join(f"<|start|>{names.get(who, f'user name={who}')}\n{what}<|end|>\n" for who, what in said)
+        assert "".join(v.example[v.own_start:] for v in parts) == whole
+        assert [v.example[:v.own_start].count("<|start|>system") for v in parts] == [0, 1, 2]
+        assert [v.example[s.start:s.end] for v in parts for s in v.trained] == [f"{what}<|end|>" for who, what in said if who == person]
+
+
 def test_shards_hold_every_token_in_slot_order(spark, texts, scratch):
     assert all(sorted(permute(np.arange(n), n, 5)) == list(range(n)) for n in (1, 2, 7, 1000))
     index = write_training_order(texts.coalesce(1), length=64, per_shard=10, folder=os.path.join(scratch, "shards")).collect()
