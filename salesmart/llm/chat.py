@@ -23,12 +23,15 @@ def rotate_perspectives(turns: DataFrame, conversation: str = "conv_id", turn: s
     before it. Its own turns begin at character ``own_start``: joined from there on, parts 0 to
     ``n_parts`` - 1 of a participant are the whole dialogue.
 
-    Exact repeats of a turn count once. Different turns that share a number follow by hash. Null texts
-    are empty, turns without a number come first, and turns without a speaker are unnamed users.
-    Turns without a conversation id form one dialogue.
+    Exact repeats of a turn count once where its conversation and number are known; other equal turns
+    may have been said twice and all stay. Turns that share a number follow by hash. Null texts are empty,
+    turns without a number come first, and turns without a speaker are unnamed users. Turns without a
+    conversation id form one dialogue.
     """
     rows = turns.select(F.col(conversation).alias("conv"), F.col(turn).cast("bigint").alias("turn"),
-                        F.col(speaker).alias("speaker"), F.coalesce(F.col(text), F.lit("")).alias("text")).distinct()
+                        F.col(speaker).alias("speaker"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    placed = F.col("conv").isNotNull() & F.col("turn").isNotNull()
+    rows = rows.where(placed).distinct().unionByName(rows.where(~placed))
     rows = assign_surrogate_key(rows.withColumn("tie", F.xxhash64("speaker", "text")), "number", ["conv", "turn", "tie"])
     line = F.struct("number", "speaker", "text")
     dialogues = rows.groupBy(F.col("conv").alias("_conv")).agg(

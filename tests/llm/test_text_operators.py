@@ -112,6 +112,13 @@ def test_long_dialogues_join_from_their_parts(spark):
         assert [v.example[s.start:s.end] for v in parts for s in v.trained] == [f"{what}<|end|>" for who, what in said if who == person]
 
 
+def test_equal_turns_without_a_place_all_stay(spark):
+    # Made-up turns.
+    turns = [(1, None, "ann", "ok"), (1, None, "ann", "ok"), (None, 0, "bo", "hi"), (None, 0, "bo", "hi"), (2, 0, "cy", "yes"), (2, 0, "cy", "yes")]
+    views = rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
+    assert {v.participant: (v.n_turns, len(v.trained)) for v in views} == {"ann": (2, 2), "bo": (2, 2), "cy": (1, 1)}
+
+
 def test_shards_hold_every_token_in_slot_order(spark, texts, scratch):
     assert all(sorted(permute(np.arange(n), n, 5)) == list(range(n)) for n in (1, 2, 7, 1000))
     index = write_training_order(texts.coalesce(1), length=64, per_shard=10, folder=os.path.join(scratch, "shards")).collect()
