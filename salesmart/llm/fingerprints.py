@@ -2,7 +2,8 @@
 
 Very common words (anchors) are spread evenly over natural prose and rare in menus and lists. Each
 anchor and the next three content words make one signature; a text's fingerprint is its set of
-signatures. Everything here is built from SQL functions.
+signatures. Where no common word stands, as in tables and in other languages, every word is an anchor,
+so that the signatures cover any text. Everything here is built from SQL functions.
 """
 
 from __future__ import annotations
@@ -18,18 +19,25 @@ au aux avec ce dans de des du elle en est et il la le les ne pas plus pour que q
 al como con del el es la las lo los no para por se su sus un una y
 """.split()
 _MARK = "\u0001"
+# Words after an anchor from which on every word is one, up to the next common word.
+GAP = 8
 ROWS_PER_RANGE = 1500
 
 
 def signatures(text: Column) -> Column:
-    """The sorted distinct signatures of a text; the start of the text counts as an anchor too.
+    """The sorted distinct signatures of a text.
 
-    Texts without words, null included, have none.
+    All words before the first common word, and those more than ``GAP`` words behind one, are anchors
+    themselves. Texts without words, null included, have none.
     """
     anchors = "|".join(sorted(set(ANCHORS)))
     marked = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))),
                               rf"(?<![\p{{L}}\p{{N}}])({anchors})(?:[^\p{{L}}\p{{N}}]+|$)", f"$1{_MARK}")
-    words = F.array_remove(F.split(F.concat(F.lit(_MARK), F.regexp_replace(marked, r"^[^\p{L}\p{N}]+", "")),
+    # \G goes on where the last match ended, so each further word of a stretch is marked in turn.
+    word = rf"[\p{{L}}\p{{N}}]++[^\p{{L}}\p{{N}}{_MARK}]++"
+    covered = F.regexp_replace(F.regexp_replace(marked, r"^[^\p{L}\p{N}]+", ""),
+                               rf"(?:\G|{_MARK}(?:{word}){{{GAP - 1}}}){word}(?=[\p{{L}}\p{{N}}]++(?!{_MARK}))", f"$0{_MARK}")
+    words = F.array_remove(F.split(F.concat(F.lit(_MARK), covered),
                                    rf"[^\p{{L}}\p{{N}}{_MARK}]+"), "")
 
     def content(word: Column) -> Column:

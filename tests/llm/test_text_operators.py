@@ -144,6 +144,19 @@ def test_fingerprints_of_following_documents(spark, scratch):
     assert got[51].near_next == 1.0 and 0 < got[3].near_edited < 1
 
 
+def test_texts_without_common_words_are_covered(spark):
+    # Made-up lists and sentences; each pair begins alike and differs later.
+    table = " ".join(f"item{i}" for i in range(40))
+    pairs = [("name price stock apple 3 7", "name price stock pear 4 9", 1 / 11),
+             ("Наша новая книга рассказывает про далёкие северные города", "Наша новая книга учит готовить вкусные домашние обеды", 1 / 15),
+             (f"the list: {table} end", f"the list: {table.replace('item30', 'other')} end", 32 / 38),
+             (f"{table}.", table.upper(), 1.0)]
+    rows = spark.createDataFrame(pairs, "a string, b string, wanted double")
+    found = rows.select("*", fingerprints.likeness(fingerprints.signatures(F.col("a")), fingerprints.signatures(F.col("b"))).alias("alike"))
+    for row in found.collect():
+        assert row.alike == pytest.approx(row.wanted), row
+
+
 def test_following_across_ranges(spark, monkeypatch):
     monkeypatch.setattr(fingerprints, "ROWS_PER_RANGE", 3)
     rows = [(i * i, f"text {i}") for i in range(40)]
