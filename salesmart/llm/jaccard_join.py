@@ -96,7 +96,8 @@ def _postings(size: int, percent: int, boundary: int, shared):
                     a, b = np.triu_indices(len(first), 1)
                     keys.append(mix(first[a] * np.uint64(3) + mix(first[b])))
                     places.append(a)
-                if 100 * n >= percent * boundary or n == 1:
+                # Sets this small may be linked by one common shingle.
+                if 100 * n >= percent * boundary or percent * n <= 100:
                     single = first[:_first(n, percent, 1)]
                     keys.append(single)
                     places.append(np.arange(len(single)))

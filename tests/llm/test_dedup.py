@@ -95,3 +95,9 @@ def test_repeated_bytes(spark):
 @pytest.mark.parametrize("operator", [link_similar_texts, keep_one_per_class, remove_similar_lines, remove_repeats])
 def test_empty_table(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_one_common_shingle_links_small_sets(spark):
+    texts = [(1, "a b c d e"), (2, "a b c d e f"), (3, " ".join(f"w{i}" for i in range(60)))]
+    found = link_similar_texts(spark.createDataFrame(texts, "doc_id long, text string"), percent=50).collect()
+    assert {r.doc_id: r.component_id for r in found} == {1: 1, 2: 1, 3: 3}
