@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import (byte_pairs, chat, decontaminate, fingerprints, jaccard_join, line_dedup, quality, repeats,
-               token_counts, training_order)
+               token_counts, training_order, whitening)
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -92,3 +92,15 @@ def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
                        fingerprints.fingerprint(F.col("found_edited")).alias("edited_fingerprint"),
                        fingerprints.likeness(F.col("found"), F.col("found_edited")).alias("near_edited"),
                        fingerprints.likeness(F.col("found"), F.col("found_next")).alias("near_next"))
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every embedding along the eight leading components of all embeddings, one row per component.
+
+    ``deviation`` is null where it exceeds a long; ``deviation_exact`` always holds it.
+    """
+    rows = whitening.whiten(_table(spark, source_dir, "embeddings"), "embedding", 8)
+    parts = F.posexplode(F.arrays_zip("whitened", "explained")).alias("at", "part")
+    return rows.select("vec_id", "n", "deviation", "identity_error", parts).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", F.col("deviation").try_cast("bigint").alias("deviation"),
+        "part.whitened", "part.explained", "identity_error", F.col("deviation").alias("deviation_exact"))
