@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import (byte_pairs, chat, decontaminate, fingerprints, jaccard_join, line_dedup, quality, repeats,
+from . import (byte_pairs, chat, decontaminate, fingerprints, jaccard_join, licenses, line_dedup, quality, repeats,
                token_counts, training_order, whitening)
 
 
@@ -104,3 +104,10 @@ def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     return rows.select("vec_id", "n", "deviation", "identity_error", parts).select(
         "vec_id", (F.col("at") + 1).alias("component"), "n", F.col("deviation").try_cast("bigint").alias("deviation"),
         "part.whitened", "part.explained", "identity_error", F.col("deviation").alias("deviation_exact"))
+
+
+def license_mentions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licenses that each document names or whose notice it holds."""
+    documents = _table(spark, source_dir, "documents").select("doc_id", "text")
+    return licenses.scan_licenses(documents).select("doc_id", "n_words", "n_base", "first_word", "last_word",
+                                                    "base_labels", "labels", "score")
