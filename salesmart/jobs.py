@@ -20,13 +20,18 @@ from .operators import hierarchy as H
 from .operators import summary as S
 from .operators.joins import HEADER_COLUMNS, join_clients, join_products, join_sales_star
 from .plans import analytics as A
+from .plans import charges as C
 from .plans import models as M
 from .plans import quality as Q
 from .plans import refresh as R
+from .plans import stock as K
 from .plans import warehouse as W
+from .plans.accounts import link_accounts
+from .plans.quarantine import load_with_quarantine, read_quarantine
 from .plans.report import STAR_COLUMNS, deliver_report, sales_report_from_store
 from .session import scratch_path
-from .sources.store import read_sources
+from .sources.store import read_source, read_sources, read_warehouse, write_dimension
+from .sources.versions import VersionedStore
 from .streaming import fact_stream as ST
 
 LOAD_AS_OF = datetime(2024, 6, 15, 12, 0, 0)
@@ -133,6 +138,24 @@ def sales_report(spark, source_dir):
     return deliver_report(sales_report_from_store(spark, store), f"{store}/report")
 
 
+def quarantine_order_lines(spark, source_dir):
+    """Load the fact from the good lines and return the bad ones as stored in the quarantine."""
+    src, store = sources(spark, source_dir), VersionedStore(spark, scratch_path(spark, "warehouse"))
+    version = load_with_quarantine(src["order_details"], src["order_headers"], store, LOAD_AS_OF)
+    return read_quarantine(store, version)
+
+
+def load_dim_temps(spark, source_dir):
+    """Write the calendar dimension, replacing the previous one, and return it as stored."""
+    target = scratch_path(spark, "warehouse")
+    write_dimension(W.build_dim_temps(sources(spark, source_dir)["order_headers"]), target, "Dim_Temps")
+    return read_warehouse(spark, target, "Dim_Temps")
+
+
+def profile_sources(spark, source_dir):
+    return Q.profile_sources(sources(spark, source_dir))
+
+
 # ---------------------------------------------------------------- star and summaries
 def sales_star_lines(spark, source_dir):
     src = sources(spark, source_dir)
@@ -241,7 +264,20 @@ def approx_order_value_quantiles(spark, source_dir):
     return A.approx_order_value_quantiles(_orders(sources(spark, source_dir)))
 
 
+def fulfilment_lead_time(spark, source_dir):
+    src = sources(spark, source_dir)
+    return A.fulfilment_lead_time(src["order_headers"], src["shippers"])
+
+
 # ---------------------------------------------------------------- customers
+def link_customer_accounts(spark, source_dir):
+    return link_accounts(sources(spark, source_dir)["customers"])
+
+
+def repeat_purchase_interval(spark, source_dir):
+    return A.repeat_purchase_interval(star(sources(spark, source_dir)))
+
+
 def customer_lifetime(spark, source_dir):
     return A.customer_lifetime(star(sources(spark, source_dir)))
 
@@ -343,7 +379,34 @@ def product_pairs(spark, source_dir):
     return A.product_pairs(fact(sources(spark, source_dir)), 0.001)
 
 
+def freight_by_product(spark, source_dir):
+    return C.freight_by_product(fact(sources(spark, source_dir)))
+
+
+def stock_cover(spark, source_dir):
+    src = sources(spark, source_dir)
+    return K.stock_cover(src["products"], fact(src), AS_OF_DAY, 90)
+
+
+def allocate_stock(spark, source_dir):
+    src = sources(spark, source_dir)
+    return K.allocate_stock(src["products"], src["order_details"], src["order_headers"])
+
+
+def audit_charged_prices(spark, source_dir):
+    return C.audit_charged_prices(fact(sources(spark, source_dir)), read_source(spark, source_dir, "product_prices"))
+
+
+def convert_sales_to_euro(spark, source_dir):
+    return C.convert_to_euro(fact(sources(spark, source_dir)), read_source(spark, source_dir, "order_currencies"),
+                             read_source(spark, source_dir, "exchange_rates"))
+
+
 # ---------------------------------------------------------------- time and geography
+def revenue_change_drivers(spark, source_dir):
+    return A.revenue_change_drivers(star(sources(spark, source_dir)))
+
+
 def revenue_by_country_year(spark, source_dir):
     return A.revenue_by_country_year(star(sources(spark, source_dir)))
 

@@ -15,7 +15,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.expressions import (FREIGHT_TAX_THRESHOLD, date_of_key, date_literal, delivery_delay, freight_tax,
+from ..functions.expressions import (FREIGHT_TAX_THRESHOLD, date_of_key, date_literal, delivery_delay, floored_days, freight_tax,
                                      gross_amount, is_delivered, date_key, month_start, small_integer,
                                      net_amount, rounded_discount, safe_ratio, year_of_key)
 from ..operators.joins import with_scalar
@@ -91,6 +91,21 @@ def delivery_delay_distribution(orders: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).cast("bigint").alias("orders")))
 
 
+def fulfilment_lead_time(order_headers: DataFrame, shippers: DataFrame) -> DataFrame:
+    """Per carrier and order month, how many orders took how many whole days from order to shipment.
+
+    Days are floored, so an hour before the order is -1. Orders without lines count too; an unknown
+    carrier has no name.
+    """
+    shipped = order_headers.where("OrderDate is not null and ShippedDate is not null").groupBy(
+        F.col("ShipVia").alias("ShipperID"), month_start("OrderDate").alias("month_start"),
+        floored_days("OrderDate", "ShippedDate").alias("lead_days")).agg(F.count(F.lit(1)).alias("orders"))
+    total = F.sum("orders").over(Window.partitionBy("ShipperID", "month_start"))
+    return shipped.withColumn("share", F.col("orders") / total).join(
+        F.broadcast(shippers.select("ShipperID", "CompanyName")), "ShipperID", "left").select(
+        "ShipperID", "CompanyName", "month_start", "lead_days", "orders", "share")
+
+
 def late_orders_by_month(orders: DataFrame) -> DataFrame:
     """Per order month: orders, delivered, late and late rate."""
     per = orders.groupBy(month_start(order_day()).alias("month_start")).agg(
@@ -173,6 +188,19 @@ def customer_cohort_retention(star: DataFrame) -> DataFrame:
         safe_ratio(F.col("active"), F.col("cohort_size")).alias("retention"))
 
 
+def repeat_purchase_interval(star: DataFrame) -> DataFrame:
+    """Median and mean days between an account's consecutive order days.
+
+    Several orders on one day count once. Accounts with a single order day have no interval and no
+    row. Lines without an order day don't count.
+    """
+    days = star.where("TempsID is not null").select("CustomerID", order_day().alias("day")).distinct()
+    before = F.lag("day").over(Window.partitionBy("CustomerID").orderBy("day"))
+    gaps = days.select("CustomerID", F.date_diff("day", before).alias("gap")).where("gap is not null")
+    return gaps.groupBy("CustomerID").agg(F.count(F.lit(1)).alias("intervals"), F.median("gap").alias("median_days"),
+                                          F.avg("gap").alias("mean_days"))
+
+
 def customer_rfm(star: DataFrame, as_of: date) -> DataFrame:
     """Recency, frequency and monetary value per account, with 1-5 scores by rank.
 
@@ -463,6 +491,41 @@ def yearly_revenue_growth(star: DataFrame) -> DataFrame:
     return filled.withColumn("growth", safe_ratio(F.col("revenue") - prev, prev))
 
 
+def revenue_change_drivers(star: DataFrame) -> DataFrame:
+    """Each year's change in revenue, split into new and lost products, quantities and prices.
+
+    One row per calendar year after the first one with sales, gaps included. A product sold in both
+    years contributes its change in quantity at last year's mean price as volume, the rest as price,
+    so the four parts add up to the change. Lines without an order day are left out.
+
+    Every product and year counts once as this year and once as the year before the next, so both
+    sides meet in one aggregation instead of a self-join.
+    """
+    dated = star.where("TempsID is not null").withColumn("year", year_of_key("TempsID"))
+    sold = dated.groupBy("ProductID", "year").agg(F.sum("MontantVente").alias("r"), F.sum("Quantite").alias("q"))
+    sides = F.explode(F.array(F.struct("year", F.lit(True).alias("now")), F.struct((F.col("year") + 1).alias("year"), F.lit(False).alias("now"))))
+    now, before = F.col("side.now"), ~F.col("side.now")
+    per = sold.select("ProductID", "r", "q", sides.alias("side")).groupBy("ProductID", "side.year").agg(
+        *(F.sum(F.when(side, F.col(c))).alias(f"{c}{n}") for n, side in ((1, now), (0, before)) for c in ("r", "q")),
+        F.bool_or(now).alias("now"), F.bool_or(before).alias("before"))
+    volume = F.when(F.col("now") & F.col("before") & (F.col("q0") != 0),
+                    (F.col("q1") - F.col("q0")) * F.col("r0").cast("double") / F.col("q0"))
+    parts = {"previous_revenue": F.sum("r0"), "revenue": F.sum("r1"), "new_products": F.sum(F.when(~F.col("before"), F.col("r1"))),
+             "lost_products": -F.sum(F.when(~F.col("now"), F.col("r0")))}
+    yearly = per.groupBy("year").agg(
+        *(F.coalesce(total, F.lit(0)).cast(MONEY_SUM).alias(name) for name, total in parts.items()),
+        F.coalesce(F.sum(volume), F.lit(0.0)).alias("volume_effect"), F.bool_or("now").alias("now"))
+    # One row per calendar year: they fit into one map, and the years between are read from it.
+    names = [*parts, "volume_effect"]
+    years = yearly.agg(F.min("year").alias("lo"), F.max(F.when(F.col("now"), F.col("year"))).alias("hi"),
+                       F.map_from_entries(F.collect_list(F.struct("year", F.struct(*names)))).alias("found"))
+    filled = years.where("hi > lo").select(F.explode(F.sequence(F.col("lo") + 1, "hi")).alias("year"), "found").select(
+        F.col("year").cast("int").alias("year"), F.try_element_at("found", F.col("year")).alias("y")).select("year", "y.*").fillna(0)
+    known = F.col("new_products") + F.col("lost_products")
+    change = (F.col("revenue") - F.col("previous_revenue") - known).cast("double")
+    return filled.withColumn("price_effect", change - F.col("volume_effect"))
+
+
 def revenue_cube(star: DataFrame) -> DataFrame:
     """Revenue and lines for all eight groupings of (year, country, category).
 

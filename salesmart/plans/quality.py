@@ -86,3 +86,32 @@ def referential_integrity_report(src: dict[str, DataFrame]) -> DataFrame:
                        F.lit(0)).cast("bigint").alias("dangling"),
         ).select(F.lit(relation).alias("relation"), "rows", "nulls", "dangling"))
     return union_all(frames)
+
+
+def profile_table(df: DataFrame, table: str) -> DataFrame:
+    """One row per column: rows, NULLs, distinct values, rows of the most frequent one, longest text.
+
+    Rows are first counted per column and value, so a value that fills a third of the table is one
+    row per task, and no value is ever held in a list. Text compares exactly; an empty table has a
+    row per column too.
+    """
+    schema = df.schema.fields
+    held = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.col(f.name).cast("string").alias("value")) for i, f in enumerate(schema)]))
+    counts = df.select(held.alias("c")).groupBy("c.i", "c.value").agg(F.count(F.lit(1)).alias("n"))
+    known = F.col("value").isNotNull()
+    found = counts.groupBy("i").agg(
+        F.sum("n").alias("rows_count"), F.coalesce(F.sum(F.when(~known, F.col("n"))), F.lit(0)).alias("nulls"),
+        F.count_if(known).alias("distinct_values"), F.coalesce(F.max(F.when(known, F.col("n"))), F.lit(0)).alias("top_count"),
+        F.max(F.char_length("value")).alias("longest"))
+    names = [F.struct(F.lit(i).alias("i"), F.lit(f.name).alias("column_name"), F.lit(f.dataType.typeName() == "string").alias("text"))
+             for i, f in enumerate(schema)]
+    columns = df.sparkSession.range(1).select(F.inline(F.array(*names)))
+    return columns.join(found, "i", "left").select(
+        F.lit(table).alias("table_name"), "column_name", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                                                          for c in ("rows_count", "nulls", "distinct_values", "top_count")),
+        F.when(F.col("text"), F.col("longest")).cast("int").alias("max_length"))
+
+
+def profile_sources(src: dict[str, DataFrame]) -> DataFrame:
+    """Profile every column of the source tables before a load."""
+    return union_all([profile_table(df, table) for table, df in src.items()])

@@ -12,8 +12,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.expressions import (date_key, delivery_delay, freight_tax, is_delivered,
-                                     net_amount)
+from ..functions.expressions import (calendar_period, date_key, delivery_delay, freight_tax, is_delivered,
+                                     month_name, net_amount)
 from ..operators.conform import (conform_schema, fill_defaults, rename_columns,
                                  stamp_dimension, stamp_fact)
 from ..operators.joins import enrich_products, join_order_lines
@@ -66,7 +66,11 @@ def fact_lines(order_details: DataFrame, order_headers: DataFrame,
     order-level Freight and its tax are repeated on every line of the order, so they are
     not additive across lines.
     """
-    joined = join_order_lines(order_details, order_headers, more_columns)
+    return fact_columns(join_order_lines(order_details, order_headers, more_columns))
+
+
+def fact_columns(joined: DataFrame) -> DataFrame:
+    """The derived fact columns of order lines that already carry their header fields."""
     derived = joined.withColumns({
         "TempsID": date_key("OrderDate"),
         "MontantVente": net_amount("Quantity", "UnitPrice", "Discount"),
@@ -83,7 +87,11 @@ def stage_fact_ventes(order_details: DataFrame, order_headers: DataFrame,
 
     ``more_columns`` names further columns of ``order_headers`` to carry along.
     """
-    lines = fact_lines(order_details, order_headers, more_columns)
+    return stamped_lines(fact_lines(order_details, order_headers, more_columns), as_of, more_columns)
+
+
+def stamped_lines(lines: DataFrame, as_of: datetime, more_columns: tuple[str, ...] = ()) -> DataFrame:
+    """Fact lines with the load stamp, in the order of the warehouse columns."""
     stamped = stamp_fact(lines, as_of, FACT_VENTES.source_system)
     return stamped.select(*[c for c in FACT_VENTES.names if c != FACT_VENTES.surrogate_key], *more_columns)
 
@@ -111,6 +119,19 @@ def build_fact_ventes(order_details: DataFrame, order_headers: DataFrame,
     return finish(stage_fact_ventes(order_details, order_headers, as_of), FACT_VENTES)
 
 
+def build_dim_temps(order_headers: DataFrame) -> DataFrame:
+    """The calendar that the fact's TempsID refers to: every day of all years with orders.
+
+    Its size follows the years covered, not the number of orders. No order date, no rows.
+    """
+    first, last = F.trunc(F.min("OrderDate"), "year"), F.add_months(F.trunc(F.max("OrderDate"), "year"), 12)
+    days = order_headers.agg(first.alias("first"), F.date_sub(last, 1).alias("last")).select(
+        F.explode(F.sequence("first", "last")).alias("Jour"))
+    year, month = calendar_period("Jour")
+    return days.select(date_key("Jour").alias("TempsID"), "Jour", year.alias("Annee"), F.quarter("Jour").cast("int").alias("Trimestre"),
+                       month.alias("Mois"), month_name(month).alias("NomMois"), (F.weekday("Jour") + 1).cast("int").alias("JourSemaine"))
+
+
 # ---------------------------------------------------------------- light dimensions
 def client_names(customers: DataFrame) -> DataFrame:
     """The columns of Dim_Client the reports read, without numbering the dimension."""

@@ -7,6 +7,8 @@ Spark code: same rules, written as plain SQL over the whole tables.
 
 from __future__ import annotations
 
+from .schemas import SOURCE_SCHEMAS
+
 AS_OF_TS = "TIMESTAMP '2024-06-15 12:00:00'"
 AS_OF_DATE = "DATE '2024-06-15'"
 
@@ -676,6 +678,138 @@ SELECT Categorie, month_start, lines, quantity,
        CASE WHEN listed <> 0 THEN CAST(charged AS DOUBLE) / CAST(listed AS DOUBLE) END AS price_index
 FROM per"""
 
+QUARANTINE_ORDER_LINES_SQL = """
+SELECT * FROM (
+  SELECT d.OrderID, d.ProductID, d.UnitPrice, CAST(d.Quantity AS BIGINT) AS Quantity, d.Discount,
+         list_filter([CASE WHEN h.OrderID IS NULL THEN 'header' END,
+                      CASE WHEN h.OrderID IS NOT NULL AND h.OrderDate IS NULL THEN 'OrderDate' END,
+                      CASE WHEN h.OrderID IS NOT NULL AND h.EmployeeID IS NULL THEN 'EmployeeID' END,
+                      CASE WHEN h.OrderID IS NOT NULL AND h.ShipVia IS NULL THEN 'ShipVia' END,
+                      CASE WHEN h.OrderID IS NOT NULL AND h.Freight IS NULL THEN 'Freight' END,
+                      CASE WHEN d.Quantity NOT BETWEEN -32768 AND 32767 THEN 'Quantity' END], lambda r: r IS NOT NULL) AS reasons
+  FROM order_details d LEFT JOIN order_headers h ON d.OrderID = h.OrderID)
+WHERE len(reasons) > 0"""
+
+LINK_CUSTOMER_ACCOUNTS_SQL = """
+WITH RECURSIVE held AS (
+  SELECT CustomerID, 'name' AS kind, lower(trim(CompanyName, ' ')) AS value FROM customers UNION
+  SELECT CustomerID, 'phone', lower(trim(Phone, ' ')) FROM customers UNION
+  SELECT CustomerID, 'fax', lower(trim(Fax, ' ')) FROM customers),
+links AS (
+  SELECT DISTINCT a.CustomerID AS a, b.CustomerID AS b
+  FROM held a JOIN held b ON a.kind = b.kind AND a.value = b.value AND a.value <> ''),
+reach AS (
+  SELECT CustomerID AS a, CustomerID AS b FROM customers UNION
+  SELECT r.a, l.b FROM reach r JOIN links l ON r.b = l.a),
+groups AS (SELECT a AS CustomerID, min(b) AS group_id FROM reach GROUP BY a)
+SELECT CustomerID, group_id, count(*) OVER (PARTITION BY group_id) AS accounts FROM groups"""
+
+FREIGHT_BY_PRODUCT_SQL = f"""
+WITH {FACT_LINES_CTE},
+orders AS (SELECT OrderID, sum(MontantVente) AS total, count(*) AS lines FROM fact GROUP BY OrderID),
+parts AS (
+  SELECT f.*, CASE WHEN o.total = 0 THEN 1.0::DOUBLE / o.lines ELSE f.MontantVente::DOUBLE / o.total::DOUBLE END AS part
+  FROM fact f JOIN orders o ON f.OrderID = o.OrderID)
+SELECT ProductID, CAST(sum(MontantVente) AS DECIMAL(29,4)) AS revenue,
+       sum(part * coalesce(FraisTransport, 0)::DOUBLE) AS freight, sum(part * coalesce(TaxeTransport, 0)::DOUBLE) AS freight_tax
+FROM parts GROUP BY ProductID"""
+
+REVENUE_CHANGE_DRIVERS_SQL = f"""
+{STAR_PREFIX},
+sold AS (SELECT ProductID, year(order_day) AS y, sum(MontantVente) AS r, sum(Quantite) AS q
+         FROM star WHERE order_day IS NOT NULL GROUP BY ALL),
+years AS (SELECT CAST(unnest(range(min(y) + 1, max(y) + 1)) AS INTEGER) AS year FROM sold),
+both_years AS (
+  SELECT y.year, a.r AS r1, a.q AS q1, b.r AS r0, b.q AS q0
+  FROM years y CROSS JOIN (SELECT DISTINCT ProductID FROM sold) p
+  LEFT JOIN sold a ON a.ProductID = p.ProductID AND a.y = y.year
+  LEFT JOIN sold b ON b.ProductID = p.ProductID AND b.y = y.year - 1),
+parts AS (
+  SELECT year, coalesce(sum(r0), 0) AS previous_revenue, coalesce(sum(r1), 0) AS revenue,
+         coalesce(sum(r1) FILTER (r0 IS NULL), 0) AS new_products, -coalesce(sum(r0) FILTER (r1 IS NULL), 0) AS lost_products,
+         coalesce(sum((q1 - q0) * r0::DOUBLE / q0) FILTER (q0 <> 0 AND r1 IS NOT NULL), 0) AS volume_effect
+  FROM both_years GROUP BY year)
+SELECT year, previous_revenue, revenue, new_products, lost_products, volume_effect,
+       (revenue - previous_revenue - new_products - lost_products)::DOUBLE - volume_effect AS price_effect
+FROM parts"""
+
+REPEAT_PURCHASE_INTERVAL_SQL = f"""
+{STAR_PREFIX},
+days AS (SELECT DISTINCT CustomerID, order_day FROM star WHERE order_day IS NOT NULL),
+gaps AS (SELECT CustomerID, order_day - lag(order_day) OVER (PARTITION BY CustomerID ORDER BY order_day) AS gap FROM days)
+SELECT CustomerID, count(gap) AS intervals, median(gap::DOUBLE) AS median_days, avg(gap::DOUBLE) AS mean_days
+FROM gaps WHERE gap IS NOT NULL GROUP BY CustomerID"""
+
+STOCK_COVER_SQL = f"""
+WITH {FACT_LINES_CTE},
+sold AS (SELECT ProductID, sum(Quantite) AS units FROM fact
+         WHERE CAST(OrderDate AS DATE) BETWEEN {AS_OF_DATE} - 90 AND {AS_OF_DATE} - 1 GROUP BY ProductID)
+SELECT p.ProductID, p.ProductName, CAST(coalesce(p.UnitsInStock, 0) + coalesce(p.UnitsOnOrder, 0) AS INTEGER) AS available,
+       CAST(coalesce(s.units, 0) AS BIGINT) AS units_sold,
+       CASE WHEN s.units > 0 THEN (coalesce(p.UnitsInStock, 0) + coalesce(p.UnitsOnOrder, 0)) * 90.0::DOUBLE / s.units END AS cover_days
+FROM products p LEFT JOIN sold s ON p.ProductID = s.ProductID WHERE NOT p.Discontinued"""
+
+FULFILMENT_LEAD_TIME_SQL = """
+WITH shipped AS (
+  SELECT ShipVia AS ShipperID, CAST(date_trunc('month', OrderDate) AS DATE) AS month_start,
+         CAST(floor(date_diff('microsecond', OrderDate, ShippedDate) / 86400000000.0) AS INTEGER) AS lead_days, count(*) AS orders
+  FROM order_headers WHERE OrderDate IS NOT NULL AND ShippedDate IS NOT NULL GROUP BY ALL)
+SELECT o.ShipperID, s.CompanyName, month_start, lead_days, orders,
+       orders::DOUBLE / sum(orders) OVER (PARTITION BY o.ShipperID, month_start) AS share
+FROM shipped o LEFT JOIN shippers s ON o.ShipperID = s.ShipperID"""
+
+CONVERT_SALES_TO_EURO_SQL = f"""
+WITH {FACT_LINES_CTE},
+lines AS (
+  SELECT f.OrderID, f.ProductID, f.TempsID, f.MontantVente, f.FraisTransport, coalesce(c.Currency, 'EUR') AS Currency,
+         CAST(f.OrderDate AS DATE) AS order_day
+  FROM fact f LEFT JOIN order_currencies c ON f.OrderID = c.OrderID),
+rates AS (SELECT DISTINCT Currency, RateDate, EuroRate FROM exchange_rates),
+priced AS (
+  SELECT l.*, r.RateDate, CASE WHEN l.Currency = 'EUR' THEN 1 ELSE r.EuroRate END AS rate
+  FROM lines l ASOF LEFT JOIN rates r ON l.Currency = r.Currency AND l.order_day >= r.RateDate)
+SELECT OrderID, ProductID, TempsID, MontantVente, FraisTransport, Currency, RateDate, CAST(rate AS DECIMAL(19,6)) AS EuroRate,
+       CAST(round(MontantVente * rate, 4) AS DECIMAL(19,4)) AS MontantEuro, CAST(round(FraisTransport * rate, 4) AS DECIMAL(19,4)) AS FraisEuro
+FROM priced"""
+
+ALLOCATE_STOCK_SQL = """
+WITH waiting AS (
+  SELECT d.OrderID, d.ProductID, h.RequiredDate, d.Quantity, greatest(coalesce(p.UnitsInStock, 0), 0) AS stock,
+         sum(d.Quantity) OVER (PARTITION BY d.ProductID ORDER BY h.RequiredDate NULLS LAST, d.OrderID
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS through
+  FROM order_details d JOIN order_headers h ON d.OrderID = h.OrderID LEFT JOIN products p ON d.ProductID = p.ProductID
+  WHERE h.ShippedDate IS NULL AND d.Quantity > 0),
+served AS (SELECT *, greatest(least(stock - (through - Quantity), Quantity), 0) AS allocated FROM waiting)
+SELECT OrderID, ProductID, RequiredDate, Quantity, CAST(allocated AS INTEGER) AS allocated, CAST(Quantity - allocated AS INTEGER) AS short
+FROM served"""
+
+AUDIT_CHARGED_PRICES_SQL = f"""
+WITH {FACT_LINES_CTE},
+lines AS (SELECT OrderID, ProductID, CAST(OrderDate AS DATE) AS order_day, Quantite, PrixUnitaire FROM fact WHERE OrderDate IS NOT NULL),
+prices AS (SELECT DISTINCT ProductID, ValidFrom, UnitPrice FROM product_prices)
+SELECT l.*, p.ValidFrom AS valid_from, p.UnitPrice AS valid_price,
+       CAST(l.Quantite * (l.PrixUnitaire - p.UnitPrice) AS DECIMAL(29,4)) AS difference
+FROM lines l ASOF LEFT JOIN prices p ON l.ProductID = p.ProductID AND l.order_day >= p.ValidFrom
+WHERE p.UnitPrice IS NULL OR p.UnitPrice <> l.PrixUnitaire"""
+
+LOAD_DIM_TEMPS_SQL = f"""
+WITH days AS (
+  SELECT CAST(unnest(generate_series(date_trunc('year', min(OrderDate)),
+                                     date_trunc('year', max(OrderDate)) + INTERVAL 1 YEAR - INTERVAL 1 DAY, INTERVAL 1 DAY)) AS DATE) AS Jour
+  FROM order_headers)
+SELECT CAST(strftime(Jour, '%Y%m%d') AS INTEGER) AS TempsID, Jour, CAST(year(Jour) AS INTEGER) AS Annee,
+       CAST(quarter(Jour) AS INTEGER) AS Trimestre, CAST(month(Jour) AS INTEGER) AS Mois, {MONTH_NAMES_SQL}[month(Jour)] AS NomMois,
+       CAST(isodow(Jour) AS INTEGER) AS JourSemaine
+FROM days"""
+
+PROFILE_SOURCES_SQL = " UNION ALL ".join(f"""
+SELECT '{table}' AS table_name, '{c.name}' AS column_name, (SELECT count(*) FROM {table}) AS rows_count,
+       (SELECT count(*) FROM {table} WHERE "{c.name}" IS NULL) AS nulls, (SELECT count(DISTINCT "{c.name}") FROM {table}) AS distinct_values,
+       coalesce((SELECT max(n) FROM (SELECT count(*) AS n FROM {table} WHERE "{c.name}" IS NOT NULL GROUP BY "{c.name}")), 0) AS top_count,
+       {f'(SELECT max(length("{c.name}")) FROM {table})' if c.dataType.typeName() == "string" else "NULL"} AS max_length"""
+                                         for table, schema in SOURCE_SCHEMAS.items() for c in schema.fields)
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL per job name."""
     return {
@@ -749,4 +883,16 @@ def reference_sql() -> dict[str, str]:
         "namesake_customers": NAMESAKE_CUSTOMERS_SQL,
         "unmatched_fact_lines": UNMATCHED_FACT_LINES_SQL,
         "referential_integrity_report": REFERENTIAL_INTEGRITY_REPORT_SQL,
+        "quarantine_order_lines": QUARANTINE_ORDER_LINES_SQL,
+        "link_customer_accounts": LINK_CUSTOMER_ACCOUNTS_SQL,
+        "freight_by_product": FREIGHT_BY_PRODUCT_SQL,
+        "revenue_change_drivers": REVENUE_CHANGE_DRIVERS_SQL,
+        "repeat_purchase_interval": REPEAT_PURCHASE_INTERVAL_SQL,
+        "stock_cover": STOCK_COVER_SQL,
+        "fulfilment_lead_time": FULFILMENT_LEAD_TIME_SQL,
+        "convert_sales_to_euro": CONVERT_SALES_TO_EURO_SQL,
+        "allocate_stock": ALLOCATE_STOCK_SQL,
+        "audit_charged_prices": AUDIT_CHARGED_PRICES_SQL,
+        "load_dim_temps": LOAD_DIM_TEMPS_SQL,
+        "profile_sources": PROFILE_SOURCES_SQL,
     }

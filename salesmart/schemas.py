@@ -91,6 +91,13 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
 }
 SOURCE_TABLES = tuple(SOURCE_SCHEMAS)
 
+# Tables that only some analyses read.
+EXTRA_SCHEMAS: dict[str, T.StructType] = {
+    "order_currencies": _source(("OrderID", L), ("Currency", S)),
+    "exchange_rates": _source(("Currency", S), ("RateDate", DT), ("EuroRate", T.DecimalType(19, 6))),
+    "product_prices": _source(("ProductID", L), ("ValidFrom", DT), ("UnitPrice", MONEY)),
+}
+
 # ---------------------------------------------------------------- warehouse tables
 AUDIT = (Col("DateDebut", DT), Col("Actif", B), _s("SourceSystem", 50))
 

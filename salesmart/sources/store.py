@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..schemas import (FACT_PARTITION_COLUMN, SOURCE_SCHEMAS, WAREHOUSE_SPECS)
+from ..schemas import (EXTRA_SCHEMAS, FACT_PARTITION_COLUMN, SOURCE_SCHEMAS, WAREHOUSE_SPECS)
 
 
 @dataclass(frozen=True)
@@ -45,7 +45,7 @@ def _parquet_path(spark: SparkSession, store: Store, table: str) -> str:
 def read_source(spark: SparkSession, store: Store | str, table: str) -> DataFrame:
     """One source table with its declared schema, unfiltered."""
     store = as_store(store)
-    schema = SOURCE_SCHEMAS[table]
+    schema = SOURCE_SCHEMAS.get(table) or EXTRA_SCHEMAS[table]
     if store.is_jdbc:
         reader = spark.read.format("jdbc").option("url", store.location).option("dbtable", table)
         for key, value in store.properties.items():
@@ -117,19 +117,20 @@ def read_warehouse(spark: SparkSession, store: Store | str, name: str) -> DataFr
 
 
 # ---------------------------------------------------------------- store listing
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as that system takes it."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
+    fs, jpath = file_system(spark, path)
     return bool(fs.exists(jpath))
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
+    fs, jpath = file_system(spark, path)
     return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isDirectory())
 
 
@@ -138,7 +139,7 @@ def list_tables(spark: SparkSession, store: Store | str) -> list[str]:
     store = as_store(store)
     if store.is_jdbc:
         raise ValueError("listing is supported for Parquet stores; pass the table names")
-    fs, root = _fs(spark, store.location)
+    fs, root = file_system(spark, store.location)
     if not fs.exists(root):
         return []
     names = []

@@ -8,14 +8,14 @@ from decimal import Decimal
 
 import duckdb
 
-from salesmart.schemas import SOURCE_TABLES
+from salesmart.schemas import EXTRA_SCHEMAS, SOURCE_TABLES
 
 
 def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
-def duck(folder: str, tables=SOURCE_TABLES):
+def duck(folder: str, tables=(*SOURCE_TABLES, *EXTRA_SCHEMAS)):
     con = duckdb.connect()
     for t in tables:
         path = os.path.join(folder, f"{t}.parquet")
