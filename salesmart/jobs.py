@@ -28,6 +28,7 @@ from .plans import stock as K
 from .plans import warehouse as W
 from .plans.accounts import link_accounts
 from .plans.quarantine import load_with_quarantine, read_quarantine
+from .plans.recommendations import recommend_products
 from .plans.report import STAR_COLUMNS, deliver_report, sales_report_from_store
 from .session import scratch_path
 from .sources.store import read_source, read_sources, read_warehouse, write_dimension
@@ -274,6 +275,11 @@ def link_customer_accounts(spark, source_dir):
     return link_accounts(sources(spark, source_dir)["customers"])
 
 
+def product_recommendations(spark, source_dir):
+    src = sources(spark, source_dir)
+    return recommend_products(star(src), src["customers"], src["products"], 5)
+
+
 def repeat_purchase_interval(spark, source_dir):
     return A.repeat_purchase_interval(star(sources(spark, source_dir)))
 

@@ -20,9 +20,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from ..session import scratch_path
+from ..session import Scratch, scratch_path
 
 _PID, _IDX, _ROW_MASK = "_seq_pid", "_seq_idx", (1 << 33) - 1
 
@@ -33,32 +32,29 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def _ranged(df: DataFrame, order_by: list[Column | str], partitions: int | None) -> DataFrame:
+def _ranged(df: DataFrame, order_by: list[Column | str], partitions: int | None,
+            scratch: Scratch | None = None) -> DataFrame:
     """The rows range-partitioned and sorted on the order, written with their partition id
     and position within the partition, and read back."""
-    spark = df.sparkSession
-    path = scratch_path(spark, "sequence")
     # Range partitioning samples its input before shuffling it. With AQE the upstream
     # shuffles (the fact's join) are materialised once as query stages and read by both the
     # sampling pass and the shuffle, so only the last stage runs twice; caching the whole
     # input instead would pin it in executor storage.
-    (df.repartitionByRange(_partitions(df, partitions), *order_by)
-     .sortWithinPartitions(*order_by)
-     .withColumn(_PID, F.spark_partition_id())
-     .withColumn(_IDX, F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_MASK)))
-     .write.parquet(path))
-    schema = T.StructType(df.schema.fields + [T.StructField(_PID, T.IntegerType()),
-                                              T.StructField(_IDX, T.LongType())])
-    return spark.read.schema(schema).parquet(path)
+    placed = (df.repartitionByRange(_partitions(df, partitions), *order_by)
+              .sortWithinPartitions(*order_by)
+              .withColumn(_PID, F.spark_partition_id())
+              .withColumn(_IDX, F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_MASK))))
+    return scratch.write(placed) if scratch else materialize(placed, "sequence")
 
 
 def assign_surrogate_key(df: DataFrame, name: str, order_by: list[Column | str],
-                         partitions: int | None = None) -> DataFrame:
+                         partitions: int | None = None, scratch: Scratch | None = None) -> DataFrame:
     """Add a dense key 1..N in the given order, computed in parallel.
 
-    The order should be total up to exact repeats; repeats get consecutive numbers.
+    The order should be total up to exact repeats; repeats get consecutive numbers. With ``scratch``,
+    the sorted rows behind the result are deleted when that block ends, so write the result before.
     """
-    ranged = _ranged(df, order_by, partitions)
+    ranged = _ranged(df, order_by, partitions, scratch)
     sizes = ranged.groupBy(_PID).agg(F.count(F.lit(1)).alias("_n"))
     # One row per range partition: the only unpartitioned window here runs over this table.
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.joins import HEADER_COLUMNS
-from ..schemas import DIM_PRODUIT, FACT_VENTES, SMALLINT_RANGE, SOURCE_SCHEMAS
+from ..schemas import FACT_VENTES, SMALLINT_RANGE, SOURCE_SCHEMAS
 from ..session import Scratch
+from ..sources.store import store_table
 from ..sources.versions import Version, VersionedStore
 from .warehouse import fact_columns, finish, stamped_lines
 
@@ -50,9 +51,9 @@ def load_with_quarantine(order_details: DataFrame, order_headers: DataFrame, sto
     with Scratch(order_details.sparkSession, "order-lines") as scratch:
         lines = scratch.write(split)
         good = lines.where(F.size("reasons") == 0).drop("reasons")
-        fact = finish(stamped_lines(fact_columns(good), as_of), FACT_VENTES)
+        fact = finish(stamped_lines(fact_columns(good), as_of), FACT_VENTES, scratch=scratch)
         bad = lines.where(F.size("reasons") > 0).select(*QUARANTINE.names)
-        tables = {FACT_VENTES.name: store.write(fact, FACT_VENTES.name), TABLE: store.write(bad, TABLE)}
+        tables = {FACT_VENTES.name: store_table(fact, store.root, FACT_VENTES.name), TABLE: store.write(bad, TABLE)}
     return store.publish(as_of, tables, monotonic() - began)
 
 

@@ -20,14 +20,15 @@ from ..operators.joins import enrich_products, join_order_lines
 from ..operators.sequence import assign_surrogate_key
 from ..schemas import (DIM_CLIENT, DIM_EMPLOYE, DIM_PRODUIT, DIM_TRANSPORTEUR, FACT_VENTES,
                        TableSpec)
+from ..session import Scratch
 
 FACT_RENAMES = {"ShipVia": "ShipperID", "Quantity": "Quantite", "UnitPrice": "PrixUnitaire",
                 "Discount": "Remise", "Freight": "FraisTransport"}
 
 
-def finish(staged: DataFrame, spec: TableSpec, partitions: int | None = None) -> DataFrame:
+def finish(staged: DataFrame, spec: TableSpec, partitions: int | None = None, scratch: Scratch | None = None) -> DataFrame:
     """Number the staged rows by natural key and conform them to the declared schema."""
-    keyed = assign_surrogate_key(staged, spec.surrogate_key, list(spec.natural_key), partitions)
+    keyed = assign_surrogate_key(staged, spec.surrogate_key, list(spec.natural_key), partitions, scratch)
     return conform_schema(keyed, spec)
 
 

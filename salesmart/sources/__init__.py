@@ -1,7 +1,9 @@
 """Source tables and the warehouse store."""
 
-from .store import (Store, as_store, list_tables, path_exists, read_source, read_sources,
-                    read_warehouse, write_dimension, write_fact)
+from .files import path_exists
+from .store import (Store, as_store, list_tables, publish_tables, read_source, read_sources, read_warehouse,
+                    store_table, write_dimension, write_fact)
+from .versions import Version, VersionedStore
 
-__all__ = ["Store", "as_store", "list_tables", "path_exists", "read_source", "read_sources",
-           "read_warehouse", "write_dimension", "write_fact"]
+__all__ = ["Store", "Version", "VersionedStore", "as_store", "list_tables", "path_exists", "publish_tables", "read_source",
+           "read_sources", "read_warehouse", "store_table", "write_dimension", "write_fact"]

@@ -12,9 +12,13 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..schemas import (EXTRA_SCHEMAS, FACT_PARTITION_COLUMN, SOURCE_SCHEMAS, WAREHOUSE_SPECS)
+from .files import path_exists
+from .versions import Version, VersionedStore
+
+
+FACT_TABLE = "Fact_Ventes"
 
 
 @dataclass(frozen=True)
@@ -59,32 +63,40 @@ def read_sources(spark: SparkSession, store: Store | str, tables=None) -> dict[s
     return {t: read_source(spark, store, t) for t in (tables or SOURCE_SCHEMAS)}
 
 
-def write_dimension(df: DataFrame, store: Store | str, name: str) -> None:
-    """Full refresh of a dimension: the table is replaced, so a rerun never duplicates rows."""
-    store = as_store(store)
-    if store.is_jdbc:
-        _write_jdbc(df, store, name)
-    else:
-        df.write.mode("overwrite").parquet(store.path(name))
-
-
-def write_fact(df: DataFrame, store: Store | str, name: str = "Fact_Ventes",
-               batch_size: int = 1000) -> None:
-    """Full refresh of the fact, partitioned on disk by order year (TempsID div 10000).
+def store_table(df: DataFrame, store: Store | str, name: str, batch_size: int = 1000) -> dict[str, str]:
+    """Write a warehouse table into new folders of a Parquet store, the fact by order year.
 
-    Each task writes its own files, so no single writer handles the whole table; no
-    shuffle is added, because the keyed fact is already range-partitioned on OrderID,
-    which rises with the order date, so each task holds few years. For a JDBC store, rows
-    are sent in batches of ``batch_size``.
+    Readers don't see it before its parts are published (``VersionedStore.publish``). Each task
+    writes its own files; no shuffle is added, because the keyed fact is already range-partitioned on
+    OrderID, which rises with the order date, so each task holds few years. In a JDBC store the table
+    is replaced at once, in batches of ``batch_size`` rows, and has no parts.
     """
     store = as_store(store)
     if store.is_jdbc:
         _write_jdbc(df, store, name, batch_size)
-        return
+        return {}
+    versions = VersionedStore(df.sparkSession, store.location)
+    if name != FACT_TABLE:
+        return versions.write(df, name)
     with_year = df.withColumn(FACT_PARTITION_COLUMN, (F.col("TempsID") / 10000).cast("int"))
-    # Static overwrite: the whole table is replaced, years absent from this load included.
-    (with_year.write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy(FACT_PARTITION_COLUMN).parquet(store.path(name)))
+    return versions.write(with_year, name, FACT_PARTITION_COLUMN)
+
+
+def publish_tables(spark: SparkSession, store: Store | str, tables: dict[str, dict[str, str]], as_of="",
+                   seconds: float = 0.0) -> Version | None:
+    """Make stored tables visible to readers, all at the same moment. JDBC tables already are."""
+    store = as_store(store)
+    return None if store.is_jdbc else VersionedStore(spark, store.location).publish(as_of, tables, seconds)
+
+
+def write_dimension(df: DataFrame, store: Store | str, name: str) -> None:
+    """Full refresh of a dimension: the table is replaced, so a rerun never duplicates rows."""
+    publish_tables(df.sparkSession, store, {name: store_table(df, store, name)})
+
+
+def write_fact(df: DataFrame, store: Store | str, name: str = FACT_TABLE, batch_size: int = 1000) -> None:
+    """Full refresh of the fact; years absent from this load vanish too."""
+    publish_tables(df.sparkSession, store, {name: store_table(df, store, name, batch_size)})
 
 
 def _write_jdbc(df: DataFrame, store: Store, name: str, batch_size: int = 1000) -> None:
@@ -95,8 +107,8 @@ def _write_jdbc(df: DataFrame, store: Store, name: str, batch_size: int = 1000)
     writer.save()
 
 
-def read_warehouse(spark: SparkSession, store: Store | str, name: str) -> DataFrame:
-    """A loaded warehouse table with its declared schema (the fact's partition column dropped)."""
+def read_warehouse(spark: SparkSession, store: Store | str, name: str, version: Version | None = None) -> DataFrame:
+    """A loaded warehouse table with its declared schema, by default as of the latest version."""
     store = as_store(store)
     spec = WAREHOUSE_SPECS.get(name)
     if store.is_jdbc:
@@ -104,48 +116,17 @@ def read_warehouse(spark: SparkSession, store: Store | str, name: str) -> DataFr
         for key, value in store.properties.items():
             reader = reader.option(key, value)
         df = reader.load()
-    elif spec is not None:
-        schema = spec.schema
-        if name == "Fact_Ventes":
-            schema = T.StructType(schema.fields + [T.StructField(FACT_PARTITION_COLUMN, T.IntegerType())])
-        df = spark.read.schema(schema).parquet(store.path(name))
     else:
-        df = spark.read.parquet(store.path(name))
+        df = VersionedStore(spark, store.location).read(name, spec.schema if spec else None, version)
     if spec is None:
-        return df.drop(FACT_PARTITION_COLUMN)
+        return df
     return df.select(*[F.col(c.name).cast(c.dtype) for c in spec.columns])
 
 
-# ---------------------------------------------------------------- store listing
-def file_system(spark: SparkSession, path: str):
-    """The Hadoop file system of a path, and the path as that system takes it."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = file_system(spark, path)
-    return bool(fs.exists(jpath))
-
-
-def is_directory(spark: SparkSession, path: str) -> bool:
-    fs, jpath = file_system(spark, path)
-    return bool(fs.exists(jpath)) and bool(fs.getFileStatus(jpath).isDirectory())
-
-
 def list_tables(spark: SparkSession, store: Store | str) -> list[str]:
-    """Names of the tables present in a Parquet store (folders and ``.parquet`` files)."""
+    """Names of the tables in the latest version of a Parquet store."""
     store = as_store(store)
     if store.is_jdbc:
         raise ValueError("listing is supported for Parquet stores; pass the table names")
-    fs, root = file_system(spark, store.location)
-    if not fs.exists(root):
-        return []
-    names = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith(("_", ".")):
-            continue
-        names.append(name[:-len(".parquet")] if name.endswith(".parquet") else name)
-    return sorted(set(names))
+    latest = VersionedStore(spark, store.location).latest()
+    return sorted(latest.tables) if latest else []

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 from ..functions.expressions import date_of_key, small_integer
 from ..plans.warehouse import fact_lines
 from ..schemas import FACT_VENTES, SOURCE_SCHEMAS
-from ..sources.store import is_directory, path_exists
+from ..sources.files import is_directory, path_exists
 
 STREAM_FACT_COLUMNS = [c for c in FACT_VENTES.names if c not in ("VenteID", "DateChargement")]
 YEAR_COLUMN = "order_year"     # partitions of the incremental fact table
