@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from .vocabulary import PATTERN, parse_ranks, read_ranks
 
 NONE = np.int32((1 << 31) - 1)
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 24      # characters of the pieces whose ids a worker keeps, a few dozen for each piece's own cost
 TOGETHER = 256
 
 
@@ -48,6 +48,7 @@ class PairEncoder:
         self.known: defaultdict[str, int] = defaultdict(lambda: len(self.known))
         self.table = np.zeros(0, np.int32)
         self.starts, self.lengths = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.held = 0
 
     def pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each joined pair, NONE where the vocabulary does not hold it."""
@@ -163,11 +164,13 @@ class PairEncoder:
         self.table = np.concatenate(tables)
 
     def encode(self, texts: list[str]) -> pa.ListArray:
-        if len(self.known) > REMEMBERED:
+        if self.held > REMEMBERED:
             self.forget()
         pieces = [self.split(text) for text in texts]
         numbers = np.fromiter(map(self.known.__getitem__, chain.from_iterable(pieces)), np.int64)
-        self._learn(list(islice(self.known, len(self.starts), None)))
+        new = list(islice(self.known, len(self.starts), None))
+        self.held += sum(map(len, new)) + 40 * len(new)
+        self._learn(new)
         lengths = self.lengths[numbers]
         total = np.r_[0, np.cumsum(lengths)]
         ids = self.table[np.arange(total[-1]) + np.repeat(self.starts[numbers] - total[:-1], lengths)]
@@ -190,7 +193,7 @@ def encode_texts(documents: DataFrame, text: str = "text", ranks: bytes | None =
         coder, out, at = encoder(shared.value), [], 0
         while at < len(texts):
             part, size = [], 0
-            while at < len(texts) and size < 1 << 21:
+            while at < len(texts) and size < 1 << 18:
                 part.append(texts[at].as_py() or "")
                 size += len(part[-1])
                 at += 1

@@ -18,6 +18,7 @@ connected by then are compared with each other.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ from .words import (BUCKETS, bitmaps, bucket_batch, bucket_of, by_rarity, may_be
                     text_chunks, word_hashes)
 
 _LONGS = 16
+POSTINGS_AT_ONCE = 100_000
 
 
 def _all_shingles(column: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -82,33 +84,38 @@ def _list_length(frequency: np.ndarray, percent: int) -> float:
 
 
 def _postings(size: int, percent: int, boundary: int, shared):
+    def keys_of(found: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The search keys of one ordered set, each with its place in the set."""
+        n, first = len(found), found[:_first(len(found), percent, 2)]
+        if n < boundary:
+            a, b = np.triu_indices(len(first), 1)
+            yield mix(first[a] * np.uint64(3) + mix(first[b])), a
+        # Sets this small may be linked by one common shingle.
+        if 100 * n >= percent * boundary or percent * n <= 100:
+            single = first[:_first(n, percent, 1)]
+            yield single, np.arange(len(single))
+
+    def packed(rows: list[tuple]) -> pa.RecordBatch:
+        keys, ids, sizes, places = zip(*rows)
+        lengths = [len(k) for k in keys]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.concatenate(keys).astype(np.int64)), pa.array(np.repeat(np.array(ids, np.int64), lengths)),
+             pa.array(np.repeat(np.array(sizes, np.int32), lengths)), pa.array(np.concatenate(places).astype(np.int32))],
+            ["key", "id", "n", "place"])
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("id").to_numpy()
-            keys, rows, sizes, places = [], [], [], []
+            ids, rows, held = batch.column("id").to_numpy(), [], 0
             for row, found in _all_shingles(batch.column("text"), size):
                 found = np.unique(by_rarity(found, shared.value)) if len(found) else found
-                n = len(found)
-                if not n:
-                    continue
-                first = found[:_first(n, percent, 2)]
-                if n < boundary:
-                    a, b = np.triu_indices(len(first), 1)
-                    keys.append(mix(first[a] * np.uint64(3) + mix(first[b])))
-                    places.append(a)
-                # Sets this small may be linked by one common shingle.
-                if 100 * n >= percent * boundary or percent * n <= 100:
-                    single = first[:_first(n, percent, 1)]
-                    keys.append(single)
-                    places.append(np.arange(len(single)))
-                added = sum(map(len, keys)) - sum(map(len, rows))
-                rows.append(np.full(added, ids[row]))
-                sizes.append(np.full(added, n))
-            if keys:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(c).astype(t)) for c, t in
-                     ((keys, np.int64), (rows, np.int64), (sizes, np.int32), (places, np.int32))],
-                    ["key", "id", "n", "place"])
+                for keys, places in keys_of(found) if len(found) else ():
+                    rows.append((keys, ids[row], len(found), places))
+                    held += len(keys)
+                if held > POSTINGS_AT_ONCE:
+                    yield packed(rows)
+                    rows, held = [], 0
+            if rows:
+                yield packed(rows)
     return scan
 
 
@@ -116,15 +123,15 @@ def _shingles(size: int):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("id")
-            found = [x for _, x in _sets(batch.column("text"), size)]
-            for at in range(0, len(found), 500):
-                part = found[at:at + 500]
+            sets, at = (found for _, found in _sets(batch.column("text"), size)), 0
+            while part := list(islice(sets, 200)):
                 sizes, whole = np.array([len(x) for x in part]), np.concatenate(part)
                 yield pa.RecordBatch.from_arrays(
                     [ids.slice(at, len(part)), pa.array(sizes.astype(np.int32)),
                      bitmaps(whole, np.repeat(np.arange(len(part)), sizes), len(part), _LONGS),
                      pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)], pa.int32()), pa.array(whole.astype(np.int64)))],
                     ["id", "n", "bits", "shingles"])
+                at += len(part)
     return scan
 
 

@@ -20,9 +20,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,7 +32,6 @@ from .words import mix, powers, running_hash, text_chunks
 SPREAD = 256
 _SLICE_BITS = 20
 _RANGE = "key long, x long, lo long, hi long, open boolean, core long, hull long"
-_SPANS = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
 
 
 def _anchors(hashes: np.ndarray) -> np.ndarray:
@@ -69,7 +68,7 @@ def _first_ranges(window: int, size: int):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column("key").to_numpy()
-            for row, data, offsets in text_chunks(batch.column("text"), 1 << _SLICE_BITS):
+            for row, data, offsets in text_chunks(batch.column("text")):
                 if len(data) < window:
                     continue
                 total, down = running_hash(data), powers(len(data) + 1)[1]
@@ -148,35 +147,35 @@ def repeated_spans(texts: DataFrame, window: int = 400) -> DataFrame:
             ranges = scratch.write(texts.join(broadcast_if_small(left, 500_000), "key")
                                    .mapInArrow(_split_ranges(window, size, finer), _RANGE))
         spans = found[0].unionByName(found[1]).unionByName(found[2]).distinct()
-        # A text holds a bounded number of spans, so one text's spans fit a task.
-        spans = spans.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
-        return scratch.write(spans.select("key", _merged("spans").alias("spans")), keep=True)
-
-
-@F.pandas_udf(_SPANS)
-def _merged(spans: pd.Series) -> pd.Series:
-    def merge(items) -> list[dict]:
-        out: list[dict] = []
-        for item in items:
-            if out and item["start"] <= out[-1]["end"]:
-                out[-1]["end"] = max(out[-1]["end"], item["end"])
-            else:
-                out.append({"start": item["start"], "end": item["end"]})
-        return out
-
-    return spans.map(merge)
-
-
-@F.pandas_udf(T.BinaryType())
-def _without(text: pd.Series, spans: pd.Series) -> pd.Series:
-    def cut(data: str, parts) -> bytes:
-        data, at, kept = data.encode(), 0, []
-        for part in parts if parts is not None else ():
-            kept.append(data[at:part["start"]])
-            at = part["end"]
+        return scratch.write(_merged(spans), keep=True)
+
+
+def _merged(spans: DataFrame) -> DataFrame:
+    """(key, spans) with overlapping and touching spans (key, start, end) joined, in order."""
+    along = Window.partitionBy("key").orderBy("start", "end")
+    reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.coalesce(F.col("start") > reached, F.lit(True)).cast("long")
+    runs = spans.withColumn("apart", apart).withColumn("run", F.sum("apart").over(along.rowsBetween(Window.unboundedPreceding, 0)))
+    runs = runs.groupBy("key", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    # A text holds a bounded number of spans, so one text's spans fit a task.
+    return runs.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+
+
+@F.arrow_udf(T.BinaryType())
+def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    """Texts without their spans, one text in Python at a time."""
+    ends = np.cumsum(pc.fill_null(pc.list_value_length(spans), 0).to_numpy(zero_copy_only=False))
+    parts = spans.flatten()
+    start, end = (parts.field(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+
+    def cut(i: int) -> bytes:
+        data, at, kept = texts[i].as_py().encode(), 0, []
+        for j in range(ends[i - 1] if i else 0, ends[i]):
+            kept.append(data[at:start[j]])
+            at = end[j]
         return b"".join([*kept, data[at:]])
 
-    return pd.Series([cut(*pair) for pair in zip(text, spans)])
+    return pa.array((cut(i) for i in range(len(texts))), pa.binary())
 
 
 def remove_repeats(documents: DataFrame, text: str = "text", window: int = 400) -> DataFrame:

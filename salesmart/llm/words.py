@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES, CHUNK_ROWS = 1 << 18, 1000      # a task holds the working arrays of one slice of texts
 BUCKETS = 1 << 17
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True
@@ -54,7 +54,8 @@ def running_hash(data: np.ndarray, code: np.ndarray = _CODE_EXACT) -> np.ndarray
 def text_chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Consecutive slices of a text column as (first row, bytes, row offsets).
 
-    A slice ends once it holds ``limit`` bytes, so only a single longer text exceeds it.
+    A slice ends once it holds ``limit`` bytes, so only a single longer text exceeds it, or
+    ``CHUNK_ROWS`` texts.
     """
     column = pc.fill_null(pa.array(column) if not isinstance(column, pa.Array) else column, "")
     column = column.cast(pa.large_binary())
@@ -66,6 +67,7 @@ def text_chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[in
     row = 0
     while row < len(column):
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + limit, "right")) - 1)
+        end = min(end, row + CHUNK_ROWS)
         yield row, data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row]
         row = end
 
