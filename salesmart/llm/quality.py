@@ -25,7 +25,7 @@ FEATURES = 4096 + 2
 
 def features(column: pa.Array) -> Iterator[np.ndarray]:
     """Rows of log-scaled counts: byte pairs, words equal to the previous one, all words."""
-    for _, data, offsets in text_chunks(column, 1 << 20):
+    for _, data, offsets in text_chunks(column):
         pair = (data[:-1].astype(np.int64) * 37 + data[1:].astype(np.int64) * 101) % 4096
         words, _, _, at = word_hashes(data, offsets)
         again = np.r_[False, words[1:] == words[:-1]] if len(words) else np.zeros(0, bool)
