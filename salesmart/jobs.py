@@ -29,6 +29,7 @@ from .plans import warehouse as W
 from .plans.accounts import link_accounts
 from .plans.quarantine import load_with_quarantine, read_quarantine
 from .plans.recommendations import recommend_products
+from .plans.reorder import reorder_probability as reorder_chances
 from .plans.report import STAR_COLUMNS, deliver_report, sales_report_from_store
 from .session import scratch_path
 from .sources.store import read_source, read_sources, read_warehouse, write_dimension
@@ -513,6 +514,10 @@ def customer_segments(spark, source_dir):
     return M.customer_segments(star(sources(spark, source_dir)), AS_OF_DAY, k=4)
 
 
+def reorder_probability(spark, source_dir):
+    return reorder_chances(star(sources(spark, source_dir)), date(2024, 3, 15), 90)
+
+
 def late_delivery_model(spark, source_dir):
     src = sources(spark, source_dir)
     return M.late_delivery_model(src["order_details"], src["order_headers"], src["customers"])

@@ -33,6 +33,11 @@ def order_day(temps_id: str = "TempsID") -> Column:
     return date_of_key(temps_id)
 
 
+def dated(rows: DataFrame) -> DataFrame:
+    """Lines or orders with an order day. Analyses by calendar period leave the others out."""
+    return rows.where("TempsID is not null")
+
+
 # ---------------------------------------------------------------- orders
 def order_totals(order_details: DataFrame, order_headers: DataFrame) -> DataFrame:
     """One row per order with fact lines: line count, quantity and net amount, and the
@@ -108,7 +113,7 @@ def fulfilment_lead_time(order_headers: DataFrame, shippers: DataFrame) -> DataF
 
 def late_orders_by_month(orders: DataFrame) -> DataFrame:
     """Per order month: orders, delivered, late and late rate."""
-    per = orders.groupBy(month_start(order_day()).alias("month_start")).agg(
+    per = dated(orders).groupBy(month_start(order_day()).alias("month_start")).agg(
         F.count(F.lit(1)).cast("bigint").alias("orders"),
         F.count_if("EstLivree").cast("bigint").alias("delivered"),
         F.count_if(_late()).cast("bigint").alias("late"))
@@ -135,7 +140,7 @@ def order_size_distribution(orders: DataFrame) -> DataFrame:
 def approx_order_value_quantiles(orders: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per order year: exact order count and estimated median, 90th and 99th percentile of
     the order net amount."""
-    q = approx_quantiles_by(orders.withColumn("year", year_of_key("TempsID")), "year",
+    q = approx_quantiles_by(dated(orders).withColumn("year", year_of_key("TempsID")), "year",
                             "net_amount", [0.5, 0.9, 0.99], ["p50", "p90", "p99"], accuracy)
     return q.select("year", F.col("_n").alias("orders"), "p50", "p90", "p99")
 
@@ -194,7 +199,7 @@ def repeat_purchase_interval(star: DataFrame) -> DataFrame:
     Several orders on one day count once. Accounts with a single order day have no interval and no
     row. Lines without an order day don't count.
     """
-    days = star.where("TempsID is not null").select("CustomerID", order_day().alias("day")).distinct()
+    days = dated(star).select("CustomerID", order_day().alias("day")).distinct()
     before = F.lag("day").over(Window.partitionBy("CustomerID").orderBy("day"))
     gaps = days.select("CustomerID", F.date_diff("day", before).alias("gap")).where("gap is not null")
     return gaps.groupBy("CustomerID").agg(F.count(F.lit(1)).alias("intervals"), F.median("gap").alias("median_days"),
@@ -288,7 +293,7 @@ def top_customers_per_country(star: DataFrame, k: int = 3) -> DataFrame:
 
 def approx_distinct_customers_by_month(star: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct accounts buying in each order month."""
-    return approx_distinct_by(star.withColumn("month_start", month_start(order_day())),
+    return approx_distinct_by(dated(star).withColumn("month_start", month_start(order_day())),
                               "month_start", "CustomerID", "est_customers", rsd)
 
 
@@ -384,7 +389,7 @@ def category_price_index(star: DataFrame) -> DataFrame:
 
 def discontinued_product_sales(star: DataFrame) -> DataFrame:
     """Per order year: revenue, revenue of now-discontinued products and its share."""
-    per = star.groupBy(year_of_key("TempsID").alias("year")).agg(
+    per = dated(star).groupBy(year_of_key("TempsID").alias("year")).agg(
         _revenue().alias("revenue"),
         F.coalesce(F.sum(F.when(F.col("Discontinued"), F.col("MontantVente"))), F.lit(0))
          .cast(MONEY_SUM).alias("discontinued_revenue"))
@@ -429,7 +434,7 @@ def product_pairs(fact: DataFrame, min_support: float = 0.001) -> DataFrame:
 # ---------------------------------------------------------------- time and geography
 def revenue_by_country_year(star: DataFrame) -> DataFrame:
     """Per (country, order year): revenue, distinct orders and distinct accounts."""
-    return star.groupBy("Pays", year_of_key("TempsID").alias("year")).agg(
+    return dated(star).groupBy("Pays", year_of_key("TempsID").alias("year")).agg(
         _revenue().alias("revenue"),
         F.count_distinct("OrderID").cast("bigint").alias("orders"),
         F.count_distinct("CustomerID").cast("bigint").alias("customers"))
@@ -437,7 +442,7 @@ def revenue_by_country_year(star: DataFrame) -> DataFrame:
 
 def revenue_by_category_year(star: DataFrame) -> DataFrame:
     """Per (category, order year): revenue, quantity and share of the year's revenue."""
-    per = star.groupBy("Categorie", year_of_key("TempsID").alias("year")).agg(
+    per = dated(star).groupBy("Categorie", year_of_key("TempsID").alias("year")).agg(
         _revenue().alias("revenue"), F.sum("Quantite").cast("bigint").alias("quantity"))
     year_total = F.sum("revenue").over(Window.partitionBy("year"))
     return per.withColumn("share", safe_ratio(F.col("revenue"), year_total))
@@ -445,7 +450,7 @@ def revenue_by_category_year(star: DataFrame) -> DataFrame:
 
 def weekday_revenue(star: DataFrame) -> DataFrame:
     """Revenue, lines and distinct orders per ISO weekday (1 Monday .. 7 Sunday)."""
-    return star.groupBy((F.weekday(order_day()) + 1).cast("int").alias("weekday")).agg(
+    return dated(star).groupBy((F.weekday(order_day()) + 1).cast("int").alias("weekday")).agg(
         _revenue().alias("revenue"), F.count(F.lit(1)).cast("bigint").alias("lines"),
         F.count_distinct("OrderID").cast("bigint").alias("orders"))
 
@@ -501,8 +506,7 @@ def revenue_change_drivers(star: DataFrame) -> DataFrame:
     Every product and year counts once as this year and once as the year before the next, so both
     sides meet in one aggregation instead of a self-join.
     """
-    dated = star.where("TempsID is not null").withColumn("year", year_of_key("TempsID"))
-    sold = dated.groupBy("ProductID", "year").agg(F.sum("MontantVente").alias("r"), F.sum("Quantite").alias("q"))
+    sold = dated(star).withColumn("year", year_of_key("TempsID")).groupBy("ProductID", "year").agg(F.sum("MontantVente").alias("r"), F.sum("Quantite").alias("q"))
     sides = F.explode(F.array(F.struct("year", F.lit(True).alias("now")), F.struct((F.col("year") + 1).alias("year"), F.lit(False).alias("now"))))
     now, before = F.col("side.now"), ~F.col("side.now")
     per = sold.select("ProductID", "r", "q", sides.alias("side")).groupBy("ProductID", "side.year").agg(

@@ -282,7 +282,7 @@ SELECT CAST(date_trunc('month', order_day) AS DATE) AS month_start, CAST(count(*
        CAST(count(*) FILTER (WHERE EstLivree AND DelaiLivraison > 0) AS BIGINT) AS late,
        CAST(count(*) FILTER (WHERE EstLivree AND DelaiLivraison > 0) AS DOUBLE)
          / NULLIF(count(*) FILTER (WHERE EstLivree), 0) AS late_rate
-FROM orders GROUP BY 1"""
+FROM orders WHERE TempsID IS NOT NULL GROUP BY 1"""
 
 COUNTRY_DELIVERY_DELAY_SQL = ORDERS_PREFIX + """
 SELECT c.Country, CAST(count(*) AS BIGINT) AS delivered, avg(o.DelaiLivraison) AS mean_delay,
@@ -419,7 +419,7 @@ FROM fact f JOIN products p ON f.ProductID = p.ProductID GROUP BY f.ProductID"""
 DISCONTINUED_PRODUCT_SALES_SQL = STAR_PREFIX + """,
 per AS (SELECT CAST(TempsID // 10000 AS INTEGER) AS year, CAST(sum(MontantVente) AS DECIMAL(29,4)) AS revenue,
                CAST(COALESCE(sum(MontantVente) FILTER (WHERE Discontinued), 0) AS DECIMAL(29,4)) AS discontinued_revenue
-        FROM star GROUP BY 1)
+        FROM star WHERE TempsID IS NOT NULL GROUP BY 1)
 SELECT year, revenue, discontinued_revenue,
        CASE WHEN revenue <> 0 THEN CAST(discontinued_revenue AS DOUBLE) / CAST(revenue AS DOUBLE) END AS share
 FROM per"""
@@ -439,11 +439,11 @@ WHERE pa.ProductID = product_a AND pb.ProductID = product_b AND CAST(orders_both
 REVENUE_BY_COUNTRY_YEAR_SQL = STAR_PREFIX + """
 SELECT Pays, CAST(TempsID // 10000 AS INTEGER) AS year, CAST(sum(MontantVente) AS DECIMAL(29,4)) AS revenue,
        CAST(count(DISTINCT OrderID) AS BIGINT) AS orders, CAST(count(DISTINCT CustomerID) AS BIGINT) AS customers
-FROM star GROUP BY 1, 2"""
+FROM star WHERE TempsID IS NOT NULL GROUP BY 1, 2"""
 
 REVENUE_BY_CATEGORY_YEAR_SQL = STAR_PREFIX + """,
 per AS (SELECT Categorie, CAST(TempsID // 10000 AS INTEGER) AS year, CAST(sum(MontantVente) AS DECIMAL(29,4)) AS revenue,
-               CAST(sum(Quantite) AS BIGINT) AS quantity FROM star GROUP BY 1, 2)
+               CAST(sum(Quantite) AS BIGINT) AS quantity FROM star WHERE TempsID IS NOT NULL GROUP BY 1, 2)
 SELECT Categorie, year, revenue, quantity,
        CASE WHEN sum(revenue) OVER (PARTITION BY year) <> 0
             THEN CAST(revenue AS DOUBLE) / CAST(sum(revenue) OVER (PARTITION BY year) AS DOUBLE) END AS share
@@ -452,7 +452,7 @@ FROM per"""
 WEEKDAY_REVENUE_SQL = STAR_PREFIX + """
 SELECT CAST(isodow(order_day) AS INTEGER) AS weekday, CAST(sum(MontantVente) AS DECIMAL(29,4)) AS revenue,
        CAST(count(*) AS BIGINT) AS lines, CAST(count(DISTINCT OrderID) AS BIGINT) AS orders
-FROM star GROUP BY 1"""
+FROM star WHERE TempsID IS NOT NULL GROUP BY 1"""
 
 MONTHLY_REVENUE_TREND_SQL = STAR_PREFIX + """,
 per AS (SELECT CAST(date_trunc('month', order_day) AS DATE) AS month_start, sum(MontantVente) AS revenue FROM star GROUP BY 1),
@@ -585,7 +585,7 @@ FROM fact"""
 STREAMING_DAILY_REVENUE_SQL = "WITH " + FACT_LINES_CTE + """
 SELECT CAST(OrderDate AS DATE) AS order_day, CAST(sum(MontantVente) AS DECIMAL(29,4)) AS revenue,
        CAST(count(*) AS BIGINT) AS lines, CAST(count(DISTINCT OrderID) AS BIGINT) AS orders
-FROM fact GROUP BY 1"""
+FROM fact WHERE OrderDate IS NOT NULL GROUP BY 1"""
 
 CUSTOMER_REVENUE_UPSERT_SQL = "WITH " + FACT_LINES_CTE + """
 SELECT CustomerID, CAST(count(*) AS BIGINT) AS lines, CAST(count(DISTINCT OrderID) AS BIGINT) AS orders,

@@ -94,19 +94,16 @@ def _daily(fact: DataFrame) -> DataFrame:
 
 def start_daily_revenue(spark: SparkSession, fact_path: str, daily_path: str, checkpoint: str,
                         available_now: bool = True):
-    """Keep a per-order-day revenue table current from the fact stream."""
+    """Keep a per-order-day revenue table current from the fact stream; lines without a day have none."""
     schema = fact_stream_schema()
 
     def refresh_months(batch: DataFrame, batch_id: int) -> None:
         # One value per calendar month touched: bounded by the date range, not the data.
-        months = [r[0] for r in batch.select(_month_of()).distinct().collect()]
+        months = [r[0] for r in batch.where("TempsID is not null").select(_month_of()).distinct().collect()]
         if not months:
             return
-        known = [m for m in months if m is not None]
         # The year partitions prune the files; the month test keeps only touched months.
-        touched = F.col(YEAR_COLUMN).isin(sorted({m // 100 for m in known})) & _month_of().isin(known)
-        if None in months:   # lines without an order date form a group of their own
-            touched = touched | F.col("TempsID").isNull()
+        touched = F.col(YEAR_COLUMN).isin(sorted({m // 100 for m in months})) & _month_of().isin(months)
         current = spark.read.schema(schema).parquet(fact_path).filter(touched)
         # A month holds at most 31 daily rows: one file per touched month.
         (_daily(current).repartition(MONTH_COLUMN).write.mode("overwrite")
