@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from .vocabulary import PATTERN, parse_ranks, read_ranks
 
 NONE = np.int32((1 << 31) - 1)
-REMEMBERED = 1 << 24      # characters of the pieces whose ids a worker keeps, a few dozen for each piece's own cost
+REMEMBERED = 1 << 22      # characters of the pieces whose ids a worker keeps, a few dozen for each piece's own cost
 TOGETHER = 256
 
 
