@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import (byte_pairs, chat, decontaminate, fingerprints, jaccard_join, licenses, line_dedup, quality, repeats,
+from . import (byte_pairs, chat, decontaminate, jaccard_join, licenses, line_dedup, quality, repeats,
                token_counts, training_order, whitening)
 
 
@@ -72,28 +72,6 @@ def training_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     return training_order.write_training_order(_table(spark, source_dir, "documents"))
 
 
-def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fingerprints of each document, of a version with its last third replaced, and their likeness.
-
-    The last third of the characters is replaced by the beginning of the document that follows in
-    descending order of ids.
-    """
-    documents = _table(spark, source_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows, order = fingerprints.with_following(documents, "doc_id", "text")
-    n_chars = F.char_length("text")
-    cut = F.floor(n_chars / 3).cast("int")
-    rows = rows.withColumn("found", fingerprints.signatures(F.col("text")))
-    rows = rows.withColumn("found_next", F.lead("found").over(order)).where("not ghost")
-    rows = rows.select("doc_id", n_chars.cast("bigint").alias("n_chars"), "found", "found_next", F.concat(
-        F.substring("text", F.lit(1), n_chars - cut), F.substring("following", F.lit(1), cut)).alias("edited"))
-    rows = rows.withColumn("found_edited", fingerprints.signatures(F.col("edited")))
-    return rows.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-                       fingerprints.fingerprint(F.col("found")).alias("fingerprint"),
-                       fingerprints.fingerprint(F.col("found_edited")).alias("edited_fingerprint"),
-                       fingerprints.likeness(F.col("found"), F.col("found_edited")).alias("near_edited"),
-                       fingerprints.likeness(F.col("found"), F.col("found_next")).alias("near_next"))
-
-
 def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every embedding along the eight leading components of all embeddings, one row per component.
 

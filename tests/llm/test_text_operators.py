@@ -131,19 +131,6 @@ def test_shards_hold_every_token_in_slot_order(spark, texts, scratch):
     assert joined[:len(stream)].tolist() == stream and set(joined[len(stream):]) <= {END_OF_TEXT}
 
 
-def test_fingerprints_of_following_documents(spark, scratch):
-    rows = [(i, f"the cat{i} sat on a mat{i} with some friends of mine number {i} " * 3) for i in range(12)] + [(50, None), (51, "")]
-    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
-    got = {r.doc_id: r for r in jobs.document_fingerprints(spark, scratch).collect()}
-    ordered = sorted(((i, t or "") for i, t in rows), reverse=True)
-    for (i, text), (_, following) in zip(ordered, ordered[1:] + ordered[:1]):
-        cut = len(text) // 3
-        edited = text[:len(text) - cut] + following[:cut]
-        want = spark.range(1).select(F.sha2(F.lit(edited), 256)).first()[0]
-        assert got[i].edited_sha256 == want and got[i].n_chars == len(text)
-    assert got[51].near_next == 1.0 and 0 < got[3].near_edited < 1
-
-
 def test_texts_without_common_words_are_covered(spark):
     # Made-up lists and sentences; each pair begins alike and differs later.
     table = " ".join(f"item{i}" for i in range(40))
