@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from salesmart.llm import fingerprints, jobs
 from salesmart.llm.byte_pairs import decode_ids, encode_texts, encoder
 from salesmart.llm.chat import rotate_perspectives
-from salesmart.llm.decontaminate import find_contamination, remove_contaminated
+from salesmart.llm.decontaminate import align, find_contamination, remove_contaminated
 from salesmart.llm.quality import score_quality
 from salesmart.llm.token_counts import length_histogram, token_lengths, totals_at
 from salesmart.llm.training_order import END_OF_TEXT, permute, write_training_order
@@ -85,6 +85,40 @@ def test_short_items_are_found_by_few_surviving_seeds(spark):
         assert set(found) == ids and found[1] == pytest.approx(19 / 30)
 
 
+def test_every_alignment_is_found(spark):
+    # Made-up items and texts: copies with replaced, added and dropped words, up to the limit of the score and beyond.
+    rng = random.Random(3)
+    items = [[f"w{rng.randrange(60)}" for _ in range(rng.choice([3, 4, 9, 16, 30]))] for _ in range(25)]
+    texts = []
+    for n in range(150):
+        copy, rate = [], rng.choice([0.1, 0.3, 0.5])
+        for word in rng.choice(items):
+            edit = rng.choice("rad") if rng.random() < rate else ""
+            copy += {"": [word], "r": ["new"], "a": [word, "new"], "d": []}[edit]
+        texts.append([f"w{rng.randrange(60)}" for _ in range(rng.randrange(50))] + copy + ["end"] * rng.randrange(9))
+    texts += [[x for w in items[-1] for x in (w, "new")], ["new" if i % 3 == 2 else w for i, w in enumerate(items[-2])]]
+
+    def hashed(words):
+        return np.array([hash(w) & (1 << 62) - 1 | 1 for w in words], np.uint64)
+
+    want = {}
+    for i, item in enumerate(items):
+        scores, _ = align([hashed(item)] * len(texts), [hashed(t) for t in texts])
+        want |= {(t, i): s / 2 / len(item) for t, s in enumerate(scores) if s >= len(item)}
+    found = find_contamination(
+        spark.createDataFrame([(i, " ".join(t), "x") for i, t in enumerate(texts)], "doc_id long, text string, _key string"),
+        spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")).collect()
+    assert len(want) > 100 and {(r.doc_id, r.item_id): r.score for r in found} == pytest.approx(want)
+
+
+def test_removing_test_items_keeps_all_columns(spark):
+    documents = spark.createDataFrame([(1, "a b c d e f", 5, 6), (2, None, 7, 8), (2, "", 7, 8)], "doc_id long, text string, _key int, key int")
+    items = spark.createDataFrame([(1, "A b c d e f")], "item_id long, text string")
+    assert sorted(map(tuple, remove_contaminated(documents, items).collect()), key=str) == [(2, "", 7, 8), (2, None, 7, 8)]
+    assert remove_contaminated(documents, items.limit(0)).count() == 3
+    assert remove_contaminated(documents.limit(0), items).count() == 0
+
+
 def test_every_participant_is_the_assistant_once(spark):
     turns = [(1, 0, "system", "rules"), (1, 1, "ann", "hi"), (1, 2, "bo", "hello"), (1, 3, "ann", None), (1, 1, "ann", "hi"),
              (2, 1, None, "who"), (None, 5, "cy", "alone")]
