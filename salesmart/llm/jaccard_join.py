@@ -10,15 +10,15 @@ sets that overlap enough share shingles among their first ones:
 The size at which sets count as large is where the estimated cost of both is lowest, from the
 corpus' own set sizes and list lengths.
 
-Links are only needed up to connectivity. In each list, every member is first compared with the
-smallest one, which settles groups of copies in linear time. Only members of a list which are not
-connected by then are compared with each other.
+Links are only needed up to connectivity. In rounds, one member of each list is compared with the
+others, which settles groups of copies in linear time. Only members of a list which are not connected
+by then are compared with each other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import islice
+from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -125,41 +125,81 @@ def _shingles(size: int):
             ids = batch.column("id")
             sets, at = (found for _, found in _sets(batch.column("text"), size)), 0
             while part := list(islice(sets, 200)):
-                sizes, whole = np.array([len(x) for x in part]), np.concatenate(part)
+                ends = np.cumsum([0, *(len(x) for x in part)])
                 yield pa.RecordBatch.from_arrays(
-                    [ids.slice(at, len(part)), pa.array(sizes.astype(np.int32)),
-                     bitmaps(whole, np.repeat(np.arange(len(part)), sizes), len(part), _LONGS),
-                     pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(sizes)], pa.int32()), pa.array(whole.astype(np.int64)))],
-                    ["id", "n", "bits", "shingles"])
+                    [ids.slice(at, len(part)),
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(part).astype(np.int64)))],
+                    ["id", "shingles"])
                 at += len(part)
     return scan
 
 
 def _bits(size: int):
+    """Bitmaps of one length, to compare within a join."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _shingles(size)(batches):
-            yield batch.select(["id", "bits"])
+        for batch in batches:
+            ids = batch.column("id")
+            sets, at = (found for _, found in _sets(batch.column("text"), size)), 0
+            while part := list(islice(sets, 200)):
+                owner = np.repeat(np.arange(len(part)), [len(x) for x in part])
+                yield pa.RecordBatch.from_arrays([ids.slice(at, len(part)), bitmaps(np.concatenate(part), owner, len(part), _LONGS)],
+                                                 ["id", "bits"])
+                at += len(part)
     return scan
 
 
+def _parities(size: int):
+    """Bitmaps that grow with the sets: each bit tells whether an odd number of shingles falls on it."""
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, maps = [], []
+            for _, found in _sets(batch.column("text"), size):
+                width = max(64, 1 << (2 * len(found)).bit_length())
+                odd = np.bincount((found & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
+                sizes.append(len(found))
+                maps.append(np.packbits(odd.astype(bool)).view(np.int64))
+            if maps:
+                ends = np.cumsum([0, *map(len, maps)])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("id"), pa.array(sizes, pa.int32()),
+                     pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(maps)))], ["id", "n", "odd"])
+    return scan
+
+
+# Halving a bitmap of parities by exclusive or gives that of half the width. Sets that may be similar
+# differ in width by a factor of two at most. Every differing bit stands for a shingle that one set lacks.
+_HALF = "zip_with(slice({0}, 1, size({0}) div 2), slice({0}, size({0}) div 2 + 1, size({0}) div 2), (x, y) -> x ^ y)"
+_DIFFERING = ("aggregate(zip_with(if(size(odd_a) > size(odd_b), " + _HALF.format("odd_a") + ", odd_a), if(size(odd_b) > size(odd_a), "
+              + _HALF.format("odd_b") + ", odd_b), (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + coalesce(x, 0))")
+
+
+def _of_pairs(pairs: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
+    """The texts that occur in pairs, once each."""
+    needed = scratch.write(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+    return texts.join(broadcast_if_small(needed), "id").dropDuplicates(["id"])
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int, scratch: Scratch) -> DataFrame:
     """The pairs (a, b) whose whole shingle sets are similar enough."""
     pairs = scratch.write(pairs)
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = scratch.write(texts.join(broadcast_if_small(scratch.write(needed)), "id").dropDuplicates(["id"])
-                         .mapInArrow(_shingles(size), "id long, n int, bits array<long>, shingles array<long>"))
     # Most candidates are ruled out by bitmaps, which are far smaller than the sets.
-    bits = broadcast_if_small(sets.select("id", "n", "bits"), 200_000)
-    pairs = scratch.write(pairs.join(bits.select(F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("bits").alias("bits_a")), "a")
-                          .join(bits.select(F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("bits").alias("bits_b")), "b")
-                          .where(may_be_similar(F.col("bits_a"), F.col("bits_b"), F.col("n_a") + F.col("n_b"), percent, _LONGS)).select("a", "b"))
-    left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("of_a"))
-    right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("of_b"))
+    odd = scratch.write(_of_pairs(pairs, texts, scratch).mapInArrow(_parities(size), "id long, n int, odd array<long>"))
+    pairs = scratch.write(pairs.join(odd.toDF("a", "n_a", "odd_a"), "a").join(odd.toDF("b", "n_b", "odd_b"), "b").where(
+        f"{100 + percent} * (n_a + n_b - {_DIFFERING}) >= {2 * percent} * (n_a + n_b)").select("a", "b"))
+    sets = scratch.write(_of_pairs(pairs, texts, scratch).mapInArrow(_shingles(size), "id long, shingles array<long>"))
     both = F.size(F.array_intersect("of_a", "of_b"))
-    return scratch.write(pairs.join(left, "a").join(right, "b").where(
+    return scratch.write(pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b").where(
         100 * both >= percent * (F.size("of_a") + F.size("of_b") - both)).select("a", "b"))
 
 
+def _in_mixed_lists(lists: DataFrame, known: DataFrame, scratch: Scratch) -> DataFrame:
+    """The rows of lists whose members are not all connected, with their current components."""
+    members = lists.drop("component").join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    mixed = members.groupBy("list").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    mixed = scratch.write(mixed.where("low <> high").select("list"))
+    return scratch.write(members.join(broadcast_if_small(mixed), "list"))
+
+
 def similar_components(texts: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """(id, component) of the texts linked with another one.
 
@@ -175,32 +215,38 @@ def similar_components(texts: DataFrame, size: int = 5, percent: int = 80) -> Da
         shared = spark.sparkContext.broadcast(octaves(frequency))
         postings = scratch.write(texts.mapInArrow(_postings(size, percent, boundary, shared),
                                                   "key long, id long, n int, place int"))
-        shared_keys = postings.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-        shared_keys = scratch.write(shared_keys.where("low <> high").select("key"))
-        lists = scratch.write(postings.join(broadcast_if_small(shared_keys), "key").distinct())
+        # Keys with the same members, such as those of one shared passage, become one list.
+        shared_keys = postings.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.bit_xor("id").alias("all"))
+        shared_keys = scratch.write(shared_keys.where("low <> high").select("key", F.xxhash64("low", "high", "all").alias("list")))
+        lists = scratch.write(postings.join(broadcast_if_small(shared_keys), "key")
+                              .groupBy("list", "id", "n").agg(F.min("place").alias("place")))
         # In the list of their first common shingle, two sets share nothing before their places.
-        possible = (f"100 * a.n >= {percent} * b.n and 100 * b.n >= {percent} * a.n and "
+        possible = (f"a.list = b.list and a.component <> b.component and 100 * a.n >= {percent} * b.n and 100 * b.n >= {percent} * a.n and "
                     f"{100 + percent} * least(a.n - a.place, b.n - b.place) >= {percent} * (a.n + b.n)")
-        heads = scratch.write(lists.groupBy("key").agg(F.min(F.struct("id", "n", "place")).alias("head")).select("key", "head.*"))
-        stars = scratch.write(heads.alias("a").join(lists.alias("b"), F.expr(f"a.key = b.key and a.id < b.id and {possible}")).select(
-            F.col("a.id").alias("a"), F.col("b.id").alias("b")).distinct())
-        links = _verified(stars, texts, size, percent, scratch)
-        known = connected_components(links)
-
-        members = lists.join(known, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        mixed = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        mixed = scratch.write(mixed.where("low <> high").select("key"))
-        members = scratch.write(members.join(broadcast_if_small(mixed), "key"))
-        # With bitmaps at hand, the join itself drops most pairs within large groups of edited copies.
-        ids = scratch.write(members.select("id").distinct())
+        pair = F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")
+        members, tried, links = lists.withColumn("component", F.col("id")), None, None
+        # Each round compares one member of every list with the others, which connects groups of edited copies
+        # in linear time. Once rounds connect little, the remaining members of a list are compared with each other.
+        for turn in count():
+            order = F.xxhash64("id", F.lit(turn)) if turn else F.col("id")
+            heads = members.groupBy("list").agg(F.min_by(F.struct("id", "n", "place", "component"), order).alias("head"))
+            pairs = heads.select("list", "head.*").alias("a").join(members.alias("b"), F.expr(possible)).select(*pair).distinct()
+            pairs = scratch.write(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
+            found = _verified(pairs, texts, size, percent, scratch)
+            tried = pairs if tried is None else tried.unionByName(pairs)
+            links = found if links is None else links.unionByName(found)
+            known = connected_components(links)
+            members = _in_mixed_lists(members, known, scratch)
+            ids = scratch.write(members.select("id").distinct())
+            if 100 * found.count() <= ids.count():
+                break
+        # With bitmaps at hand, the join itself drops most pairs.
         bits = scratch.write(texts.join(broadcast_if_small(ids), "id").mapInArrow(_bits(size), "id long, bits array<long>")
                              .dropDuplicates(["id"]))
-        members = members.join(broadcast_if_small(bits, 200_000), "id")
-        rest = members.alias("a").join(members.alias("b"), F.expr(
-            f"a.key = b.key and a.component < b.component and {possible}") & may_be_similar(
+        members = members.join(broadcast_if_small(bits, 50_000), "id")
+        rest = members.alias("a").join(members.alias("b"), F.expr(f"a.id < b.id and {possible}") & may_be_similar(
             F.col("a.bits"), F.col("b.bits"), F.col("a.n") + F.col("b.n"), percent, _LONGS))
-        rest = rest.select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct()
-        rest = rest.join(stars, ["a", "b"], "left_anti")
+        rest = rest.select(*pair).distinct().join(tried, ["a", "b"], "left_anti")
         more = _verified(rest, texts, size, percent, scratch)
         return scratch.write(connected_components(links.unionByName(more)), keep=True)
 
