@@ -238,7 +238,7 @@ def similar_components(texts: DataFrame, size: int = 5, percent: int = 80) -> Da
             known = connected_components(links)
             members = _in_mixed_lists(members, known, scratch)
             ids = scratch.write(members.select("id").distinct())
-            if 100 * found.count() <= ids.count():
+            if 20 * found.count() <= ids.count():
                 break
         # With bitmaps at hand, the join itself drops most pairs.
         bits = scratch.write(texts.join(broadcast_if_small(ids), "id").mapInArrow(_bits(size), "id long, bits array<long>")
