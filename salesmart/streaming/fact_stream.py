@@ -1,14 +1,17 @@
 """Incremental fact loading and incremental report tables with Structured Streaming.
 
-``stream_fact_ventes`` reads order lines and order headers as two file streams and joins
-them with a stream-stream inner join. Without a watermark the join keeps every row of
-both sides in its state store, which is exactly what "a line may arrive long before or
-after its header, and nothing is ever dropped as late" demands; a RocksDB state store
-(``spark.sql.streaming.stateStore.providerClass``) keeps that state on local disk
-rather than on the heap. Matched lines go to a Parquet file sink, whose commit log
-makes the output exactly-once across stops and restarts.
-
-The two report tables read the fact sink as a stream (only committed files are seen) and,
+``start_fact_stream`` reads order lines and order headers as two file streams. A line may arrive
+long before or after its header, and nothing is ever dropped as late, so every row has to be kept
+for later matches. Each micro-batch therefore stores what it received as a Parquet folder beside the
+query's progress, and joins new lines with all headers so far and earlier lines with new headers.
+These are ordinary batch joins over columnar files: no row passes through a keyed state store, and
+memory doesn't grow with the history.
+
+The stored rows and the matched lines of a micro-batch each appear as one folder, complete or not at
+all, and are never replaced. A micro-batch that is replayed after a failure finds its folders and
+leaves them, so every match is in the fact table exactly once.
+
+The two report tables read the fact table as a stream (only complete micro-batches are seen) and,
 in ``foreachBatch``, recompute just the partitions the micro-batch touched and overwrite
 those partitions (dynamic partition overwrite): the daily table from the fact's touched
 order months, the per-customer table from order-level partial sums kept per customer
@@ -19,6 +22,8 @@ different batches.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,12 +31,16 @@ from pyspark.sql import types as T
 from ..functions.expressions import date_of_key, small_integer
 from ..plans.warehouse import fact_lines
 from ..schemas import FACT_VENTES, SOURCE_SCHEMAS
-from ..sources.files import is_directory, path_exists
+from ..sources.files import file_system, is_directory, path_exists
 
 STREAM_FACT_COLUMNS = [c for c in FACT_VENTES.names if c not in ("VenteID", "DateChargement")]
 YEAR_COLUMN = "order_year"     # partitions of the incremental fact table
 MONTH_COLUMN = "order_month"   # partitions of the daily table (yyyymm)
 BUCKET_COLUMN = "bucket"
+BATCH_COLUMN = "batch"         # micro-batches of the incremental fact table and of the received rows
+_LINE, _HEADER = "order_details", "order_headers"
+RECEIVED_SCHEMA = T.StructType([T.StructField(_LINE, SOURCE_SCHEMAS[_LINE]), T.StructField(_HEADER, SOURCE_SCHEMAS[_HEADER]),
+                                T.StructField(BATCH_COLUMN, T.LongType())])
 
 
 def read_table_stream(spark: SparkSession, location: str, table: str,
@@ -50,34 +59,76 @@ def read_table_stream(spark: SparkSession, location: str, table: str,
     return reader.option("pathGlobFilter", f"{table}.parquet").load(base)
 
 
-def fact_line_stream(order_details: DataFrame, order_headers: DataFrame) -> DataFrame:
-    """Fact lines (without key and load time) from two streams, computed as in the batch load."""
+def fact_line_rows(order_details: DataFrame, order_headers: DataFrame) -> DataFrame:
+    """Fact lines (without key and load time), computed as in the batch load."""
     lines = fact_lines(order_details, order_headers).withColumn(
         "SourceSystem", F.lit(FACT_VENTES.source_system)).withColumn("Quantite", small_integer("Quantite"))
     return lines.select(*STREAM_FACT_COLUMNS,
                         (F.col("TempsID") / 10000).cast("int").alias(YEAR_COLUMN))
 
 
+def _write_once(df: DataFrame, table: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
+    """Write the rows of a micro-batch as one folder of a table, unless an earlier attempt did."""
+    folder = f"{table}/{BATCH_COLUMN}={batch_id}"
+    if path_exists(df.sparkSession, folder):
+        return
+    hidden = f"{table}/.loading-{uuid.uuid4().hex}"
+    df.write.partitionBy(*partition_by).parquet(hidden)
+    fs, source = file_system(df.sparkSession, hidden)
+    if not fs.rename(source, file_system(df.sparkSession, folder)[1]):
+        raise OSError(f"{folder} could not be published")
+
+
+def _in_reach(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows within the range of the others' order numbers; Parquet skips most of the rest."""
+    first, last = others.agg(F.min("OrderID"), F.max("OrderID")).first()
+    return rows.where(F.col("OrderID").between(F.lit(first), F.lit(last)))
+
+
 def start_fact_stream(spark: SparkSession, source: str, fact_path: str, checkpoint: str,
                       max_files_per_trigger: int | None = None, available_now: bool = True):
-    """Start the incremental fact load; returns the StreamingQuery."""
-    stream = fact_line_stream(read_table_stream(spark, source, "order_details", max_files_per_trigger),
-                              read_table_stream(spark, source, "order_headers", max_files_per_trigger))
-    writer = (stream.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).partitionBy(YEAR_COLUMN))
+    """Start the incremental fact load; returns the StreamingQuery.
+
+    ``checkpoint`` holds the query's progress and the rows received so far.
+    """
+    received_path, fact_path = f"{checkpoint.rstrip('/')}/received", fact_path.rstrip("/")
+
+    def side(table: str) -> DataFrame:
+        columns = {table: F.struct("*")}
+        return read_table_stream(spark, source, table, max_files_per_trigger).select(
+            *[columns.get(f.name, F.lit(None).cast(f.dataType)).alias(f.name) for f in RECEIVED_SCHEMA if f.name != BATCH_COLUMN])
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        _write_once(batch, received_path, batch_id)
+        received = spark.read.schema(RECEIVED_SCHEMA).parquet(received_path)
+
+        def rows(table: str, when) -> DataFrame:
+            # Rows without an order number match nothing, and rows of the other table have none here.
+            return received.where(when & F.col(f"{table}.OrderID").isNotNull()).select(f"{table}.*")
+
+        new, earlier = F.col(BATCH_COLUMN) == batch_id, F.col(BATCH_COLUMN) < batch_id
+        matched = fact_line_rows(rows(_LINE, new), rows(_HEADER, new))
+        if batch_id > 0:
+            matched = matched.unionByName(fact_line_rows(
+                rows(_LINE, new), _in_reach(rows(_HEADER, earlier), rows(_LINE, new)))).unionByName(fact_line_rows(
+                    _in_reach(rows(_LINE, earlier), rows(_HEADER, new)), rows(_HEADER, new)))
+        _write_once(matched, fact_path, batch_id, (YEAR_COLUMN,))
+
+    writer = (side(_LINE).unionByName(side(_HEADER)).writeStream
+              .foreachBatch(match).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start(fact_path)
+    return writer.start()
 
 
 def fact_stream_schema() -> T.StructType:
     fields = [f for f in FACT_VENTES.schema.fields if f.name in STREAM_FACT_COLUMNS]
-    return T.StructType(fields + [T.StructField(YEAR_COLUMN, T.IntegerType())])
+    return T.StructType(fields + [T.StructField(BATCH_COLUMN, T.LongType()), T.StructField(YEAR_COLUMN, T.IntegerType())])
 
 
 def read_stream_fact(spark: SparkSession, fact_path: str) -> DataFrame:
-    """The committed rows of the incremental fact table (partition column dropped)."""
+    """The rows of the incremental fact table (partition columns dropped)."""
     if not path_exists(spark, fact_path):
-        return spark.createDataFrame([], fact_stream_schema()).drop(YEAR_COLUMN)
+        return spark.createDataFrame([], fact_stream_schema()).select(*STREAM_FACT_COLUMNS)
     return spark.read.schema(fact_stream_schema()).parquet(fact_path).select(*STREAM_FACT_COLUMNS)
 
 

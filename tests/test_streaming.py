@@ -55,3 +55,33 @@ def test_stream_with_late_headers_and_restarts(spark, scratch):
     assert len(daily) == 5
     customers = {r.CustomerID: (str(r.revenue), r.lines, r.orders) for r in ST.read_customer_totals(spark, cust_path).collect()}
     assert customers == {"A": ("90.0000", 3, 2), "B": ("90.0000", 1, 1), "C": ("0.5001", 1, 1), "Z": ("10.0000", 1, 1)}
+
+
+def _run_again(query_dir):
+    """Make the last micro-batch of a stopped query look unfinished, as after a crash."""
+    commits = os.path.join(query_dir, "commits")
+    last = max((name for name in os.listdir(commits) if name.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+
+
+def test_rows_wait_in_files_and_a_replay_adds_nothing(spark, scratch):
+    landing, fact_path = os.path.join(scratch, "landing"), os.path.join(scratch, "fact")
+    daily_path, cust_path, progress = (os.path.join(scratch, name) for name in ("daily", "customers", "ck"))
+
+    def run_all():
+        load = ST.start_fact_stream(spark, landing, fact_path, f"{progress}/fact")
+        load.awaitTermination()
+        ST.start_daily_revenue(spark, fact_path, daily_path, f"{progress}/daily").awaitTermination()
+        ST.start_customer_upsert(spark, fact_path, cust_path, f"{progress}/customers").awaitTermination()
+        return load, [_rows(df) for df in (ST.read_stream_fact(spark, fact_path), ST.read_daily_revenue(spark, daily_path),
+                                           ST.read_customer_totals(spark, cust_path))]
+
+    _land(spark, landing, "order_details", ORDER_DETAILS)
+    _land(spark, landing, "order_headers", ORDER_HEADERS)
+    load, before = run_all()
+    assert load.lastProgress["stateOperators"] == []
+    for name in ("fact", "daily", "customers"):
+        _run_again(f"{progress}/{name}")
+    assert before[0] and run_all()[1] == before
