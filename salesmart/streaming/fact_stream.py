@@ -191,23 +191,16 @@ def start_customer_upsert(spark: SparkSession, fact_path: str, table_path: str,
     partials_path = f"{table_path.rstrip('/')}_order_partials"
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        # The partials feed two actions; keep them for the length of this micro-batch.
         partials = (batch.groupBy("CustomerID", "OrderID").agg(
             F.count(F.lit(1)).cast("bigint").alias("lines"),
             F.sum("MontantVente").cast("decimal(29,4)").alias("revenue"),
             F.max(date_of_key("TempsID")).alias("last_order_day"))
-            .withColumns({BUCKET_COLUMN: _bucket(buckets), "batch_id": F.lit(batch_id).cast("long")})
-            .persist())
-        try:
-            _store_and_recompute(partials)
-        finally:
-            partials.unpersist()
-
-    def _store_and_recompute(partials: DataFrame) -> None:
+            .withColumns({BUCKET_COLUMN: _bucket(buckets), "batch_id": F.lit(batch_id).cast("long")}))
         (partials.repartition(BUCKET_COLUMN).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(BUCKET_COLUMN, "batch_id").parquet(partials_path))
         # At most ``buckets`` values: a bounded list for partition pruning.
-        touched = [r[0] for r in partials.select(BUCKET_COLUMN).distinct().collect()]
+        stored = spark.read.schema(PARTIALS_SCHEMA).parquet(partials_path).where(F.col("batch_id") == batch_id)
+        touched = [r[0] for r in stored.select(BUCKET_COLUMN).distinct().collect()]
         if not touched:
             return
         current = (spark.read.schema(PARTIALS_SCHEMA).parquet(partials_path)
