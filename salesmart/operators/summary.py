@@ -43,7 +43,17 @@ def with_period(star: DataFrame, period: str = "load") -> DataFrame:
 def monthly_sales_summary(star: DataFrame, period: str = "load") -> DataFrame:
     """Revenue, quantity and distinct orders per (Annee, Mois, NomMois, Client, Pays,
     Produit, Categorie). No row cap."""
-    return with_period(star, period).groupBy(*SUMMARY_GROUPS).agg(*_measures())
+    # The month's name follows from its number, so it needn't travel with the lines.
+    summed = with_period(star, period).groupBy(*[c for c in SUMMARY_GROUPS if c != "NomMois"]).agg(*_measures())
+    return summed.withColumn("NomMois", month_name("Mois")).select(*SUMMARY_GROUPS, REVENUE, "QuantiteVendue", "NombreCommandes")
+
+
+def summary_by_order(star: DataFrame, period: str = "load") -> DataFrame:
+    """Revenue per summary group and order. Its totals are those of the summary, whose order count
+    counts an order once per group; lines that lie together by order needn't be shuffled for it."""
+    groups = [c for c in SUMMARY_GROUPS if c != "NomMois"]
+    return with_period(star, period).groupBy(*groups, "OrderID").agg(
+        F.sum("MontantVente").cast("decimal(29,4)").alias(REVENUE), F.lit(1).alias("NombreCommandes"))
 
 
 def overall_sales_summary(star: DataFrame) -> DataFrame:

@@ -63,3 +63,16 @@ def test_lines_are_never_shuffled_by_customer_before_they_are_summed(spark, sf_s
     first_sum = next(i for i, line in enumerate(above) if "Aggregate" in line)
     exchanges = [line for line in above[:first_sum] if "Exchange" in line]
     assert len(exchanges) == shuffles and not any("CustomerID" in line.split("ENSURE")[0] for line in exchanges)
+
+
+@pytest.mark.parametrize("name, shuffles", [("order_month_sales_summary", 3), ("monthly_sales_summary", 3),
+                                            ("overall_sales_summary", 3), ("sales_kpis", 2)])
+def test_distinct_orders_need_no_shuffle_of_their_own(spark, sf_small, name, shuffles):
+    # Lines are shuffled by product, by order and, unless only totals are wanted, by summary group.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        above = _above(_plan(getattr(jobs, name)(spark, sf_small)), "order_details")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert len([line for line in above if "Exchange hashpartitioning" in line]) == shuffles
