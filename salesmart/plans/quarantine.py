@@ -13,12 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.joins import HEADER_COLUMNS
+from ..operators.conform import conform_schema
+from ..operators.joins import HEADER_COLUMNS, lines_in_order
+from ..operators.sequence import number, positions
 from ..schemas import FACT_VENTES, SMALLINT_RANGE, SOURCE_SCHEMAS
-from ..session import Scratch
+from ..session import Scratch, partitions_for
 from ..sources.store import store_table
 from ..sources.versions import Version, VersionedStore
-from .warehouse import fact_columns, finish, stamped_lines
+from .warehouse import LINE_ORDER, stamped_fact
 
 TABLE = "Quarantaine_Ventes"
 REQUIRED_HEADER_VALUES = ("OrderDate", "EmployeeID", "ShipVia", "Freight")
@@ -46,12 +48,14 @@ def load_with_quarantine(order_details: DataFrame, order_headers: DataFrame, sto
     """
     began = monotonic()
     headers = order_headers.select(*HEADER_COLUMNS, F.lit(True).alias("known"))
-    joined = order_details.select(*_LINE.names).join(headers, "OrderID", "left")
+    joined = lines_in_order(order_details.select(*_LINE.names), headers, LINE_ORDER, partitions_for(order_details),
+                            ("known",), orphans=True)
     split = joined.withColumn("reasons", reasons(F.coalesce("known", F.lit(False)))).drop("known")
     with Scratch(order_details.sparkSession, "order-lines") as scratch:
-        lines = scratch.write(split)
-        good = lines.where(F.size("reasons") == 0).drop("reasons")
-        fact = finish(stamped_lines(fact_columns(good), as_of), FACT_VENTES, scratch=scratch)
+        # Good lines lead every partition, so that their positions have no gaps.
+        lines = positions(split.sortWithinPartitions(F.size("reasons") > 0, "OrderID", *LINE_ORDER), scratch)
+        good = number(lines.where(F.size("reasons") == 0), FACT_VENTES.surrogate_key)
+        fact = conform_schema(stamped_fact(good, as_of), FACT_VENTES)
         bad = lines.where(F.size("reasons") > 0).select(*QUARANTINE.names)
         tables = {FACT_VENTES.name: store_table(fact, store.root, FACT_VENTES.name), TABLE: store.write(bad, TABLE)}
     return store.publish(as_of, tables, monotonic() - began)
