@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.expressions import floored_days, small_integer
 from ..operators.conform import union_all
 from ..operators.joins import orphan_lines
+from ..session import partitions_for
 
 ORDER_LINE_COLUMNS = ("OrderID", "ProductID", "UnitPrice", "Quantity", "Discount")
 
@@ -23,8 +24,11 @@ def orphan_order_lines(order_details: DataFrame, order_headers: DataFrame) -> Da
 
 
 def duplicate_order_lines(order_details: DataFrame) -> DataFrame:
-    """Order lines stored more than once (all five columns equal, NULL equal to NULL)."""
-    return (order_details.groupBy(*ORDER_LINE_COLUMNS)
+    """Order lines stored more than once (all five columns equal, NULL equal to NULL).
+
+    Few lines repeat, so counting them before they are shuffled would only fill the memory of a task.
+    """
+    return (order_details.repartition(partitions_for(order_details), "OrderID").groupBy(*ORDER_LINE_COLUMNS)
             .agg(F.count(F.lit(1)).cast("bigint").alias("copies"))
             .filter(F.col("copies") >= 2).withColumn("Quantity", small_integer("Quantity")))
 

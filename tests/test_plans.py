@@ -76,3 +76,15 @@ def test_distinct_orders_need_no_shuffle_of_their_own(spark, sf_small, name, shu
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert len([line for line in above if "Exchange hashpartitioning" in line]) == shuffles
+
+
+@pytest.mark.parametrize("name", ["duplicate_order_lines"])
+def test_lines_are_spread_by_order_before_they_are_counted(spark, sf_small, name):
+    # Counted where they are scanned, almost every line would be an entry of its own in a task's memory.
+    for leaf in ("order_details",) if name == "duplicate_order_lines" else ("order_details", "order_headers"):
+        lines = _plan(getattr(jobs, name)(spark, sf_small)).splitlines()
+        scans = [i for i, line in enumerate(lines) if "FileScan" in line and leaf in line and "ReadSchema: struct<OrderID" in line]
+        assert scans
+        for at in scans:
+            above = next(line for line in reversed(lines[:at]) if "Exchange" in line or "Aggregate" in line)
+            assert "Exchange" in above and "REPARTITION_BY_NUM" in above
