@@ -80,8 +80,13 @@ def referential_integrity_report(src: dict[str, DataFrame]) -> DataFrame:
     for relation, child, column, parent, key in RELATIONS:
         # Child rows are counted per key first (combined map-side, so a hot key costs
         # nothing extra); the join then sees one row per distinct key.
-        per_key = src[child].groupBy(F.col(column).alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
-        parents = src[parent].select(F.col(key).alias("_key")).distinct().withColumn("_found", F.lit(True))
+        children, owners = src[child].select(F.col(column).alias("_key")), src[parent].select(F.col(key).alias("_key"))
+        if column == key == "OrderID":
+            # An order has few lines: counted first, they would fill a task's memory with as many keys as rows.
+            partitions = partitions_for(src[child])
+            children, owners = children.repartition(partitions, "_key"), owners.repartition(partitions, "_key")
+        per_key = children.groupBy("_key").agg(F.count(F.lit(1)).alias("_n"))
+        parents = owners.distinct().withColumn("_found", F.lit(True))
         rows = per_key.join(parents, "_key", "left")
         frames.append(rows.agg(
             F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),

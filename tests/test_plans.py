@@ -78,7 +78,7 @@ def test_distinct_orders_need_no_shuffle_of_their_own(spark, sf_small, name, shu
     assert len([line for line in above if "Exchange hashpartitioning" in line]) == shuffles
 
 
-@pytest.mark.parametrize("name", ["duplicate_order_lines"])
+@pytest.mark.parametrize("name", ["duplicate_order_lines", "referential_integrity_report"])
 def test_lines_are_spread_by_order_before_they_are_counted(spark, sf_small, name):
     # Counted where they are scanned, almost every line would be an entry of its own in a task's memory.
     for leaf in ("order_details",) if name == "duplicate_order_lines" else ("order_details", "order_headers"):
