@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 from ..functions.expressions import date_of_key, small_integer
 from ..plans.warehouse import fact_lines
 from ..schemas import FACT_VENTES, SOURCE_SCHEMAS
+from ..session import open_partitions
 from ..sources.files import file_system, is_directory, path_exists
 
 STREAM_FACT_COLUMNS = [c for c in FACT_VENTES.names if c not in ("VenteID", "DateChargement")]
@@ -73,7 +74,8 @@ def _write_once(df: DataFrame, table: str, batch_id: int, partition_by: tuple[st
     if path_exists(df.sparkSession, folder):
         return
     hidden = f"{table}/.loading-{uuid.uuid4().hex}"
-    df.write.partitionBy(*partition_by).parquet(hidden)
+    with open_partitions(df.sparkSession):
+        df.write.partitionBy(*partition_by).parquet(hidden)
     fs, source = file_system(df.sparkSession, hidden)
     if not fs.rename(source, file_system(df.sparkSession, folder)[1]):
         raise OSError(f"{folder} could not be published")
@@ -160,7 +162,8 @@ def start_daily_revenue(spark: SparkSession, fact_path: str, daily_path: str, ch
         (_daily(current).repartition(MONTH_COLUMN).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(MONTH_COLUMN).parquet(daily_path))
 
-    writer = (spark.readStream.schema(schema).parquet(fact_path).writeStream
+    # A micro-batch only tells which months to refresh, so no other column of it is read.
+    writer = (spark.readStream.schema(schema).parquet(fact_path).select("TempsID").writeStream
               .foreachBatch(refresh_months).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
