@@ -12,7 +12,7 @@ from salesmart.operators.joins import join_order_lines, lines_in_order
 from salesmart.session import Scratch
 
 
-@pytest.mark.parametrize("name", ["load_fact_ventes", "quarantine_order_lines", "refresh_warehouse"])
+@pytest.mark.parametrize("name", ["load_fact_ventes", "quarantine_order_lines", "refresh_warehouse", "warehouse_readiness"])
 def test_lines_are_shuffled_once(spark, scratch, monkeypatch, name):
     source, plans, write = write_edge_store(spark, os.path.join(scratch, "src")), [], Scratch.write
 
