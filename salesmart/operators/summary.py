@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.expressions import (month_name, month_of_key, safe_ratio, year_of_key)
 from ..schemas import OVERALL_GROUPS, SUMMARY_GROUPS
+from .sequence import assign_surrogate_key, materialize
 
 REVENUE = "ChiffreAffaires"
 BIG_MONEY = "decimal(38,4)"
@@ -56,6 +57,38 @@ def summary_by_order(star: DataFrame, period: str = "load") -> DataFrame:
         F.sum("MontantVente").cast("decimal(29,4)").alias(REVENUE), F.lit(1).alias("NombreCommandes"))
 
 
+def number_names(dimension: DataFrame, names: tuple[str, str], number: str) -> DataFrame:
+    """The dimension, written once, with the place of each row's two names among all such pairs in ``summary_order``.
+
+    Namesakes share a number, so numbers group and sort order lines as the names do but are shorter to shuffle.
+    """
+    first, second = names
+    pairs = dimension.select(F.col(first).alias("_first"), F.col(second).alias("_second")).distinct()
+    places = assign_surrogate_key(pairs, number, [F.asc_nulls_last("_first"), F.asc_nulls_last("_second")])
+    same = F.col(first).eqNullSafe(F.col("_first")) & F.col(second).eqNullSafe(F.col("_second"))
+    return materialize(dimension.join(places, same).drop("_first", "_second"), "names")
+
+
+def leading_summary_rows(star: DataFrame, clients: DataFrame, products: DataFrame, period: str, n: int, partitions: int) -> DataFrame:
+    """The first n rows of ``monthly_sales_summary``, whole summary computed, in the order of ``summary_order``.
+
+    ``star`` holds the numbers that ``number_names`` gave to clients (_client) and products (_produit). Sums per
+    order are made where its lines lie, so a group of any size reaches its task as one short row per order.
+    """
+    groups = ["Annee", "Mois", "_client", "_produit"]
+    by_order = with_period(star, period).groupBy(*groups, "OrderID").agg(
+        F.sum("MontantVente").alias("_revenue"), F.sum("Quantite").alias("_quantity"))
+    summary = by_order.repartition(partitions, "_client", "_produit").groupBy(*groups).agg(
+        F.sum("_revenue").cast("decimal(29,4)").alias(REVENUE), F.sum("_quantity").cast("bigint").alias("QuantiteVendue"),
+        F.count("OrderID").cast("bigint").alias("NombreCommandes"))
+    rows = summary.orderBy(F.desc_nulls_last("Annee"), F.desc_nulls_last("Mois"), "_client", "_produit").limit(n)
+    for names, number in ((clients.select("_client", F.col("CompanyName").alias("Client"), F.col("Country").alias("Pays")), "_client"),
+                          (products.select("_produit", F.col("ProductName").alias("Produit"), F.col("CategoryName").alias("Categorie")), "_produit")):
+        # Only n rows are left to name.
+        rows = names.join(F.broadcast(rows), number).distinct()
+    return rows.withColumn("NomMois", month_name("Mois")).select(*SUMMARY_GROUPS, REVENUE, "QuantiteVendue", "NombreCommandes")
+
+
 def overall_sales_summary(star: DataFrame) -> DataFrame:
     """The same measures per (Client, Pays, Produit, Categorie) over all time, highest
     revenue first."""

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
+from edge_data import CUSTOMERS, ORDER_DETAILS, ORDER_HEADERS, write_edge_store
 from salesmart import jobs
+from salesmart.operators import summary as S
 from salesmart.plans import analytics as A
 
 
@@ -88,3 +92,24 @@ def test_lines_are_spread_by_order_before_they_are_counted(spark, sf_small, name
         for at in scans:
             above = next(line for line in reversed(lines[:at]) if "Exchange" in line or "Aggregate" in line)
             assert "Exchange" in above and "REPARTITION_BY_NUM" in above
+
+
+@pytest.mark.parametrize("name", ["latest_summary_rows", "preview_summary"])
+def test_leading_summary_rows_are_found_without_shuffling_names(spark, sf_small, name):
+    plan = _plan(getattr(jobs, name)(spark, sf_small))
+    lines = [line for line in _above(plan, "order_details") if "Aggregate" in line and "OrderID" in line]
+    assert lines and not any("CompanyName" in line or "Client#" in line for line in lines)
+
+
+@pytest.mark.parametrize("period", ["load", "order"])
+def test_leading_summary_rows_are_those_of_the_whole_summary(spark, scratch, period):
+    # Made-up namesakes, one of them without a country.
+    namesakes = [("N1", *CUSTOMERS[0][1:]), ("N2", CUSTOMERS[0][1], *[None] * (len(CUSTOMERS[0]) - 2))]
+    orders = [(100 + i, code, *ORDER_HEADERS[0][2:]) for i, code in enumerate(("N1", "N2", "N1"))]
+    details = [(100 + i, *ORDER_DETAILS[0][1:]) for i in (0, 0, 1, 2)]
+    src = jobs.sources(spark, write_edge_store(spark, os.path.join(scratch, "src"), {
+        "customers": [*CUSTOMERS, *namesakes], "order_headers": [*ORDER_HEADERS, *orders], "order_details": [*ORDER_DETAILS, *details]}))
+    whole = S.monthly_sales_summary(jobs.star_by_order(src), period)
+    for n in (2, 100):
+        found = S.latest_summary_rows(jobs._first_summary_rows(src, period, n), n)
+        assert found.dtypes == whole.dtypes and found.collect() == S.latest_summary_rows(whole, n).collect()
