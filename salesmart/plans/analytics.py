@@ -21,6 +21,7 @@ from ..functions.expressions import (FREIGHT_TAX_THRESHOLD, date_of_key, date_li
 from ..operators.joins import with_scalar
 from ..operators.sequence import count_beyond, materialize, running_totals, value_ranks
 from ..operators.sketches import approx_distinct_by, approx_quantiles_by, heavy_hitters
+from ..session import broadcast_if_small, partitions_for
 
 MONEY_SUM = "decimal(29,4)"
 
@@ -407,16 +408,18 @@ def product_pairs(fact: DataFrame, min_support: float = 0.001) -> DataFrame:
     A pair can only reach ``min_support`` if both of its products do, so orders are first
     reduced to their frequent products before pairs are formed within each order. There
     are at most (mean products per order) / min_support frequent products, which also
-    bounds the pairs formed per order; the joins with that table are left to AQE, which
-    broadcasts it once it has measured it."""
-    # The (order, product) set feeds four branches below: compute it once.
-    held = materialize(fact.select("OrderID", "ProductID").distinct(), "order-products")
-    n_orders = held.agg(F.count_distinct("OrderID").alias("_N"))
+    bounds the pairs formed per order. Orders are spread by number, about a million rows to a
+    task, before they are paired."""
+    # The (order, product) set feeds four branches below: compute it once, each order's first product marked.
+    first = F.row_number().over(Window.partitionBy("OrderID").orderBy("ProductID")) == 1
+    held = materialize(fact.select("OrderID", "ProductID").distinct().withColumn("_first", first), "order-products")
+    n_orders = held.agg(F.count_if("_first").alias("_N"))
     per_product = held.groupBy("ProductID").agg(F.count(F.lit(1)).alias("_orders"))
-    frequent = (with_scalar(per_product, n_orders)
-                .filter(F.col("_orders") >= F.col("_N") * F.lit(min_support))
-                .select("ProductID", "_orders"))
-    kept = held.join(frequent.select("ProductID"), "ProductID", "left_semi")
+    frequent = materialize(with_scalar(per_product, n_orders)
+                           .filter(F.col("_orders") >= F.col("_N") * F.lit(min_support))
+                           .select("ProductID", "_orders"), "frequent-products")
+    kept = held.join(broadcast_if_small(frequent.select("ProductID")), "ProductID", "left_semi").repartition(
+        partitions_for(held), "OrderID")
     a = kept.select("OrderID", F.col("ProductID").alias("product_a"))
     b = kept.select("OrderID", F.col("ProductID").alias("product_b"))
     pairs = (a.join(b, "OrderID").filter(F.col("product_a") < F.col("product_b"))

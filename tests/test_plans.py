@@ -9,6 +9,7 @@ import pytest
 from edge_data import CUSTOMERS, ORDER_DETAILS, ORDER_HEADERS, write_edge_store
 from salesmart import jobs
 from salesmart.operators import summary as S
+from salesmart.operators.sequence import materialize
 from salesmart.plans import analytics as A
 
 
@@ -113,3 +114,11 @@ def test_leading_summary_rows_are_those_of_the_whole_summary(spark, scratch, per
     for n in (2, 100):
         found = S.latest_summary_rows(jobs._first_summary_rows(src, period, n), n)
         assert found.dtypes == whole.dtypes and found.collect() == S.latest_summary_rows(whole, n).collect()
+
+
+@pytest.mark.parametrize("name, module", [("product_pairs", A)])
+def test_lines_are_spread_before_their_values_are_grouped(spark, sf_small, monkeypatch, name, module):
+    plans = []
+    monkeypatch.setattr(module, "materialize", lambda df, label: plans.append(_plan(df)) or materialize(df, label))
+    getattr(jobs, name)(spark, sf_small)
+    assert "REPARTITION_BY_NUM" in next(line for line in _above(plans[0], "order_details") if "Exchange" in line or "Aggregate" in line)
