@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from ..functions.expressions import floored_days, small_integer
 from ..operators.conform import union_all
 from ..operators.joins import orphan_lines
-from ..session import partitions_for
+from ..operators.sequence import materialize
+from ..session import partitions_for, setting
 
 ORDER_LINE_COLUMNS = ("OrderID", "ProductID", "UnitPrice", "Quantity", "Discount")
 
@@ -100,13 +101,14 @@ def referential_integrity_report(src: dict[str, DataFrame]) -> DataFrame:
 def profile_table(df: DataFrame, table: str) -> DataFrame:
     """One row per column: rows, NULLs, distinct values, rows of the most frequent one, longest text.
 
-    Rows are first counted per column and value, so a value that fills a third of the table is one
-    row per task, and no value is ever held in a list. Text compares exactly; an empty table has a
+    Rows are spread by their first column, about a million to a task, and counted there per column and value, so a value that fills a
+    third of the table is one row per task, and no value is ever held in a list. Text compares exactly; an empty table has a
     row per column too.
     """
     schema = df.schema.fields
     held = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.col(f.name).cast("string").alias("value")) for i, f in enumerate(schema)]))
-    counts = df.select(held.alias("c")).groupBy("c.i", "c.value").agg(F.count(F.lit(1)).alias("n"))
+    spread = df.repartition(partitions_for(df), df.columns[0])
+    counts = spread.select(held.alias("c")).groupBy("c.i", "c.value").agg(F.count(F.lit(1)).alias("n"))
     known = F.col("value").isNotNull()
     found = counts.groupBy("i").agg(
         F.sum("n").alias("rows_count"), F.coalesce(F.sum(F.when(~known, F.col("n"))), F.lit(0)).alias("nulls"),
@@ -122,5 +124,8 @@ def profile_table(df: DataFrame, table: str) -> DataFrame:
 
 
 def profile_sources(src: dict[str, DataFrame]) -> DataFrame:
-    """Profile every column of the source tables before a load."""
-    return union_all([profile_table(df, table) for table, df in src.items()])
+    """Profile every column of the source tables before a load. The profile is written once."""
+    spark = next(iter(src.values())).sparkSession
+    # Values are counted in as many tasks as the largest table needs.
+    with setting(spark, "spark.sql.shuffle.partitions", str(max(map(partitions_for, src.values())))):
+        return materialize(union_all([profile_table(df, table) for table, df in src.items()]), "profile")

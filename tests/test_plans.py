@@ -11,6 +11,7 @@ from salesmart import jobs
 from salesmart.operators import summary as S
 from salesmart.operators.sequence import materialize
 from salesmart.plans import analytics as A
+from salesmart.plans import quality as Q
 
 
 def _plan(df) -> str:
@@ -116,7 +117,7 @@ def test_leading_summary_rows_are_those_of_the_whole_summary(spark, scratch, per
         assert found.dtypes == whole.dtypes and found.collect() == S.latest_summary_rows(whole, n).collect()
 
 
-@pytest.mark.parametrize("name, module", [("product_pairs", A)])
+@pytest.mark.parametrize("name, module", [("product_pairs", A), ("profile_sources", Q)])
 def test_lines_are_spread_before_their_values_are_grouped(spark, sf_small, monkeypatch, name, module):
     plans = []
     monkeypatch.setattr(module, "materialize", lambda df, label: plans.append(_plan(df)) or materialize(df, label))
